@@ -65,3 +65,10 @@ def percent_of(part: Column | str, total: Column | str) -> Column:
 def code_prefix(code: Column | str, length: int = 1) -> Column:
     """The first ``length`` characters of a territory code; NULL stays NULL."""
     return F.substring(_col(code), 1, length)
+
+
+def sql_read_number(x: str) -> str:
+    """``read_number`` as DuckDB SQL text, for checking jobs against SQL."""
+    t = f"trim({x}, ' \t\n\r\x0b\x0c')"
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST({t} AS DOUBLE) "
+            f"WHEN {t} = 'NaN' THEN CAST('NaN' AS DOUBLE) END)")
