@@ -42,6 +42,8 @@ def join_small(big: DataFrame, small: DataFrame, pairs: list[tuple[str, str]], h
     """Join a side table of measured size to ``big`` on null-safe key pairs (big, small)."""
     side = sized_for_join(small)
     joined = big.join(side, null_safe_condition(big, side, pairs), how)
+    if how in ("leftsemi", "left_semi", "semi", "leftanti", "left_anti", "anti"):
+        return joined
     return joined.drop(*[side[r] for _, r in pairs])
 
 
