@@ -26,24 +26,26 @@ def _records(raw: DataFrame) -> DataFrame:
     return raw.filter(not_header("V"))
 
 
-def latest_values(raw: DataFrame) -> DataFrame:
+def latest_values(raw: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """The most recently landed record of every observation.
 
     The winner has the greatest landed_at, then fetch_id, then row_no; its
     value stays as it is even when it is NULL or a symbol.  ``versions``
     counts the distinct fetches with a record of the key.  The first group-by
     collapses repeated landings within a fetch, the second picks the winner.
+    ``extra_fields`` are further record fields of the winner to keep.
     """
+    fields = ["D1N", "D2N", "V", *extra_fields]
     per_fetch = _records(raw).groupBy(*OBSERVATION_KEY, "fetch_id").agg(
-        F.max(F.struct("landed_at", "row_no", "D1N", "D2N", "V")).alias("r"))
+        F.max(F.struct("landed_at", "row_no", *fields)).alias("r"))
     picked = per_fetch.groupBy(*OBSERVATION_KEY).agg(
         F.max(F.struct(F.col("r.landed_at").alias("landed_at"), F.col("fetch_id"),
-                       F.col("r.row_no").alias("row_no"), F.col("r.D1N").alias("D1N"),
-                       F.col("r.D2N").alias("D2N"), F.col("r.V").alias("V"))).alias("w"),
+                       F.col("r.row_no").alias("row_no"), *[F.col(f"r.{f}").alias(f) for f in fields]))
+        .alias("w"),
         F.count(F.lit(1)).alias("versions"))
     return picked.select(
         *OBSERVATION_KEY, "w.D1N", "w.D2N", "w.V", read_number("w.V").alias("value"),
-        "w.landed_at", "w.fetch_id", "versions")
+        "w.landed_at", "w.fetch_id", "versions", *[f"w.{f}" for f in extra_fields])
 
 
 def late_revisions(raw: DataFrame) -> DataFrame:
@@ -166,6 +168,9 @@ SELECT {", ".join("p." + k for k in OBSERVATION_KEY)}, p.D1N, p.D2N, p.V, {sql_r
 FROM p JOIN v ON {_KEY_JOIN}
 """
 
+# Current values with the category name of the picked record.
+LATEST_WITH_CATEGORY_SQL = LATEST_VALUE_PER_KEY_SQL.replace("p.fetch_id, v.versions", "p.fetch_id, v.versions, p.D4N")
+
 # Revisions as SQL over the landed records.
 LATE_REVISION_REPORT_SQL = f"""
 WITH r AS (SELECT * FROM raw_records WHERE V IS DISTINCT FROM 'Valor'),
