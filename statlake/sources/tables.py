@@ -1,11 +1,12 @@
 """Reading input tables and writing layer tables.
 
 A layer table lives in a folder of its own.  Every write goes to a fresh
-version folder below ``data/``; only when the write has finished is a commit
-marker created under ``_commits/``.  Readers take the newest committed
-version, so a write that fails part-way leaves the previous contents readable,
-and a rerun replaces the table instead of appending to it.  Nothing is ever
-deleted: superseded versions stay on storage until an operator removes them.
+folder below ``data/``; only when the write has finished is a commit marker
+created under ``_commits/``.  Readers take the newest full write plus the
+appends committed after it, so a write that fails part-way leaves the
+previous contents readable, and a rerun replaces the table instead of
+appending to it.  Nothing is ever deleted: superseded versions stay on
+storage until an operator removes them.
 
 Schema rules follow the table's role:
 
@@ -46,7 +47,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[str]:
+def _commits(spark: SparkSession, path: str) -> list[str]:
     fs, _ = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     commits = jvm.org.apache.hadoop.fs.Path(f"{path}/_commits")
@@ -55,27 +56,39 @@ def _committed_versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(commits))
 
 
+def current_parts(spark: SparkSession, path: str) -> list[str]:
+    """Data folders of the current contents: the latest full write and the appends after it."""
+    commits = _commits(spark, path)
+    start = max((i for i, c in enumerate(commits) if c.endswith(".replace")), default=0)
+    return [f"{path}/data/{c.rsplit('.', 1)[0]}" for c in commits[start:]]
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed version of a layer table, or None."""
-    versions = _committed_versions(spark, path)
-    return f"{path}/data/{versions[-1]}" if versions else None
+    """Folder of the latest full write of a layer table, or None."""
+    parts = current_parts(spark, path)
+    return parts[0] if parts else None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return current_version(spark, path) is not None
+    return bool(_commits(spark, path))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current contents of a layer table."""
-    version = current_version(spark, path)
-    if version is None:
+    parts = current_parts(spark, path.rstrip("/"))
+    if not parts:
         raise FileNotFoundError(f"no committed table at {path}")
-    return spark.read.parquet(version)
+    return spark.read.option("mergeSchema", "true").parquet(*parts)
+
+
+def committed_batches(spark: SparkSession, path: str) -> set[str]:
+    """Batch labels of the appends committed to a layer table."""
+    return {c.rsplit(".", 1)[0].split("--", 1)[1] for c in _commits(spark, path.rstrip("/"))
+            if "--" in c and c.endswith(".append")}
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
-    version = current_version(spark, path)
-    return spark.read.parquet(version).schema if version else None
+    return read_table(spark, path).schema if table_exists(spark, path) else None
 
 
 def conform(df: DataFrame, stored: StructType | None, mode: str) -> DataFrame:
@@ -101,26 +114,53 @@ def conform(df: DataFrame, stored: StructType | None, mode: str) -> DataFrame:
     return df.select(*cols)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "strict") -> str:
+def _commit(spark: SparkSession, rows: DataFrame, path: str, kind: str, label: str | None = None,
+            partition_by: list[str] | None = None) -> str:
+    existing = _commits(spark, path)
+    sequence = int(existing[-1].split("-", 2)[1]) + 1 if existing else 1
+    name = f"v-{sequence:09d}-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    if label:
+        name = f"{name}--{label}"
+    folder = f"{path}/data/{name}"
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    fs, _ = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/_commits/{name}.{kind}"), False).close()
+    return folder
+
+
+def write_table(df: DataFrame, path: str, mode: str = "strict", partition_by: list[str] | None = None) -> str:
     """Replace the contents of the layer table at ``path`` with ``df``.
 
     Returns the folder of the committed version.  The previous version stays
-    readable until the commit marker of the new one exists.
+    readable until the commit marker of the new one exists.  ``partition_by``
+    writes one sub-folder per value of those columns, in a single pass.
     """
     spark = df.sparkSession
     path = path.rstrip("/")
+    stored = None if partition_by else stored_schema(spark, path)
+    rows = conform(df, stored, mode)
+    return _commit(spark, rows, path, "replace", partition_by=partition_by)
+
+
+def append_table(df: DataFrame, path: str, mode: str = "merge", label: str | None = None) -> str:
+    """Add ``df`` to the layer table at ``path``; rows become visible together when committed.
+
+    ``label`` names the batch; a label already committed is not appended
+    again, which makes replaying a batch after a failure harmless.
+    """
+    spark = df.sparkSession
+    path = path.rstrip("/")
+    if label is not None and label in committed_batches(spark, path):
+        return ""
     rows = conform(df, stored_schema(spark, path), mode)
-    name = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-    version = f"{path}/data/{name}"
-    rows.write.mode("errorifexists").parquet(version)
-    fs, _ = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_commits/{name}")
-    fs.create(marker, False).close()
-    return version
+    return _commit(spark, rows, path, "append" if table_exists(spark, path) else "replace", label)
 
 
 def write_and_count(df: DataFrame, path: str, mode: str = "strict") -> int:
     """Write a layer table and return the number of rows now stored in it."""
-    version = write_table(df, path, mode)
-    return df.sparkSession.read.parquet(version).count()
+    write_table(df, path, mode)
+    return read_table(df.sparkSession, path).count()
