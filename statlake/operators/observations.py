@@ -26,7 +26,7 @@ def _records(raw: DataFrame) -> DataFrame:
     return raw.filter(not_header("V"))
 
 
-def latest_values(raw: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
+def latest_values(raw: DataFrame, extra_fields: tuple[str, ...] = (), keep_row_no: bool = False) -> DataFrame:
     """The most recently landed record of every observation.
 
     The winner has the greatest landed_at, then fetch_id, then row_no; its
@@ -45,7 +45,8 @@ def latest_values(raw: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFra
         F.count(F.lit(1)).alias("versions"))
     return picked.select(
         *OBSERVATION_KEY, "w.D1N", "w.D2N", "w.V", read_number("w.V").alias("value"),
-        "w.landed_at", "w.fetch_id", "versions", *[f"w.{f}" for f in extra_fields])
+        "w.landed_at", "w.fetch_id", "versions", *[f"w.{f}" for f in extra_fields],
+        *(["w.row_no"] if keep_row_no else []))
 
 
 def late_revisions(raw: DataFrame) -> DataFrame:
