@@ -4,9 +4,10 @@ An observation is identified by (table, level, territory, period, variable,
 category); NULLs are equal to each other.  Later fetches re-deliver recent
 years with revised values, and some fetches were landed twice.
 
-Every job here is a chain of group-bys.  Spark aggregates partially before
-each shuffle, so a key or fetch holding a large share of the records costs no
-more than any other, and no window has to hold a whole group in one task.
+Every job here is a group-by or a short chain of them.  Spark aggregates
+partially before each shuffle, so a key or fetch holding a large share of the
+records costs no more than any other, and no window has to hold a whole
+group in one task.
 """
 
 from __future__ import annotations
@@ -31,18 +32,15 @@ def latest_values(raw: DataFrame, extra_fields: tuple[str, ...] = (), keep_row_n
 
     The winner has the greatest landed_at, then fetch_id, then row_no; its
     value stays as it is even when it is NULL or a symbol.  ``versions``
-    counts the distinct fetches with a record of the key.  The first group-by
-    collapses repeated landings within a fetch, the second picks the winner.
-    ``extra_fields`` are further record fields of the winner to keep.
+    counts the distinct fetches with a record of the key.  One group-by
+    computes both: Spark combines repeated landings map-side, per key and
+    fetch, before the rows are shuffled by key.  ``extra_fields`` are further
+    record fields of the winner to keep.
     """
-    fields = ["D1N", "D2N", "V", *extra_fields]
-    per_fetch = _records(raw).groupBy(*OBSERVATION_KEY, "fetch_id").agg(
-        F.max(F.struct("landed_at", "row_no", *fields)).alias("r"))
-    picked = per_fetch.groupBy(*OBSERVATION_KEY).agg(
-        F.max(F.struct(F.col("r.landed_at").alias("landed_at"), F.col("fetch_id"),
-                       F.col("r.row_no").alias("row_no"), *[F.col(f"r.{f}").alias(f) for f in fields]))
-        .alias("w"),
-        F.count(F.lit(1)).alias("versions"))
+    fields = ["landed_at", "fetch_id", "row_no", "D1N", "D2N", "V", *extra_fields]
+    picked = _records(raw).groupBy(*OBSERVATION_KEY).agg(
+        F.max(F.struct(*fields)).alias("w"),
+        F.count_distinct("fetch_id").alias("versions"))
     return picked.select(
         *OBSERVATION_KEY, "w.D1N", "w.D2N", "w.V", read_number("w.V").alias("value"),
         "w.landed_at", "w.fetch_id", "versions", *[f"w.{f}" for f in extra_fields],
