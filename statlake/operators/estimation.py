@@ -28,6 +28,7 @@ from statlake.functions.values import code_prefix, is_numeric_value
 from statlake.operators.demography import MEN_TOTAL, WOMEN_TOTAL
 from statlake.operators.grouping import attach_group_aggregates
 from statlake.operators.observations import OBSERVATION_KEY, late_revisions, latest_values
+from statlake.operators.quantiles import exact_medians
 from statlake.operators.series import (
     COUNTRY,
     MUNICIPALITY,
@@ -168,12 +169,10 @@ def _per_capita_levels(current: DataFrame) -> DataFrame:
         "table_code", "D3C", "D1C", F.col("D2C").cast("int").alias("year"), "value")
     pops = _municipal_population(current)
     joined = values.join(pops, (values["D1C"] == pops["__pd"]) & (values["year"] == pops["__py"]), "inner")
-    return (
-        joined.filter(F.col("__pop") > 0)
-        .groupBy(F.col("table_code").alias("__rt"), F.col("D3C").alias("__rv"), F.col("year").alias("__ry"),
-                 code_prefix("D1C", 2).alias("__rs"))
-        .agg(F.median(F.col("value") / F.col("__pop")).alias("__rate"))
-    )
+    rates = joined.filter(F.col("__pop") > 0).select(
+        F.col("table_code").alias("__rt"), F.col("D3C").alias("__rv"), F.col("year").alias("__ry"),
+        code_prefix("D1C", 2).alias("__rs"), (F.col("value") / F.col("__pop")).alias("__per_capita"))
+    return exact_medians(rates, ["__rt", "__rv", "__ry", "__rs"], "__per_capita", "__rate")
 
 
 def growth_profiles(growth: DataFrame, first_year: int, last_year: int) -> DataFrame:

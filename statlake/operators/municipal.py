@@ -5,7 +5,7 @@ municipalities (no category, a number of at least zero); a group is one
 (table, state, year), the state being the first two digits of the code.
 
 Counts, sums, bands and approximate percentiles are plain aggregates.  The
-exact median uses Spark's exact percentile aggregate.  The Gini coefficient
+exact median is found in bounded memory per group (see ``quantiles``).  The Gini coefficient
 and the top-decile share need each value's position in its group; they use a
 window ordered within the group, whose size is the number of municipalities
 of one state.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from statlake.functions.values import code_prefix, is_numeric_value
 from statlake.operators.grouping import join_small
 from statlake.operators.observations import LATEST_VALUE_PER_KEY_SQL, latest_values
+from statlake.operators.quantiles import exact_medians
 from statlake.operators.series import MUNICIPALITY, POPULATION
 from statlake.sources.tables import read_input
 
@@ -60,11 +61,13 @@ def gini_by_state(pops: DataFrame) -> DataFrame:
 
 def median_by_state(pops: DataFrame) -> DataFrame:
     """Exact median, smallest and largest municipal population per group."""
-    return pops.groupBy(*GROUP).agg(
+    stats = pops.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("municipalities"),
-        F.median("value").alias("median"),
         F.min("value").alias("smallest"),
         F.max("value").alias("largest"))
+    medians = exact_medians(pops, GROUP, "value").select(*[F.col(k).alias(f"__m_{k}") for k in GROUP], "median")
+    joined = join_small(stats, medians, [(k, f"__m_{k}") for k in GROUP])
+    return joined.select(*GROUP, "municipalities", "median", "smallest", "largest")
 
 
 def approx_percentiles_by_state(pops: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

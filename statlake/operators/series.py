@@ -5,7 +5,8 @@ current values (see ``observations.latest_values``) whose period code is a
 four-digit year.  A series holds at most one point per year of the published
 period span, which does not grow with the data, so per-series work (lags,
 year lists, fits) is bounded.  Peer groups across territories do grow, so the
-outlier statistics are aggregates joined back rather than windows.
+outlier statistics are exact medians computed in bounded memory
+(``quantiles``) and joined back rather than windows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.values import is_numeric_value, is_year_code, safe_divide
-from statlake.operators.grouping import attach_group_aggregates
+from statlake.operators.grouping import join_small
+from statlake.operators.quantiles import exact_medians
 from statlake.operators.observations import LATEST_VALUE_PER_KEY_SQL, latest_values
 from statlake.sources.tables import read_input
 
@@ -146,14 +148,20 @@ def trend_forecast(growth: DataFrame, horizon: int = 3, min_years: int = 3) -> D
     )
 
 
+def _renamed(groups: DataFrame, keys: list[str]) -> DataFrame:
+    return groups.select(*[F.col(k).alias(f"__p_{k}") for k in keys],
+                         *[c for c in groups.columns if c not in keys])
+
+
 def growth_outliers(growth: DataFrame) -> DataFrame:
     """Robust z-score of each growth rate within its (table, variable, level, year) peers."""
     peers = ["table_code", "D3C", "NC", "year"]
     rates = growth.filter(F.col("growth").isNotNull()).drop("value", "previous_value")
-    with_med = attach_group_aggregates(rates, peers, {"med": F.median("growth")})
-    with_mad = attach_group_aggregates(
-        with_med.withColumn("__dev", F.abs(F.col("growth") - F.col("med"))), peers,
-        {"mad": F.median("__dev")})
+    with_med = join_small(rates, _renamed(exact_medians(rates, peers, "growth", "med"), peers),
+                          [(k, f"__p_{k}") for k in peers])
+    deviations = with_med.withColumn("__dev", F.abs(F.col("growth") - F.col("med")))
+    with_mad = join_small(deviations, _renamed(exact_medians(deviations, peers, "__dev", "mad"), peers),
+                          [(k, f"__p_{k}") for k in peers])
     z = F.when(F.col("mad") != 0, (F.col("growth") - F.col("med")) / (F.lit(MAD_SCALE) * F.col("mad")))
     return (
         with_mad.withColumn("robust_z", z)
