@@ -6,9 +6,9 @@ municipalities (no category, a number of at least zero); a group is one
 
 Counts, sums, bands and approximate percentiles are plain aggregates.  The
 exact median is found in bounded memory per group (see ``quantiles``).  The Gini coefficient
-and the top-decile share need each value's position in its group; they use a
-window ordered within the group, whose size is the number of municipalities
-of one state.
+and the top-decile share need each value's position in its group; positions
+are numbered within value buckets of the group, so no task orders a whole
+state.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from statlake.functions.values import code_prefix, is_numeric_value
 from statlake.operators.grouping import join_small
 from statlake.operators.observations import LATEST_VALUE_PER_KEY_SQL, latest_values
-from statlake.operators.quantiles import exact_medians
+from statlake.operators.quantiles import exact_medians, positions_within_groups
 from statlake.operators.series import MUNICIPALITY, POPULATION
 from statlake.sources.tables import read_input
 
@@ -45,14 +45,13 @@ def gini_by_state(pops: DataFrame) -> DataFrame:
 
     With values sorted ascending and positions i = 1..n, the sum of
     |x_i - x_j| over all ordered pairs equals 2 * sum((2i - n - 1) * x_i), so
-    gini = sum((2i - n - 1) * x_i) / (n * total): one ordered pass, no pairs.
+    gini = sum((2i - n - 1) * x_i) / (n * total): positions, no pairs.
     """
-    position = F.row_number().over(Window.partitionBy(*GROUP).orderBy("value"))
-    ranked = pops.withColumn("i", position)
+    ranked = positions_within_groups(pops, GROUP, "value")
     sums = ranked.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("municipalities"),
         F.sum("value").alias("population"),
-        F.sum((2 * F.col("i") - 1) * F.col("value")).alias("weighted"))
+        F.sum((2 * F.col("position") - 1) * F.col("value")).alias("weighted"))
     n = F.col("municipalities")
     gini = F.try_divide(F.col("weighted") - n * F.col("population"), n * F.col("population"))
     return sums.select(*GROUP, "municipalities", "population",
@@ -96,15 +95,12 @@ def size_bands_by_state(pops: DataFrame) -> DataFrame:
 
 def top_decile_share(pops: DataFrame) -> DataFrame:
     """Share of each group's population living in its largest tenth of municipalities."""
-    w = Window.partitionBy(*GROUP)
-    ranked = (
-        pops.withColumn("pos", F.row_number().over(w.orderBy(F.col("value").desc())))
-        .withColumn("n", F.count(F.lit(1)).over(w))
-        .withColumn("k", F.ceil(F.col("n") / 10))
-    )
+    ranked = positions_within_groups(pops, GROUP, "value")
+    k = F.ceil(F.col("group_size") / 10)
+    top = F.col("group_size") - F.col("position") < k
     sums = ranked.groupBy(*GROUP).agg(
-        F.first("n").alias("municipalities"), F.first("k").alias("top_k"),
-        F.sum(F.when(F.col("pos") <= F.col("k"), F.col("value")).otherwise(0.0)).alias("top_sum"),
+        F.first("group_size").alias("municipalities"), F.first(k).alias("top_k"),
+        F.sum(F.when(top, F.col("value")).otherwise(0.0)).alias("top_sum"),
         F.sum("value").alias("total"))
     return sums.select(*GROUP, "municipalities", F.col("top_k").cast("bigint").alias("top_k"), "top_sum",
                        F.when(F.col("total") != 0, F.col("top_sum") / F.col("total")).alias("share"))

@@ -1,4 +1,4 @@
-"""Exact medians of arbitrarily large groups in bounded memory.
+"""Exact medians and positions within arbitrarily large groups, without one task per group.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a group holding a large share of the rows would have to
@@ -17,7 +17,7 @@ row per group) is joined back through a size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.operators.grouping import join_small
@@ -54,3 +54,34 @@ def exact_medians(df: DataFrame, keys: list[str], value: str, name: str = "media
     pick_high = F.element_at("__mid", high_pos)
     median = F.when(n % 2 == 1, pick_low).otherwise((pick_low + pick_high) / 2)
     return summary.select(*keys, median.alias(name))
+
+
+# Value buckets per group for positions: a group of n rows is ordered in about BUCKETS tasks.
+BUCKETS = 64
+
+
+def positions_within_groups(df: DataFrame, keys: list[str], value: str, buckets: int = BUCKETS) -> DataFrame:
+    """``df`` (rows with non-NULL ``value``) with each row's 1-based ascending ``position`` in its group.
+
+    Equal values take consecutive positions in arbitrary order.  Also adds
+    ``group_size``.  A group is never ordered in one task: a quantile sketch
+    cuts it into value buckets, bucket sizes give each bucket's first
+    position, and rows are numbered only within their bucket.
+    """
+    rows = df.filter(F.col(value).isNotNull())
+    cuts = [i / buckets for i in range(1, buckets)]
+    hidden = [f"__g{i}" for i in range(len(keys))]
+    bounds = rows.groupBy(*[F.col(k).alias(h) for k, h in zip(keys, hidden)]).agg(
+        F.percentile_approx(value, cuts, ACCURACY).alias("__bounds"),
+        F.count(F.lit(1)).alias("group_size"))
+    framed = join_small(rows, bounds, list(zip(keys, hidden)), "inner")
+    bucketed = framed.withColumn("__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(value)))).drop(
+        "__bounds")
+    sizes = bucketed.groupBy(*[F.col(k).alias(h) for k, h in zip(keys, hidden)], F.col("__bucket").alias("__b")).agg(
+        F.count(F.lit(1)).alias("__c"))
+    before = Window.partitionBy(*hidden).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__c").over(before), F.lit(0))).drop("__c")
+    placed = join_small(bucketed, offsets, list(zip(keys, hidden)) + [("__bucket", "__b")], "inner")
+    within = Window.partitionBy(*keys, "__bucket").orderBy(value)
+    return placed.withColumn("position", F.col("__offset") + F.row_number().over(within)).drop(
+        "__offset", "__bucket")

@@ -25,3 +25,21 @@ def test_exact_medians_match_python(spark):
     assert got.keys() == want.keys()
     for g, xs in want.items():
         assert abs(got[g] - statistics.median(xs)) <= 1e-9 * max(1.0, abs(statistics.median(xs))), g
+
+
+def test_positions_are_a_permutation_in_value_order(spark):
+    from statlake.operators.quantiles import positions_within_groups
+    rng = random.Random(5)
+    # Made-up groups: a large one with many ties, a small one, and one of a single row.
+    rows = [("big", float(rng.randint(0, 300))) for _ in range(30_000)]
+    rows += [("small", float(v)) for v in [3, 1, 2, 2]] + [("single", 7.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    got = positions_within_groups(df, ["g"], "x", buckets=16).collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r["g"], []).append((r["position"], r["x"], r["group_size"]))
+    for g, items in by_group.items():
+        items.sort()
+        assert [p for p, _, _ in items] == list(range(1, len(items) + 1))
+        assert [x for _, x, _ in items] == sorted(x for _, x, _ in items)
+        assert all(n == len(items) for _, _, n in items)
