@@ -12,7 +12,7 @@ group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.values import read_number, sql_read_number
@@ -217,3 +217,39 @@ SELECT fetch_id, min(table_code) AS table_code, count(*) AS landed_rows,
        count(DISTINCT row_no) FILTER (WHERE V IS DISTINCT FROM 'Valor') AS data_rows
 FROM raw_records GROUP BY fetch_id
 """
+
+
+def vintage_history(raw: DataFrame) -> DataFrame:
+    """Every landed version of every observation, in landing order, with the change since the version before.
+
+    A version is one fetch's record of the key (its last position when a
+    fetch repeats a key).  Versions are ordered by landing time, then fetch
+    id; the window runs over one key's versions only.
+    """
+    per_fetch = _records(raw).groupBy(*OBSERVATION_KEY, "fetch_id").agg(
+        F.max(F.struct("landed_at", "row_no", "V")).alias("r"))
+    order = Window.partitionBy(*OBSERVATION_KEY).orderBy("landed_at", "fetch_id")
+    versions = per_fetch.select(*OBSERVATION_KEY, "fetch_id", F.col("r.landed_at").alias("landed_at"),
+                                F.col("r.V").alias("V"), read_number("r.V").alias("value"))
+    return (
+        versions.withColumn("version", F.row_number().over(order).cast("int"))
+        .withColumn("previous_value", F.lag("value").over(order))
+        .withColumn("change", F.col("value") - F.col("previous_value"))
+        .select(*OBSERVATION_KEY, "version", "fetch_id", "landed_at", "V", "value", "previous_value", "change")
+    )
+
+
+def revision_vintage_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed versions of every observation with their changes."""
+    return vintage_history(_raw(spark, data_dir))
+
+
+REVISION_VINTAGE_HISTORY_SQL = f"""
+WITH r AS (SELECT * FROM raw_records WHERE V IS DISTINCT FROM 'Valor'),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY}, fetch_id
+                                 ORDER BY landed_at DESC, row_no DESC) AS rn FROM r) WHERE rn = 1),
+v AS (SELECT {_KEY}, fetch_id, landed_at, V, {sql_read_number("V")} AS value FROM f)
+SELECT {_KEY}, CAST(row_number() OVER w AS INTEGER) AS version, fetch_id, landed_at, V, value,
+       lag(value) OVER w AS previous_value, value - lag(value) OVER w AS change
+FROM v WINDOW w AS (PARTITION BY {_KEY} ORDER BY landed_at, fetch_id)
+"""

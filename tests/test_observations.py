@@ -23,3 +23,7 @@ def data_dir(request):
 ])
 def test_matches_sql(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_vintage_history_matches_sql(spark, data_dir):
+    assert_same_rows(obs.revision_vintage_history_job(spark, data_dir), obs.REVISION_VINTAGE_HISTORY_SQL, data_dir)
