@@ -38,7 +38,7 @@ def unit_consistency(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     pairs = raw.filter(not_header("V")).groupBy("D3C", "MC").agg(F.count(F.lit(1)).alias("rows"))
     units = dictionary.select(F.col("var_code").alias("__var"), F.col("unit_code").alias("__unit"),
                               F.lit(True).alias("__known"))
-    joined = join_small(pairs, units, [("D3C", "__var")])
+    joined = join_small(pairs, units, [("D3C", "__var")], materialize=False)
     known = F.coalesce(F.col("__known"), F.lit(False))
     matches = F.when(known, F.coalesce(F.col("__unit") == F.col("MC"), F.lit(False)))
     return joined.select("D3C", "MC", "rows", known.alias("in_dictionary"), matches.alias("matches_unit"))

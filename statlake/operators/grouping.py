@@ -11,13 +11,13 @@ adaptive execution splits skewed partitions.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlake.session import broadcast_row_limit
+from statlake.session import broadcast_row_limit, checkpoint_dir
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
@@ -25,22 +25,33 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str
     return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
 
 
-def sized_for_join(small: DataFrame) -> DataFrame:
+def sized_for_join(small: DataFrame, materialize: bool = True) -> DataFrame:
     """Mark ``small`` for broadcast when its measured row count allows it.
 
-    The side table is kept (memory and disk) so that counting it and joining
-    it compute it once; losing an executor only recomputes it from lineage.
+    A side table derived from large inputs (``materialize``) is written once
+    to the cluster's checkpoint folder and read back, so counting it and
+    joining it compute it once, a lost executor does not recompute it, and no
+    executor memory stays pinned after the query.  A plain dimension table is
+    just counted: reading its file again costs less than writing a copy.
     """
     spark = small.sparkSession
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = small
+    if materialize:
+        folder = f"{checkpoint_dir(spark).rstrip('/')}/statlake-side-tables/{uuid.uuid4().hex}"
+        small.write.parquet(folder)
+        kept = spark.read.parquet(folder)
     if kept.count() <= broadcast_row_limit(spark):
         return F.broadcast(kept)
     return kept
 
 
-def join_small(big: DataFrame, small: DataFrame, pairs: list[tuple[str, str]], how: str = "left") -> DataFrame:
-    """Join a side table of measured size to ``big`` on null-safe key pairs (big, small)."""
-    side = sized_for_join(small)
+def join_small(big: DataFrame, small: DataFrame, pairs: list[tuple[str, str]], how: str = "left",
+               materialize: bool = True) -> DataFrame:
+    """Join a side table of measured size to ``big`` on null-safe key pairs (big, small).
+
+    ``materialize=False`` is for side tables read straight from a small input table.
+    """
+    side = sized_for_join(small, materialize)
     joined = big.join(side, null_safe_condition(big, side, pairs), how)
     if how in ("leftsemi", "left_semi", "semi", "leftanti", "left_anti", "anti"):
         return joined

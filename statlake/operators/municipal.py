@@ -111,7 +111,7 @@ def top_municipalities(pops: DataFrame, registry: DataFrame, n: int = 5) -> Data
     order = Window.partitionBy(*GROUP).orderBy(F.col("value").desc())
     top = pops.withColumn("rank", F.rank().over(order)).filter(F.col("rank") <= n)
     names = registry.select(F.col("muni_code").alias("__code"), "muni_name")
-    named = join_small(top, names, [("D1C", "__code")])
+    named = join_small(top, names, [("D1C", "__code")], materialize=False)
     return named.select(*GROUP, F.col("D1C").alias("muni_code"), "muni_name",
                         F.col("value").alias("population"), "rank")
 
@@ -121,7 +121,7 @@ def population_density(current: DataFrame, registry: DataFrame) -> DataFrame:
     pops = current.filter((F.col("NC") == MUNICIPALITY) & (F.col("D3C") == POPULATION)
                           & F.col("D4C").isNull() & is_numeric_value("value"))
     areas = registry.select(F.col("muni_code").alias("__code"), "area_km2")
-    joined = join_small(pops, areas, [("D1C", "__code")])
+    joined = join_small(pops, areas, [("D1C", "__code")], materialize=False)
     return joined.select(
         "table_code", F.col("D1C").alias("muni_code"), F.col("D2C").alias("year"),
         F.col("value").alias("population"), "area_km2",

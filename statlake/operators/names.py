@@ -80,7 +80,7 @@ def name_history(registry: DataFrame, changes: DataFrame) -> DataFrame:
                 F.col("first.old_name").alias("old_name"))
     )
     codes = registry.select(F.col("muni_code").alias("__code"))
-    events = join_small(events, codes, [("muni_code", "__code")], "leftsemi")
+    events = join_small(events, codes, [("muni_code", "__code")], "leftsemi", materialize=False)
     order = Window.partitionBy("muni_code").orderBy("effective_date", "recorded_at", "change_id")
     numbered = (
         events.withColumn("version", (F.row_number().over(order) + 1).cast("int"))
@@ -128,7 +128,7 @@ def lineage_roots(registry: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     links = registry.select("muni_code", "origin_code")
     codes = links.select(F.col("muni_code").alias("__known"), F.lit(True).alias("__registered"))
-    known = join_small(links, codes, [("origin_code", "__known")])
+    known = join_small(links, codes, [("origin_code", "__known")], materialize=False)
     parent = F.when(F.col("__registered") & F.col("origin_code").isNotNull(), F.col("origin_code"))
     state = known.select(
         "muni_code",
