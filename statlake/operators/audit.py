@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from statlake.functions.values import read_number, sql_read_number
 from statlake.operators.grouping import join_small, null_safe_condition
 from statlake.operators.refine import not_header
-from statlake.sources.payloads import EXPECTED_KEYS, classify_responses, record_maps
+from statlake.sources.payloads import EXPECTED_KEYS, classify_responses, record_maps, records_of
 from statlake.sources.tables import read_input
 
 # URL path patterns of a values request: table, territorial level, variables and periods.
@@ -117,7 +117,8 @@ def _accepts(requested: Column, field: Column) -> Column:
 
 def request_consistency(responses: DataFrame) -> DataFrame:
     """Records of every valid response checked against the level, variables and periods its URL asked for."""
-    records = record_maps(responses, extra=["url"]).filter(
+    classified = classify_responses(responses)
+    records = records_of(classified, extra=["url"]).filter(
         ~F.col("record").getItem("V").eqNullSafe(F.lit("Valor")))
     url = F.col("url")
     level = F.nullif(F.regexp_extract(url, URL_LEVEL, 1), F.lit(""))
@@ -132,7 +133,7 @@ def request_consistency(responses: DataFrame) -> DataFrame:
         F.count_if(~level_ok).alias("level_mismatches"),
         F.count_if(~_accepts(variables, d3c)).alias("variable_mismatches"),
         F.count_if(~_accepts(periods, d2c)).alias("period_mismatches"))
-    valid = classify_responses(responses).filter(F.col("reason").isNull()).select(
+    valid = classified.filter(F.col("reason").isNull()).select(
         F.col("fetch_id").alias("__fetch"),
         F.coalesce(F.regexp_extract(url, URL_TABLE, 1) == F.col("table_code"), F.lit(False)).alias("table_matches"))
     joined = valid.join(per_fetch, F.col("__fetch") == F.col("fetch_id"), "left")

@@ -62,7 +62,11 @@ def _report(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def land_bronze(responses: DataFrame, layout: Layout) -> int:
     """Write Bronze (every valid response's records, keys as sent) and the rejected responses."""
     write_and_count(rejected_responses(responses), layout.table("bronze_rejected"), "replace")
-    return write_and_count(bronze_records(responses), layout.table("bronze"), "replace")
+    rows, parsed = bronze_records(responses)
+    count = write_and_count(rows, layout.table("bronze"), "replace")
+    if parsed is not None:
+        parsed.unpersist()
+    return count
 
 
 def refresh_from_bronze(bronze: DataFrame, layout: Layout, rows: list[tuple]) -> list[tuple]:

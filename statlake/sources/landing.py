@@ -12,7 +12,10 @@ from statlake.sources.tables import read_input, read_table, write_table
 def land_responses(responses: DataFrame, bronze_path: str, rejected_path: str) -> DataFrame:
     """Replace Bronze with every valid response's records and quarantine the rest; returns Bronze."""
     write_table(rejected_responses(responses), rejected_path, "replace")
-    write_table(bronze_records(responses), bronze_path, "replace")
+    rows, parsed = bronze_records(responses)
+    write_table(rows, bronze_path, "replace")
+    if parsed is not None:
+        parsed.unpersist()
     return read_table(responses.sparkSession, bronze_path)
 
 

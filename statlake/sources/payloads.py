@@ -12,6 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statlake.operators.grouping import join_small
+
 # Record keys the values API sends, in the order it sends them.
 EXPECTED_KEYS = ["NC", "NN", "MC", "MN", "V", "D1C", "D1N", "D2C", "D2N", "D3C", "D3N", "D4C", "D4N"]
 
@@ -23,8 +25,20 @@ RECORDS_SCHEMA = "array<map<string,string>>"
 
 
 def unique_responses(responses: DataFrame) -> DataFrame:
-    """One row per fetch_id; repeated deliveries of a fetch are identical copies."""
-    return responses.dropDuplicates(["fetch_id"])
+    """One row per fetch_id; repeated deliveries of a fetch are identical copies.
+
+    Bodies can be megabytes each, so the full table is never shuffled: a pass
+    over the fetch_id column alone finds the fetches delivered more than
+    once, responses of all other fetches pass through untouched, and only
+    the repeated ones are deduplicated by a shuffle.
+    """
+    repeated = (
+        responses.groupBy(F.col("fetch_id").alias("__repeated")).count()
+        .filter(F.col("count") > 1).drop("count")
+    )
+    once = join_small(responses, repeated, [("fetch_id", "__repeated")], "leftanti")
+    twice = join_small(responses, repeated, [("fetch_id", "__repeated")], "leftsemi")
+    return once.unionByName(twice.dropDuplicates(["fetch_id"]))
 
 
 def _rejection_reason(parsed: Column) -> Column:
@@ -68,16 +82,20 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def record_maps(responses: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per object of every valid response: fetch_id, table_code, row_no, record map."""
+def records_of(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One row per object of every valid classified response: fetch_id, table_code, row_no, record map."""
     keep = ["fetch_id", "table_code"] + (extra or [])
     return (
-        classify_responses(responses)
-        .filter(F.col("reason").isNull())
+        classified.filter(F.col("reason").isNull())
         .select(*keep, F.posexplode("records").alias("row_no", "record"))
     )
 
 
+def record_maps(responses: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One row per object of every valid response: fetch_id, table_code, row_no, record map."""
+    return records_of(classify_responses(responses), extra)
+
+
 def discover_keys(records: DataFrame) -> list[str]:
     """Every key found in any record: the API's keys in their usual order, then others by name.
 
@@ -97,21 +115,23 @@ def parse_payload_records(responses: DataFrame, keys: list[str] | None = None) -
     """Flat all-string rows of every valid response body, header objects included.
 
     Columns: fetch_id, row_no, then one column per key.  When ``keys`` is not
-    given they are discovered from the bodies; the parsed records are kept
-    (memory and disk) between the discovery pass and the result.
+    given they are discovered from the bodies (see ``bronze_records``).
     """
-    records = record_maps(responses)
-    if keys is None:
-        records = records.persist(StorageLevel.MEMORY_AND_DISK)
-        keys = discover_keys(records)
-    return flatten_records(records, keys, ["fetch_id", F.col("row_no").cast("int").alias("row_no")])
+    rows, _ = bronze_records(responses, keys)
+    return rows.drop("table_code")
 
 
-def bronze_records(responses: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Bronze rows: fetch_id, table_code, row_no and every record key, values as sent."""
+def bronze_records(responses: DataFrame, keys: list[str] | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Bronze rows: fetch_id, table_code, row_no and every record key, values as sent.
+
+    Returns the rows and, when keys had to be discovered, the parsed records
+    kept (memory and disk) between the discovery pass and the rows; callers
+    release it with ``unpersist()`` once the rows are written.
+    """
     records = record_maps(responses)
+    kept = None
     if keys is None:
-        records = records.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = records = records.persist(StorageLevel.MEMORY_AND_DISK)
         keys = discover_keys(records)
-    return flatten_records(
-        records, keys, ["fetch_id", "table_code", F.col("row_no").cast("int").alias("row_no")])
+    rows = flatten_records(records, keys, ["fetch_id", "table_code", F.col("row_no").cast("int").alias("row_no")])
+    return rows, kept

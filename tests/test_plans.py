@@ -93,7 +93,7 @@ def test_refresh_counts_match_components(spark):
     root = fresh()
     responses = _made_up_responses(spark, negative=False)
     report = {r["table_name"]: (r["written"], r["row_count"]) for r in refresh.run_refresh(responses, root).collect()}
-    bronze = payloads.bronze_records(responses)
+    bronze, _ = payloads.bronze_records(responses)
     silver = refine.silver_rows(bronze)
     assert report == {
         "bronze": (True, bronze.count()), "silver": (True, silver.count()),
