@@ -25,6 +25,14 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str
     return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """``df`` written once to the cluster's checkpoint folder and read back, cutting its lineage."""
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/statlake-staged/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def sized_for_join(small: DataFrame, materialize: bool = True) -> DataFrame:
     """Mark ``small`` for broadcast when its measured row count allows it.
 
@@ -35,11 +43,7 @@ def sized_for_join(small: DataFrame, materialize: bool = True) -> DataFrame:
     just counted: reading its file again costs less than writing a copy.
     """
     spark = small.sparkSession
-    kept = small
-    if materialize:
-        folder = f"{checkpoint_dir(spark).rstrip('/')}/statlake-side-tables/{uuid.uuid4().hex}"
-        small.write.parquet(folder)
-        kept = spark.read.parquet(folder)
+    kept = stage(small) if materialize else small
     if kept.count() <= broadcast_row_limit(spark):
         return F.broadcast(kept)
     return kept
@@ -58,6 +62,27 @@ def join_small(big: DataFrame, small: DataFrame, pairs: list[tuple[str, str]], h
     return joined.drop(*[side[r] for _, r in pairs])
 
 
+def distinct_rows(df: DataFrame, copy_key: list[str]) -> DataFrame:
+    """Distinct rows of ``df`` (all columns compared, NULLs equal), shuffling only possible copies.
+
+    Rows whose ``copy_key`` value occurs once are distinct already and pass
+    through without a shuffle; only rows sharing a key value with another
+    row are deduplicated.  When those keys are too many to broadcast, this
+    falls back to a plain ``distinct()``.
+    """
+    hidden = [f"__copy_{i}" for i in range(len(copy_key))]
+    repeated = stage(
+        df.groupBy(*[F.col(k).alias(h) for k, h in zip(copy_key, hidden)]).count()
+        .filter(F.col("count") > 1).drop("count"))
+    if repeated.count() > broadcast_row_limit(df.sparkSession):
+        return df.distinct()
+    side = F.broadcast(repeated)
+    cond = null_safe_condition(df, side, list(zip(copy_key, hidden)))
+    once = df.join(side, cond, "leftanti")
+    copies = df.join(side, cond, "leftsemi").distinct()
+    return once.unionByName(copies)
+
+
 def attach_group_aggregates(df: DataFrame, keys: list[str], aggregates: dict[str, Column]) -> DataFrame:
     """``df`` with one extra column per aggregate, computed over its group of ``keys``.
 

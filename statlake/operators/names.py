@@ -7,9 +7,9 @@ per distinct name, not once per record.
 Lineage follows each municipality's ``origin_code`` to the oldest ancestor by
 pointer jumping: every round joins the current ancestor pointers with
 themselves, doubling the path length covered, so chains of any depth resolve
-in a logarithmic number of rounds.  Each round is checkpointed to the
-cluster's checkpoint folder, which keeps plans short and lets a lost executor
-resume from the last round.
+in a logarithmic number of rounds.  Each round is written to the cluster's
+checkpoint folder and read back, which keeps plans short and lets a lost
+executor resume from the last round.
 """
 
 from __future__ import annotations
@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from statlake.functions.names import normalize_name, strip_state_suffix
 from statlake.functions.values import is_numeric_value, is_year_code
-from statlake.operators.grouping import join_small, sized_for_join
+from statlake.operators.grouping import join_small, sized_for_join, stage
 from statlake.operators.observations import latest_values
 from statlake.operators.refine import not_header
 from statlake.operators.series import MUNICIPALITY, POPULATION
-from statlake.session import checkpoint_dir
 from statlake.sources.tables import read_input
 
 # Day of the year at which the name in force is taken (1 July).
@@ -124,8 +123,6 @@ def lineage_roots(registry: DataFrame) -> DataFrame:
 
     Municipalities whose origin links run into a cycle get NULL root and depth.
     """
-    spark = registry.sparkSession
-    checkpoint_dir(spark)
     links = registry.select("muni_code", "origin_code")
     codes = links.select(F.col("muni_code").alias("__known"), F.lit(True).alias("__registered"))
     known = join_small(links, codes, [("origin_code", "__known")], materialize=False)
@@ -135,7 +132,8 @@ def lineage_roots(registry: DataFrame) -> DataFrame:
         F.coalesce(parent, F.col("muni_code")).alias("anc"),
         F.when(parent.isNotNull(), 1).otherwise(0).alias("depth"),
         parent.isNull().alias("done"),
-    ).checkpoint()
+    )
+    state = stage(state)
     total = state.count()
     rounds = max(1, math.ceil(math.log2(max(total, 2)))) + 1
     for _ in range(rounds):
@@ -149,7 +147,8 @@ def lineage_roots(registry: DataFrame) -> DataFrame:
             F.when(F.col("done"), F.col("anc")).otherwise(F.col("__anc")).alias("anc"),
             F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("__depth")).alias("depth"),
             (F.col("done") | F.col("__done")).alias("done"),
-        ).checkpoint()
+        )
+        state = stage(state)
     return state.select(
         "muni_code",
         F.when(F.col("done"), F.col("anc")).alias("root_code"),

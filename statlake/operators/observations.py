@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.values import read_number, sql_read_number
+from statlake.operators.grouping import distinct_rows
 from statlake.operators.refine import HEADER_MARKER, not_header
 from statlake.sources.tables import read_input
 
@@ -94,8 +95,12 @@ def conflicting_keys(raw: DataFrame) -> DataFrame:
 
 
 def distinct_landings(raw: DataFrame) -> DataFrame:
-    """Landed records with exact copies removed; header rows and all columns kept."""
-    return raw.distinct()
+    """Landed records with exact copies removed; header rows and all columns kept.
+
+    Only records sharing a (fetch, position) with another record can be
+    copies, so only those are shuffled (see ``distinct_rows``).
+    """
+    return distinct_rows(raw, ["fetch_id", "row_no"])
 
 
 def landing_audit(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlake.operators.grouping import join_small
+from statlake.operators.grouping import distinct_rows
 
 # Record keys the values API sends, in the order it sends them.
 EXPECTED_KEYS = ["NC", "NN", "MC", "MN", "V", "D1C", "D1N", "D2C", "D2N", "D3C", "D3N", "D4C", "D4N"]
@@ -30,15 +30,9 @@ def unique_responses(responses: DataFrame) -> DataFrame:
     Bodies can be megabytes each, so the full table is never shuffled: a pass
     over the fetch_id column alone finds the fetches delivered more than
     once, responses of all other fetches pass through untouched, and only
-    the repeated ones are deduplicated by a shuffle.
+    the repeated ones are deduplicated by a shuffle (see ``distinct_rows``).
     """
-    repeated = (
-        responses.groupBy(F.col("fetch_id").alias("__repeated")).count()
-        .filter(F.col("count") > 1).drop("count")
-    )
-    once = join_small(responses, repeated, [("fetch_id", "__repeated")], "leftanti")
-    twice = join_small(responses, repeated, [("fetch_id", "__repeated")], "leftsemi")
-    return once.unionByName(twice.dropDuplicates(["fetch_id"]))
+    return distinct_rows(responses, ["fetch_id"])
 
 
 def _rejection_reason(parsed: Column) -> Column:
