@@ -28,7 +28,7 @@ from statlake.operators.series import MUNICIPALITY, POPULATION
 from statlake.sources.tables import read_input
 
 # Day of the year at which the name in force is taken (1 July).
-NAME_REFERENCE_DAY = "07-01"
+NAME_IN_FORCE_DAY = "07-01"
 
 
 def record_names(raw: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def name_history(registry: DataFrame, changes: DataFrame) -> DataFrame:
 def names_as_of_year(current: DataFrame, history: DataFrame) -> DataFrame:
     """Every municipal observation with the name in force on 1 July of its year."""
     munis = current.filter((F.col("NC") == MUNICIPALITY) & is_year_code("D2C")).withColumn(
-        "__day", F.to_date(F.concat(F.col("D2C"), F.lit("-" + NAME_REFERENCE_DAY))))
+        "__day", F.to_date(F.concat(F.col("D2C"), F.lit("-" + NAME_IN_FORCE_DAY))))
     side = sized_for_join(history.select(F.col("muni_code").alias("__code"), F.col("name").alias("name_in_force"),
                                          F.col("valid_from").alias("__from"), F.col("valid_to").alias("__to")))
     in_force = ((F.col("D1C") == F.col("__code"))

@@ -110,6 +110,7 @@ def test_merge_prefers_later_time(spark):
 
 def test_fetch_reads_local_files_in_parallel(spark):
     folder = fresh()
+    # Made-up response body served from a local file.
     body = json.dumps([{"V": "Valor"}, {"V": "1"}])
     path = os.path.join(folder, "t1.json")
     with open(path, "w") as f:
