@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from statlake.operators.indicators import deviation_from_regional_mean, share_of_total, top_n_per_group
+from statlake.operators.indicators import share_of_total, stored_deviation, top_n_per_group
 from statlake.operators.quality import QualityGateFailed, enforce_gate
 from statlake.operators.refine import silver_rows
 from statlake.session import new_run_dir
@@ -37,7 +37,7 @@ REPORT_SCHEMA = StructType([
 GOLD_TABLES = [
     ("ranking", top_n_per_group, "strict"),
     ("share", share_of_total, "merge"),
-    ("deviation", deviation_from_regional_mean, "strict"),
+    ("deviation", stored_deviation, "strict"),
 ]
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from statlake.operators.indicators import deviation_from_regional_mean, share_of_total, top_n_per_group
+from statlake.operators.indicators import share_of_total, stored_deviation, top_n_per_group
 from statlake.operators.quality import enforce_gate
 from statlake.operators.refine import silver_rows
 from statlake.plans.refresh import Layout, land_bronze
@@ -95,7 +95,7 @@ def refresh_layers(responses: DataFrame, layout: Layout) -> list[tuple[str, Call
         stored = read_table(spark, layout.table("silver"))
         write_and_count(top_n_per_group(stored), layout.table("ranking"), "strict")
         write_and_count(share_of_total(stored), layout.table("share"), "merge")
-        write_and_count(deviation_from_regional_mean(stored), layout.table("deviation"), "strict")
+        write_and_count(stored_deviation(stored), layout.table("deviation"), "strict")
 
     return [("bronze", bronze), ("silver", silver), ("quality", quality), ("gold", gold)]
 
