@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.functions.values import read_number
-from statlake.sources.tables import read_input
+from statlake.session import new_run_dir
+from statlake.sources.tables import read_input, read_table, write_table
 
 # Marker value of the descriptive header row the API sends first.
 HEADER_MARKER = "Valor"
@@ -94,14 +95,21 @@ def silver_rows_strict(records: DataFrame) -> DataFrame:
     return silver_rows(records)
 
 
+def store(rows: DataFrame, job: str, table: str, mode: str = "strict") -> DataFrame:
+    """Write ``rows`` as a layer table in a fresh folder of ``job`` and return what was stored."""
+    path = f"{new_run_dir(rows.sparkSession, job)}/{table}"
+    write_table(rows, path, mode)
+    return read_table(rows.sparkSession, path)
+
+
 def silver_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows of the landed records."""
-    return silver_rows(read_input(spark, data_dir, "raw_records"))
+    """Silver rows of the landed records, written by full overwrite and read back."""
+    return store(silver_rows(read_input(spark, data_dir, "raw_records")), "silver_refine", "silver")
 
 
 def silver_refine_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows, failing when a landed value is not a number."""
-    return silver_rows_strict(read_input(spark, data_dir, "raw_records"))
+    """Silver rows, failing before anything is written when a landed value is not a number."""
+    return store(silver_rows_strict(read_input(spark, data_dir, "raw_records")), "silver_refine_strict", "silver")
 
 
 def header_row_removal_job(spark: SparkSession, data_dir: str) -> DataFrame:

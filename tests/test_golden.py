@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from statlake.operators import indicators, quality, refine
+from statlake.sources.tables import read_input
 
 # Made-up records: a header row, twelve states in 2020, five in 2021 (a zero, an unavailable
 # value and a NULL among them).  Expected values worked out by hand.
@@ -77,7 +78,7 @@ def _plan(df) -> str:
 
 
 def test_silver_plan_has_no_exchange_and_prunes(spark, small_dir):
-    plan = _plan(refine.silver_refine_job(spark, small_dir))
+    plan = _plan(refine.silver_rows(read_input(spark, small_dir, "raw_records")))
     assert "Exchange" not in plan
     assert "PushedFilters: [IsNotNull(V), Not(EqualTo(V,Valor))]" in plan
 
@@ -89,12 +90,13 @@ def test_gate_scans_once(spark, small_dir):
 
 
 def test_ranking_limits_before_shuffle(spark, small_dir):
-    plan = indicators.population_top10_ranking_job(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    silver = refine.silver_rows(read_input(spark, small_dir, "raw_records"))
+    plan = indicators.top_n_per_group(silver)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("WindowGroupLimit") == 2
 
 
 def test_share_does_not_shuffle_silver(spark, small_dir):
-    df = indicators.national_share_job(spark, small_dir)
+    df = indicators.share_of_total(refine.silver_rows(read_input(spark, small_dir, "raw_records")))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from statlake.operators import indicators
+from statlake.operators import indicators, refine
+from statlake.sources.tables import read_input
 from statlake.operators.grouping import attach_group_aggregates, distinct_rows
 from statlake.session import BROADCAST_ROWS_CONF
 
@@ -56,7 +57,7 @@ def test_share_same_without_broadcast(spark, small_dir):
     for k, v in NO_BROADCAST.items():
         spark.conf.set(k, v)
     try:
-        plan_df = indicators.national_share_job(spark, small_dir)
+        plan_df = indicators.share_of_total(refine.silver_rows(read_input(spark, small_dir, "raw_records")))
         without = _rows(plan_df)
         assert "BroadcastHashJoin" not in plan_df._jdf.queryExecution().sparkPlan().toString()
     finally:
