@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statlake.session import new_run_dir
-from statlake.sources.payloads import bronze_records, parse_payload_records, rejected_responses
+from statlake.sources.payloads import (
+    bronze_records,
+    classify_responses,
+    parse_payload_records,
+    rejected_of,
+    rejected_responses,
+)
 from statlake.sources.tables import read_input, read_table, write_table
 
 
 def land_responses(responses: DataFrame, bronze_path: str, rejected_path: str) -> DataFrame:
     """Replace Bronze with every valid response's records and quarantine the rest; returns Bronze."""
-    write_table(rejected_responses(responses), rejected_path, "replace")
-    rows, parsed = bronze_records(responses)
+    classified = classify_responses(responses)
+    write_table(rejected_of(classified), rejected_path, "replace")
+    rows, parsed = bronze_records(responses, classified=classified)
     write_table(rows, bronze_path, "replace")
     if parsed is not None:
         parsed.unpersist()

@@ -67,13 +67,14 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def rejected_of(classified: DataFrame) -> DataFrame:
+    """Classified responses that cannot be landed, with the first reason."""
+    return classified.filter(F.col("reason").isNotNull()).select("fetch_id", "table_code", "http_status", "reason")
+
+
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Responses that cannot be landed, one per fetch_id, with the first reason."""
-    return (
-        classify_responses(responses)
-        .filter(F.col("reason").isNotNull())
-        .select("fetch_id", "table_code", "http_status", "reason")
-    )
+    return rejected_of(classify_responses(responses))
 
 
 def records_of(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -115,14 +116,17 @@ def parse_payload_records(responses: DataFrame, keys: list[str] | None = None) -
     return rows.drop("table_code")
 
 
-def bronze_records(responses: DataFrame, keys: list[str] | None = None) -> tuple[DataFrame, DataFrame | None]:
+def bronze_records(responses: DataFrame, keys: list[str] | None = None,
+                   classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Bronze rows: fetch_id, table_code, row_no and every record key, values as sent.
 
-    Returns the rows and, when keys had to be discovered, the parsed records
-    kept (memory and disk) between the discovery pass and the rows; callers
-    release it with ``unpersist()`` once the rows are written.
+    Pass ``classified`` (from ``classify_responses``) to reuse a
+    classification already made.  Returns the rows and, when keys had to be
+    discovered, the parsed records kept (memory and disk) between the
+    discovery pass and the rows; callers release it with ``unpersist()``
+    once the rows are written.
     """
-    records = record_maps(responses)
+    records = records_of(classified if classified is not None else classify_responses(responses))
     kept = None
     if keys is None:
         kept = records = records.persist(StorageLevel.MEMORY_AND_DISK)
