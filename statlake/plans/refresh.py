@@ -23,7 +23,7 @@ from statlake.operators.indicators import share_of_total, stored_deviation, top_
 from statlake.operators.quality import QualityGateFailed, enforce_gate
 from statlake.operators.refine import silver_rows
 from statlake.session import new_run_dir
-from statlake.sources.payloads import bronze_records, classify_responses, rejected_of
+from statlake.sources.payloads import bronze_records, parsed_responses, rejected_of
 from statlake.sources.tables import read_input, read_table, write_and_count, write_table
 
 REPORT_SCHEMA = StructType([
@@ -61,12 +61,11 @@ def _report(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def land_bronze(responses: DataFrame, layout: Layout) -> int:
     """Write Bronze (every valid response's records, keys as sent) and the rejected responses."""
-    classified = classify_responses(responses)
+    classified = parsed_responses(responses)
     write_and_count(rejected_of(classified), layout.table("bronze_rejected"), "replace")
-    rows, parsed = bronze_records(responses, classified=classified)
+    rows, _ = bronze_records(responses, classified=classified)
     count = write_and_count(rows, layout.table("bronze"), "replace")
-    if parsed is not None:
-        parsed.unpersist()
+    classified.unpersist()
     return count
 
 

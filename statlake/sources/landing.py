@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from statlake.session import new_run_dir
 from statlake.sources.payloads import (
     bronze_records,
-    classify_responses,
     parse_payload_records,
+    parsed_responses,
     rejected_of,
     rejected_responses,
 )
@@ -17,12 +17,11 @@ from statlake.sources.tables import read_input, read_table, write_table
 
 def land_responses(responses: DataFrame, bronze_path: str, rejected_path: str) -> DataFrame:
     """Replace Bronze with every valid response's records and quarantine the rest; returns Bronze."""
-    classified = classify_responses(responses)
+    classified = parsed_responses(responses)
     write_table(rejected_of(classified), rejected_path, "replace")
-    rows, parsed = bronze_records(responses, classified=classified)
+    rows, _ = bronze_records(responses, classified=classified)
     write_table(rows, bronze_path, "replace")
-    if parsed is not None:
-        parsed.unpersist()
+    classified.unpersist()
     return read_table(responses.sparkSession, bronze_path)
 
 

@@ -67,6 +67,14 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def parsed_responses(responses: DataFrame) -> DataFrame:
+    """Classified responses without their bodies, kept (memory and disk) so every body is parsed once.
+
+    Release with ``unpersist()`` after the outputs built from it are written.
+    """
+    return classify_responses(responses).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def rejected_of(classified: DataFrame) -> DataFrame:
     """Classified responses that cannot be landed, with the first reason."""
     return classified.filter(F.col("reason").isNotNull()).select("fetch_id", "table_code", "http_status", "reason")
@@ -120,15 +128,17 @@ def bronze_records(responses: DataFrame, keys: list[str] | None = None,
                    classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Bronze rows: fetch_id, table_code, row_no and every record key, values as sent.
 
-    Pass ``classified`` (from ``classify_responses``) to reuse a
-    classification already made.  Returns the rows and, when keys had to be
-    discovered, the parsed records kept (memory and disk) between the
-    discovery pass and the rows; callers release it with ``unpersist()``
-    once the rows are written.
+    Pass ``classified`` (from ``parsed_responses``, already kept) to reuse a
+    classification made once for several outputs.  Otherwise returns the rows
+    and, when keys had to be discovered, the parsed records kept (memory and
+    disk) between the discovery pass and the rows; callers release it with
+    ``unpersist()`` once the rows are written.
     """
     records = records_of(classified if classified is not None else classify_responses(responses))
     kept = None
-    if keys is None:
+    if keys is None and classified is not None:
+        keys = discover_keys(records)
+    elif keys is None:
         kept = records = records.persist(StorageLevel.MEMORY_AND_DISK)
         keys = discover_keys(records)
     rows = flatten_records(records, keys, ["fetch_id", "table_code", F.col("row_no").cast("int").alias("row_no")])
