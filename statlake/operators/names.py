@@ -2,7 +2,7 @@
 
 Registry names, renaming reports and landed names are compared in a
 normalised form (see ``functions.names``).  Landed names are normalised once
-per distinct name, not once per record.
+per distinct name, not once per record, and joined back.
 
 Lineage follows each municipality's ``origin_code`` to the oldest ancestor by
 pointer jumping: every round joins the current ancestor pointers with
@@ -105,15 +105,19 @@ def names_as_of_year(current: DataFrame, history: DataFrame) -> DataFrame:
     """Every municipal observation with the name in force on 1 July of its year."""
     munis = current.filter((F.col("NC") == MUNICIPALITY) & is_year_code("D2C")).withColumn(
         "__day", F.to_date(F.concat(F.col("D2C"), F.lit("-" + NAME_IN_FORCE_DAY))))
-    side = sized_for_join(history.select(F.col("muni_code").alias("__code"), F.col("name").alias("name_in_force"),
-                                         F.col("valid_from").alias("__from"), F.col("valid_to").alias("__to")))
+    side = sized_for_join(history.select(
+        F.col("muni_code").alias("__code"), F.col("name").alias("name_in_force"),
+        normalize_name("name").alias("__in_force_norm"), F.col("valid_from").alias("__from"),
+        F.col("valid_to").alias("__to")))
     in_force = ((F.col("D1C") == F.col("__code"))
                 & (F.col("__from").isNull() | (F.col("__from") <= F.col("__day")))
                 & (F.col("__to").isNull() | (F.col("__to") > F.col("__day"))))
-    joined = munis.join(side, in_force, "left")
-    landed = normalize_name(strip_state_suffix("D1N"))
+    landed_names = munis.select(F.col("D1N").alias("__landed")).filter(F.col("__landed").isNotNull()).distinct()
+    landed_names = landed_names.withColumn("__landed_norm", normalize_name(strip_state_suffix("__landed")))
+    with_norm = join_small(munis, landed_names, [("D1N", "__landed")])
+    joined = with_norm.join(side, in_force, "left")
     matches = F.when(F.col("D1N").isNotNull() & F.col("name_in_force").isNotNull(),
-                     landed == normalize_name("name_in_force"))
+                     F.col("__landed_norm") == F.col("__in_force_norm"))
     return joined.select("table_code", "D1C", "D2C", "D3C", "D4C", F.col("D1N").alias("landed_name"),
                          "name_in_force", matches.alias("matches"))
 

@@ -131,3 +131,28 @@ def test_name_as_of_year_picks_version_in_force(spark):
         "table_code string, NC string, D1C string, D2C string, D3C string, D4C string, D1N string")
     got = {r["D2C"]: (r["name_in_force"], r["matches"]) for r in names.names_as_of_year(current, history).collect()}
     assert got == {"2009": ("Velha Vila", True), "2011": ("Nova  Vila", False)}
+
+
+def test_name_as_of_year_matches_brute_force(spark, data_dir):
+    from statlake.operators.observations import latest_values
+    current = latest_values(read_input(spark, data_dir, "raw_records"))
+    history = {}
+    for r in names.name_history_scd2_job(spark, data_dir).collect():
+        history.setdefault(r["muni_code"], []).append(r)
+    want = set()
+    for r in current.filter("NC = '6'").collect():
+        if r["D2C"] is None or len(r["D2C"]) != 4 or not r["D2C"].isdigit():
+            continue
+        day = dt.date(int(r["D2C"]), 7, 1)
+        in_force = None
+        for v in history.get(r["D1C"], []):
+            if (v["valid_from"] is None or v["valid_from"] <= day) and (v["valid_to"] is None or v["valid_to"] > day):
+                in_force = v["name"]
+        landed = r["D1N"]
+        matches = None
+        if landed is not None and in_force is not None:
+            stripped = landed[:landed.rindex(" - ")] if " - " in landed else landed
+            matches = normalize_text(stripped) == normalize_text(in_force)
+        want.add((r["table_code"], r["D1C"], r["D2C"], r["D3C"], r["D4C"], landed, in_force, matches))
+    got = {tuple(r) for r in names.name_as_of_year_job(spark, data_dir).collect()}
+    assert got == want
