@@ -25,14 +25,31 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str
     return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
 
 
+# Folders this process staged, so that it can remove them again (and nothing else).
+_STAGED: list[str] = []
+
+
 def stage(df: DataFrame) -> DataFrame:
     """``df`` written once to the cluster's checkpoint folder and read back, cutting its lineage."""
     spark = df.sparkSession
     folder = f"{checkpoint_dir(spark).rstrip('/')}/statlake-staged/{uuid.uuid4().hex}"
     df.write.parquet(folder)
+    _STAGED.append(folder)
     return spark.read.parquet(folder)
 
 
+def remove_staged(spark) -> int:
+    """Delete the folders ``stage`` wrote in this process; call once their queries have run."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _STAGED:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed
+
+
 def sized_for_join(small: DataFrame, materialize: bool = True) -> DataFrame:
     """Mark ``small`` for broadcast when its measured row count allows it.
 

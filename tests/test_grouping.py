@@ -64,3 +64,13 @@ def test_share_same_without_broadcast(spark, small_dir):
         for k in NO_BROADCAST:
             spark.conf.unset(k)
     assert without == with_broadcast
+
+
+def test_remove_staged_deletes_only_staged_folders(spark):
+    import os
+    from statlake.operators.grouping import remove_staged, stage
+    staged = stage(spark.range(3))
+    folder = staged.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "")
+    assert os.path.isdir(folder)
+    assert remove_staged(spark) >= 1
+    assert not os.path.exists(folder)
