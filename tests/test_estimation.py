@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from statlake.operators import estimation
 from statlake.operators.observations import latest_values
-from statlake.operators.series import year_over_year
 from statlake.sources.tables import read_input
 
 

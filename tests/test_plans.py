@@ -15,7 +15,6 @@ from statlake.sources import payloads
 from statlake.sources.tables import (
     SchemaConflict,
     append_table,
-    read_input,
     read_table,
     write_table,
 )
