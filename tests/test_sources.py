@@ -126,3 +126,20 @@ def test_request_urls_from_catalog(spark, small_dir):
     urls = http.request_urls(read_input(spark, small_dir, "stat_tables"), "https://api.example/values")
     rows = urls.collect()
     assert rows and all(r["url"].startswith("https://api.example/values/t/" + r["table_code"] + "/n") for r in rows)
+
+
+def test_merge_matches_brute_force(spark, small_dir):
+    raw = read_input(spark, small_dir, "raw_records")
+    current = incremental.current_from_records(raw)
+    incoming = incremental.response_records(read_input(spark, small_dir, "api_responses"), raw.select("fetch_id"))
+    key = ["table_code", "NC", "D1C", "D2C", "D3C", "D4C"]
+    best = {}
+    for stored, df in [(1, current), (0, incoming)]:
+        for r in df.collect():
+            k = tuple(r[c] for c in key)
+            rank = (r["time"], r["fetch_id"], r["row_no"], stored)
+            if k not in best or rank > best[k][0]:
+                best[k] = (rank, (r["V"], r["source"], r["fetch_id"]))
+    got = {tuple(r[c] for c in key): (r["V"], r["source"], r["fetch_id"])
+           for r in incremental.merge_current(current, incoming).collect()}
+    assert got == {k: v for k, (_, v) in best.items()}
