@@ -1,0 +1,15 @@
+"""Fixtures for the tests of the corpus operators."""
+
+from __future__ import annotations
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def corpus(spark):
+    """Builds a table of documents, with columns whose names the operators also use themselves."""
+    def build(rows):
+        return spark.createDataFrame(
+            [(i, t, "x", 7, "own") for i, t in rows],
+            "doc_id long, text string, score string, n_words int, node string").repartition(3)
+    return build
