@@ -75,9 +75,9 @@ def test_packing_places_every_token_once(corpus, vocabulary):
 def test_pipeline_drops_copies_and_leaks_and_keeps_clean_documents(spark, tmp_path, vocabulary):
     import corpus_pipeline
 
-    clean = [(i, prose(i, 80)) for i in range(20)]
+    clean = [(i, prose(i, 80)) for i in range(19)] + [(19, prose(19, 80).replace("\n", " "))]
     item = prose(500, 40)
-    rows = [*clean, (30, clean[3][1]), (31, clean[4][1].replace("a", "A", 1)), (32, prose(40, 50) + item), (33, None), (34, "12 !")]
+    rows = [*clean, (30, clean[3][1]), (31, "other " + clean[19][1]), (32, prose(40, 50) + item), (33, None), (34, "12 !")]
     columns = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([(i, t, "aa", "s", len(t or "")) for i, t in rows], columns).write.parquet(
         f"{tmp_path}/documents.parquet")
