@@ -8,7 +8,7 @@ whole band of their signatures are compared on their full sets.
 
 Within a band's bucket every document is first compared with the one of
 smallest id only, so that a large group of copies costs one comparison each.
-Buckets whose documents are not all connected after that are searched once more,
+Documents in buckets that are not all connected after that are searched once more,
 between the separate parts only.
 """
 
@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.llm.components import connected_components
-from statlake.llm.texts import RowBuffer, python_rows
-from statlake.operators.grouping import stage
+from statlake.llm.texts import RowBuffer, python_rows, sample_about
+from statlake.operators.grouping import sized_for_join, stage
 from statlake.sources.tables import read_input
 
 BANDS, BAND_ROWS = 32, 4
 PLACES = BANDS * BAND_ROWS
 ELEMENTS_AT_ONCE = 1 << 16
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
+ORDERING_SAMPLE, COMMON_IN_SAMPLE = 1_000, 5
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -119,8 +120,8 @@ def document_bands(docs: DataFrame, words: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) of ids whose full shingle sets are similar enough."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """id and shingles of the documents named in the column doc_id of ``ids``, written once."""
     schema = pa.schema([("id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,9 +131,12 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -
             yield from out.batches()
         yield from out.batches(last=True)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stage(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    return stage(docs.select("doc_id", "text").join(sized_for_join(ids.select("doc_id").distinct()), "doc_id", "left_semi")
                  .mapInArrow(expand, "id long, shingles array<long>"))
+
+
+def similar_pairs(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (a, b) of ids whose full shingle sets are similar enough."""
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -153,16 +157,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     """
     signed = stage(document_bands(docs, words))
     linked = signed.filter("doc_id IS NOT NULL AND set_key IS NOT NULL")
-    classes = stage(linked.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
-                                                  F.first("n_shingles").alias("size")))
-    members = classes.select("node", "size", F.explode("bands").alias("band"))
-    shared = (members.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last"))
-              .filter("a < last").drop("last"))
-    shared = stage(shared)
-    met = stage(members.join(shared, "band").filter("node != a").select("band", "a", F.col("node").alias("b"), "size"))
-    links = stage(similar_pairs(docs, met.select("a", "b").distinct(), words, percent))
+    classes = stage(linked.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+    members = classes.select("node", F.explode("bands").alias("band"))
+    shared = stage(members.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last"))
+                   .filter("a < last").drop("last"))
+    met = stage(members.join(shared, "band").filter("node != a").select("a", F.col("node").alias("b")).distinct())
+    sets = shingle_sets(docs, met.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
+    links = stage(similar_pairs(sets, met, percent))
     groups = connected_components(links)
-    more = stage(_links_between_groups(docs, members.join(shared, "band", "left_semi"), groups, words, percent))
+    more = stage(_links_between_groups(sets, members.join(shared, "band", "left_semi"), groups, percent))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     members_of_class = linked.select("doc_id", "set_key").join(classes.select("set_key", "node"), "set_key")
@@ -174,19 +177,45 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
         F.coalesce(found == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _links_between_groups(docs: DataFrame, members: DataFrame, groups: DataFrame, words: int,
-                          percent: int) -> DataFrame:
-    """Similar pairs that meet in a bucket but belong to different groups so far."""
+def _links_between_groups(sets: DataFrame, members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs among the documents whose buckets hold several groups so far.
+
+    Such buckets are often made by a passage that very many documents share,
+    and comparing all of them would take time with the square of their number.
+    Two sets that are similar enough must also share one of their first few
+    shingles in any fixed order of all shingles.  The order taken here has the
+    common ones last, so that hardly any but really similar sets meet.
+    """
     placed = stage(members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     divided = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .filter("low < high").select("band"))
-    apart = placed.join(divided, "band", "left_semi")
-    left = apart.select("band", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"))
-    right = apart.select("band", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"))
+    apart = stage(placed.join(divided, "band", "left_semi").select(F.col("node").alias("id"), "component").distinct())
+    searched = sets.join(apart, "id")
+    # Which shingles count as common only decides how much is compared, so a sample will do.
+    common = np.sort(np.array([r.shingle for r in sample_about(searched, ["id"], ORDERING_SAMPLE, apart.count()).select(
+        F.explode("shingles").alias("shingle")).groupBy("shingle").count().filter(
+        F.col("count") >= COMMON_IN_SAMPLE).collect()], np.int64))
+    schema = pa.schema([("id", pa.int64()), ("component", pa.int64()), ("size", pa.int64()), ("first", pa.list_(pa.int64()))])
+
+    def leading(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = RowBuffer(schema)
+        for doc_id, component, shingles in python_rows(batches):
+            own = np.array(shingles, np.int64)
+            own = own[np.lexsort([own, np.isin(own, common)])]
+            out.rows.append((doc_id, component, len(own), own[:len(own) * (100 - percent) // 100 + 1]))
+            yield from out.batches()
+        yield from out.batches(last=True)
+
+    keys = stage(searched.select("id", "component", "shingles").mapInArrow(
+        leading, "id long, component long, size long, first array<long>"))
+    left = keys.select(F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("size_a"),
+                       F.explode("first").alias("shingle"))
+    right = keys.select(F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"),
+                        F.explode("first").alias("shingle"))
     # Sets whose sizes differ too much cannot be similar enough.
-    close = (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    pairs = left.join(right, "band").filter((F.col("of_a") < F.col("of_b")) & close).select("a", "b").distinct()
-    return similar_pairs(docs, stage(pairs), words, percent)
+    close = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    pairs = left.join(right, "shingle").filter((F.col("of_a") < F.col("of_b")) & close).select("a", "b").distinct()
+    return similar_pairs(sets, stage(pairs), percent)
 
 
 def near_duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
