@@ -31,7 +31,7 @@ BANDS, BAND_ROWS = 32, 4
 PLACES = BANDS * BAND_ROWS
 ELEMENTS_AT_ONCE = 1 << 16
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
-ORDERING_SAMPLE, COMMON_IN_SAMPLE = 1_000, 5
+SMALL_BUCKET, ORDERING_SAMPLE = 32, 1_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -180,42 +180,57 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
 def _links_between_groups(sets: DataFrame, members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Similar pairs among the documents whose buckets hold several groups so far.
 
-    Such buckets are often made by a passage that very many documents share,
-    and comparing all of them would take time with the square of their number.
-    Two sets that are similar enough must also share one of their first few
-    shingles in any fixed order of all shingles.  The order taken here has the
-    common ones last, so that hardly any but really similar sets meet.
+    In a small bucket the documents of different groups are compared directly.
+    A large one is often made by a passage that very many documents share, and
+    comparing all of them would take time with the square of their number; see
+    ``_pairs_by_leading_shingles``.
     """
     placed = stage(members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    divided = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-               .filter("low < high").select("band"))
-    apart = stage(placed.join(divided, "band", "left_semi").select(F.col("node").alias("id"), "component").distinct())
-    searched = sets.join(apart, "id")
-    # Which shingles count as common only decides how much is compared, so a sample will do.
-    common = np.sort(np.array([r.shingle for r in sample_about(searched, ["id"], ORDERING_SAMPLE, apart.count()).select(
-        F.explode("shingles").alias("shingle")).groupBy("shingle").count().filter(
-        F.col("count") >= COMMON_IN_SAMPLE).collect()], np.int64))
+    divided = stage(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.count("*").alias("n")).filter("low < high").select("band", "n"))
+    few = placed.join(divided.filter(F.col("n") <= SMALL_BUCKET), "band").select("band", "node", "component")
+    pairs = (few.toDF("band", "a", "of_a").join(few.toDF("band", "b", "of_b"), "band").filter("of_a < of_b")
+             .select("a", "b").distinct())
+    many = stage(placed.join(divided.filter(F.col("n") > SMALL_BUCKET), "band", "left_semi")
+                 .select(F.col("node").alias("id"), "component").distinct())
+    if not many.isEmpty():
+        pairs = pairs.union(_pairs_by_leading_shingles(sets.join(many, "id"), many.count(), percent)).distinct()
+    return similar_pairs(sets, stage(pairs), percent)
+
+
+def _pairs_by_leading_shingles(searched: DataFrame, total: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that may be similar enough, from id, component and shingles.
+
+    Two similar sets share one of their first few shingles in any fixed order
+    of all shingles, at places that leave enough behind them.  The order taken
+    here has the common ones last, so that sets that agree only in what many
+    have seldom meet.
+    """
+    # How common a shingle is only decides how much is compared, so a sample will do.
+    counted = (sample_about(searched, ["id"], ORDERING_SAMPLE, total).select(F.explode("shingles").alias("shingle"))
+               .groupBy("shingle").count().filter("count > 1").orderBy("shingle").collect())
+    common, counts = np.array([r[0] for r in counted], np.int64), np.array([0] + [r[1] for r in counted])
     schema = pa.schema([("id", pa.int64()), ("component", pa.int64()), ("size", pa.int64()), ("first", pa.list_(pa.int64()))])
 
     def leading(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = RowBuffer(schema)
         for doc_id, component, shingles in python_rows(batches):
             own = np.array(shingles, np.int64)
-            own = own[np.lexsort([own, np.isin(own, common)])]
+            place = np.searchsorted(common, own, "right")
+            known = (place > 0) & (common[place - 1] == own) if len(common) else np.zeros(len(own), bool)
+            own = own[np.lexsort([own, np.where(known, counts[place], 0)])]
             out.rows.append((doc_id, component, len(own), own[:len(own) * (100 - percent) // 100 + 1]))
             yield from out.batches()
         yield from out.batches(last=True)
 
     keys = stage(searched.select("id", "component", "shingles").mapInArrow(
         leading, "id long, component long, size long, first array<long>"))
-    left = keys.select(F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("size_a"),
-                       F.explode("first").alias("shingle"))
-    right = keys.select(F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"),
-                        F.explode("first").alias("shingle"))
-    # Sets whose sizes differ too much cannot be similar enough.
-    close = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    pairs = left.join(right, "shingle").filter((F.col("of_a") < F.col("of_b")) & close).select("a", "b").distinct()
-    return similar_pairs(sets, stage(pairs), percent)
+    keys = keys.select("id", "component", "size", F.posexplode("first").alias("at", "shingle")).select(
+        "shingle", "id", "component", "size", (F.col("size") - F.col("at")).alias("rest"))
+    left, right = (keys.toDF("shingle", *[f"{name}_{side}" for name in ("id", "of", "size", "rest")]) for side in "ab")
+    enough = ((100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("size_a") + F.col("size_b")))
+    return (left.join(right, "shingle").filter((F.col("of_a") < F.col("of_b")) & enough)
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
 
 
 def near_duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:

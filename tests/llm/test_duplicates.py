@@ -31,7 +31,9 @@ def brute_force_groups(rows, words, percent):
     return group
 
 
-def test_near_duplicates_match_brute_force(corpus):
+@pytest.mark.parametrize("small_bucket", [0, 32])
+def test_near_duplicates_match_brute_force(corpus, monkeypatch, small_bucket):
+    monkeypatch.setattr("statlake.llm.near_duplicates.SMALL_BUCKET", small_bucket)
     rows = [(i, prose(i % 12, 60 + i % 12)) for i in range(30)]
     rows += [(100 + i, changed(prose(i, 60 + i), every)) for i in range(12) for every in (13, 29)]
     rows += [(200 + i, t) for i, t in enumerate(ODD_TEXTS)] + [(300, "word"), (None, prose(1, 61))]
