@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from made_up_texts import ODD_TEXTS, prose
+from made_up_texts import ODD_TEXTS, corpus, prose
 
 from statlake.llm.components import connected_components
 from statlake.llm.line_dedup import aligned_lines, remove_repeated_lines

@@ -6,7 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
-from made_up_texts import ODD_TEXTS, prose
+from made_up_texts import ODD_TEXTS, corpus, prose
 
 from statlake.llm.language_id import byte_grams, identify_languages, learn_languages, number_grams
 from statlake.llm.language_model import Automaton, learn_language_model, score_texts, text_words

@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
-from made_up_texts import ODD_TEXTS, prose
+from made_up_texts import ODD_TEXTS, corpus, prose
 
 from statlake.llm.decontamination import benchmark_passages
 from statlake.llm.neighbours import nearest_neighbours
