@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from statlake.functions.values import code_prefix, is_numeric_value
 from statlake.operators.demography import MEN_TOTAL, WOMEN_TOTAL
-from statlake.operators.grouping import attach_group_aggregates
+from statlake.operators.grouping import attach_group_aggregates, stage
 from statlake.operators.observations import OBSERVATION_KEY, late_revisions, latest_values
 from statlake.operators.quantiles import exact_medians
 from statlake.operators.series import (
@@ -54,45 +54,53 @@ PROFILE_SEED = 7
 SAMPLE_PER_TABLE = 25
 SAMPLE_SEED = 20240601
 
+# The ages count as complete if their totals come this close to the sex totals.
+COMPLETE_AGES = 0.02
+
 RAKED_SCHEMA = ("table_code string, D2C string, sex string, age_group string, original double, "
-                "adjusted double, rounds int, sex_margin_scale double")
+                "adjusted double, margins string, rounds int, converged boolean, sex_margin_scale double")
 
 
 def _rake_group(cells: pd.DataFrame) -> pd.DataFrame:
-    """Fit one (table, year): cells by sex and age, scaled to age totals and sex totals."""
-    table = cells.pivot_table(index="age_group", columns="sex", values="value", aggfunc="first")
-    ages = table.index.tolist()
-    sexes = table.columns.tolist()
-    fitted = table.to_numpy(dtype=float, na_value=0.0)
-    age_total = cells.groupby("age_group")["age_total"].first().reindex(ages).to_numpy(dtype=float)
-    sex_total = cells.groupby("sex")["sex_total"].first().reindex(sexes).to_numpy(dtype=float)
-    # Margins that disagree on the grand total cannot both be met: the sex margin is scaled to the age margin.
-    margin_scale = age_total.sum() / sex_total.sum() if sex_total.sum() > 0 else 1.0
-    sex_total = sex_total * margin_scale
-    rounds = 0
-    for rounds in range(1, RAKING_ROUNDS + 1):
-        rows = fitted.sum(axis=1)
-        fitted = fitted * np.divide(age_total, rows, out=np.ones_like(rows), where=rows > 0)[:, None]
-        cols = fitted.sum(axis=0)
-        fitted = fitted * np.divide(sex_total, cols, out=np.ones_like(cols), where=cols > 0)[None, :]
-        rows = fitted.sum(axis=1)
-        error = np.max(np.abs(rows - age_total) / np.maximum(np.abs(age_total), 1.0))
-        if error < RAKING_TOLERANCE:
-            break
-    out = []
-    for i, age in enumerate(ages):
-        for j, sex in enumerate(sexes):
-            original = table.iloc[i, j]
-            if pd.isna(original):
-                continue
-            out.append((cells["table_code"].iloc[0], cells["D2C"].iloc[0], sex, age, float(original),
-                        float(fitted[i, j]), rounds, float(margin_scale)))
-    return pd.DataFrame(out, columns=["table_code", "D2C", "sex", "age_group", "original", "adjusted", "rounds",
-                                      "sex_margin_scale"])
+    """Fit one (table, year); see ``rake_age_sex``."""
+    cells = cells.reset_index(drop=True)
+    fit = cells["age_total"].notna() & (cells.groupby("age_group")["sex"].transform("nunique") == 2)
+    cells["adjusted"], cells["margins"] = cells["value"], np.where(fit, "age", "none")
+    rounds, converged, scale = 0, True, float("nan")
+    if fit.any():
+        table = cells[fit].pivot_table(index="age_group", columns="sex", values="value", aggfunc="first")
+        fitted = table.to_numpy(dtype=float)
+        age_total = cells[fit].groupby("age_group")["age_total"].first().reindex(table.index).to_numpy(dtype=float)
+        sex_total = cells.groupby("sex")["sex_total"].first().reindex(table.columns).to_numpy(dtype=float)
+        if fit.all() and sex_total.sum() > 0 and abs(age_total.sum() / sex_total.sum() - 1) <= COMPLETE_AGES:
+            # Margins that disagree a little on the grand total are both met after scaling the sex totals.
+            scale = float(age_total.sum() / sex_total.sum())
+            cells["margins"] = "age and sex"
+        for rounds in range(1, RAKING_ROUNDS + 1):
+            rows = fitted.sum(axis=1)
+            fitted = fitted * np.divide(age_total, rows, out=np.ones_like(rows), where=rows > 0)[:, None]
+            columns = fitted.sum(axis=0)
+            wanted = columns if np.isnan(scale) else sex_total * scale
+            converged = bool(np.all(np.abs(columns - wanted) <= RAKING_TOLERANCE * np.maximum(np.abs(wanted), 1.0)))
+            if converged:
+                break
+            fitted = fitted * np.divide(wanted, columns, out=np.ones_like(columns), where=columns > 0)[None, :]
+        adjusted = pd.DataFrame(fitted, table.index, table.columns).stack()
+        cells.loc[fit, "adjusted"] = adjusted.reindex(
+            pd.MultiIndex.from_frame(cells.loc[fit, ["age_group", "sex"]])).to_numpy()
+    return cells.assign(original=cells["value"], rounds=rounds, converged=converged, sex_margin_scale=scale)[
+        [field.split()[0] for field in RAKED_SCHEMA.split(", ")]]
 
 
 def rake_age_sex(current: DataFrame) -> DataFrame:
-    """The country's age by sex counts adjusted to agree with the published age totals and sex totals."""
+    """The country's age by sex counts adjusted to agree with the published age totals and sex totals.
+
+    Every cell gets a row, and ``margins`` says what it was fitted to.  An age
+    whose total or one of whose sexes is missing keeps its values ("none").
+    Sex totals cover all ages, so they count only where every age can be fitted
+    and the ages add up to them ("age and sex", else "age").  ``converged`` is
+    false where the round limit came first.
+    """
     country = current.filter((F.col("NC") == COUNTRY) & (F.col("D3C") == POPULATION)
                              & is_numeric_value("value"))
     cells = (
@@ -101,15 +109,11 @@ def rake_age_sex(current: DataFrame) -> DataFrame:
                 F.regexp_extract("D4N", SEX_AGE_CATEGORY, 2).alias("age_group"), "value")
     )
     age_totals = country.filter(F.col("D4N").startswith("Total, ") & (F.col("D4N") != "Total, Total")).select(
-        F.col("table_code").alias("__t"), F.col("D2C").alias("__y"),
-        F.substring_index("D4N", ", ", -1).alias("__age"), F.col("value").alias("age_total"))
+        "table_code", "D2C", F.substring_index("D4N", ", ", -1).alias("age_group"), F.col("value").alias("age_total"))
     sex_totals = country.filter(F.col("D4N").isin(MEN_TOTAL, WOMEN_TOTAL)).select(
-        F.col("table_code").alias("__t2"), F.col("D2C").alias("__y2"),
-        F.substring_index("D4N", ",", 1).alias("__sex"), F.col("value").alias("sex_total"))
-    with_age = cells.join(age_totals, (F.col("table_code") == F.col("__t")) & (F.col("D2C") == F.col("__y"))
-                          & (F.col("age_group") == F.col("__age")), "inner")
-    framed = with_age.join(sex_totals, (F.col("table_code") == F.col("__t2")) & (F.col("D2C") == F.col("__y2"))
-                           & (F.col("sex") == F.col("__sex")), "inner")
+        "table_code", "D2C", F.substring_index("D4N", ",", 1).alias("sex"), F.col("value").alias("sex_total"))
+    framed = (cells.join(age_totals, ["table_code", "D2C", "age_group"], "left")
+              .join(sex_totals, ["table_code", "D2C", "sex"], "left"))
     return (
         framed.select("table_code", "D2C", "sex", "age_group", "value", "age_total", "sex_total")
         .groupBy("table_code", "D2C").applyInPandas(_rake_group, RAKED_SCHEMA)
@@ -175,32 +179,39 @@ def _per_capita_levels(current: DataFrame) -> DataFrame:
     return exact_medians(rates, ["__rt", "__rv", "__ry", "__rs"], "__per_capita", "__rate")
 
 
-def growth_profiles(growth: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """Standardised yearly growth of every municipal population series with enough years."""
+def growth_profiles(growth: DataFrame) -> DataFrame:
+    """Standardised yearly growth of every municipal population series, over all years with growth in the data."""
     rates = growth.filter((F.col("NC") == MUNICIPALITY) & (F.col("D3C") == POPULATION)
                           & F.col("growth").isNotNull())
     per_series = rates.groupBy("table_code", "D1C").agg(
         F.map_from_entries(F.collect_list(F.struct("year", "growth"))).alias("g"),
         F.avg("growth").alias("mean_growth"), F.stddev_pop("growth").alias("sd"),
         F.count(F.lit(1)).alias("years_used"))
-    years = list(range(first_year, last_year + 1))
+    first, last = rates.agg(F.min("year"), F.max("year")).first()
+    years = list(range(first, last + 1)) if first is not None else [0]
     filled = F.array(*[F.coalesce(F.element_at("g", F.lit(y)), F.col("mean_growth")) for y in years])
     scale = F.when(F.col("sd") > 0, F.col("sd")).otherwise(F.lit(1.0))
     shape = F.transform(filled, lambda x: (x - F.col("mean_growth")) / scale)
     return (
-        per_series.filter(F.col("years_used") >= PROFILE_MIN_YEARS)
-        .select("table_code", F.col("D1C").alias("muni_code"), "mean_growth",
+        per_series.select("table_code", F.col("D1C").alias("muni_code"), "mean_growth",
                 F.col("years_used").cast("int").alias("years_used"), array_to_vector(shape).alias("features"))
     )
 
 
-def cluster_growth_profiles(growth: DataFrame, k: int = PROFILE_CLUSTERS, first_year: int = 2002,
-                            last_year: int = 2025) -> DataFrame:
-    """Municipalities grouped by the shape of their population growth, with k-means on the profiles."""
-    profiles = growth_profiles(growth, first_year, last_year)
-    model = KMeans(k=k, seed=PROFILE_SEED, featuresCol="features", predictionCol="cluster").fit(profiles)
+def cluster_growth_profiles(growth: DataFrame, k: int = PROFILE_CLUSTERS) -> DataFrame:
+    """Municipalities grouped by the shape of their population growth, with k-means on the profiles.
+
+    A series with fewer than three years of growth has no shape yet: it gets a row with a NULL cluster.
+    """
+    profiles = stage(growth_profiles(growth))
+    shaped = F.col("years_used") >= PROFILE_MIN_YEARS
+    cluster = F.lit(None).cast("int")
+    if profiles.filter(shaped).isEmpty():
+        return profiles.select("table_code", "muni_code", cluster.alias("cluster"), "mean_growth", "years_used")
+    model = KMeans(k=k, seed=PROFILE_SEED, featuresCol="features", predictionCol="cluster").fit(profiles.filter(shaped))
     return model.transform(profiles).select(
-        "table_code", "muni_code", F.col("cluster").cast("int").alias("cluster"), "mean_growth", "years_used")
+        "table_code", "muni_code", F.when(shaped, F.col("cluster")).cast("int").alias("cluster"), "mean_growth",
+        "years_used")
 
 
 def revision_sample(revisions: DataFrame, per_table: int = SAMPLE_PER_TABLE, seed: int = SAMPLE_SEED) -> DataFrame:

@@ -173,7 +173,8 @@ def growth_outliers(growth: DataFrame) -> DataFrame:
 def years_wide(current: DataFrame, first_year: int = 2001, last_year: int = 2025) -> DataFrame:
     """State population estimates with one column per year (pivot on a fixed year list)."""
     years = [str(y) for y in range(first_year, last_year + 1)]
-    states = current.filter((F.col("NC") == STATE) & (F.col("D3C") == POPULATION) & F.col("D4C").isNull())
+    states = current.filter((F.col("NC") == STATE) & (F.col("D3C") == POPULATION) & F.col("D4C").isNull()
+                            & F.col("D2C").isin(years))
     wide = states.groupBy("table_code", "D1C").pivot("D2C", years).agg(F.first("value"))
     return wide.select("table_code", "D1C", *[F.col(y).alias(f"y{y}") for y in years])
 

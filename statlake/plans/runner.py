@@ -7,6 +7,7 @@ failed, and the layers after it are skipped.
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from statlake.operators.quality import enforce_gate
 from statlake.operators.refine import silver_rows
 from statlake.plans.refresh import Layout, land_bronze
 from statlake.session import new_run_dir
-from statlake.sources.tables import read_input, read_table, write_and_count
+from statlake.sources.tables import read_input, read_table, write_and_count, write_table
 
 # Time limit of one layer, in seconds.
 LAYER_TIME_LIMIT = 300
@@ -55,8 +56,10 @@ def _run_with_limit(spark: SparkSession, work: Callable[[], object], limit: floa
     thread.start()
     thread.join(limit)
     if thread.is_alive():
-        spark.sparkContext.cancelJobGroup(group)
-        thread.join(60)
+        # Between two jobs there is nothing to cancel, so go on until the layer has really ended.
+        while thread.is_alive():
+            spark.sparkContext.cancelJobGroup(group)
+            thread.join(1)
         return TimeoutError(f"layer overran {limit} seconds")
     return outcome["error"]
 
@@ -78,6 +81,15 @@ def run_layers(spark: SparkSession, layers: list[tuple[str, Callable[[], object]
     return spark.createDataFrame(statuses, STATUS_SCHEMA), failure
 
 
+def run_and_record(spark: SparkSession, layers: list[tuple[str, Callable[[], object]]], status_path: str,
+                   limit: float = LAYER_TIME_LIMIT) -> None:
+    """Run layers in order and store their statuses; ends in LayerFailed, naming the layer, if one failed."""
+    statuses, failure = run_layers(spark, layers, limit)
+    write_table(statuses, status_path, "replace")
+    if failure is not None:
+        raise failure
+
+
 def refresh_layers(responses: DataFrame, layout: Layout) -> list[tuple[str, Callable[[], object]]]:
     """The refresh as four layer jobs: bronze, silver, quality and gold."""
     spark = responses.sparkSession
@@ -101,7 +113,15 @@ def refresh_layers(responses: DataFrame, layout: Layout) -> list[tuple[str, Call
 
 
 def layer_runner_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statuses of the four refresh layers run in order from the stored API responses."""
+    """Statuses of the four refresh layers run in order from the stored API responses.
+
+    The statuses are the result, so a failed layer is reported as a logged
+    error instead of an exception.
+    """
     layout = Layout(new_run_dir(spark, "layer_runner"))
-    statuses, _ = run_layers(spark, refresh_layers(read_input(spark, data_dir, "api_responses"), layout))
-    return statuses
+    path = layout.table("layer_statuses")
+    try:
+        run_and_record(spark, refresh_layers(read_input(spark, data_dir, "api_responses"), layout), path)
+    except LayerFailed as failure:
+        logging.getLogger(__name__).error("%s", failure)
+    return read_table(spark, path)

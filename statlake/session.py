@@ -16,19 +16,23 @@ WAREHOUSE_CONF = "statlake.warehouse.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "statlake",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with adaptive execution on, the web UI off and UTC timestamps."""
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """A session with adaptive execution on, the web UI off and UTC timestamps.
+
+    Without ``shuffle_partitions``, Spark's own setting holds.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

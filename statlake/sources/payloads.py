@@ -35,6 +35,15 @@ def unique_responses(responses: DataFrame) -> DataFrame:
     return distinct_rows(responses, ["fetch_id"])
 
 
+def _closed(body: Column, fields: str) -> Column:
+    """A body parsed as the first field of an object that ends after it.
+
+    The parser stops at the end of the first value, so text after an array
+    would go unnoticed.  Here it keeps the field ``end`` from being read.
+    """
+    return F.from_json(F.concat(F.lit('{"r":'), body, F.lit(',"end":"1"}')), f"{fields}end string")
+
+
 def _rejection_reason(parsed: Column) -> Column:
     status = F.col("http_status")
     body = F.col("body")
@@ -45,6 +54,7 @@ def _rejection_reason(parsed: Column) -> Column:
         .when(status != 200, F.lit("http_error"))
         .when(body.isNull() | body.rlike(r"^\s*$"), F.lit("empty_body"))
         .when(valid_records, F.lit(None).cast("string"))
+        .when(_closed(body, "")["end"].isNull(), F.lit("malformed_json"))
         .when(F.try_parse_json(body).isNull() & (F.trim(body) != "null"), F.lit("malformed_json"))
         .when(length.isNull(), F.lit("not_array"))
         .when(length == 0, F.lit("empty_array"))
@@ -59,10 +69,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     unless the body parsed) and ``reason`` (NULL for a response that can be
     landed, else the first failing rule of REJECTION_REASONS).
     """
-    parsed = F.when(F.col("http_status") == 200, F.from_json("body", RECORDS_SCHEMA))
+    parsed = F.when(F.col("http_status") == 200, _closed(F.col("body"), f"r {RECORDS_SCHEMA}, "))
     return (
         unique_responses(responses)
-        .withColumn("records", parsed)
+        .withColumn("__parsed", parsed)
+        .withColumn("records", F.when(F.col("__parsed.end").isNotNull(), F.col("__parsed.r")))
+        .drop("__parsed")
         .withColumn("reason", _rejection_reason(F.col("records")))
     )
 

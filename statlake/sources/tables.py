@@ -82,9 +82,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def committed_batches(spark: SparkSession, path: str) -> set[str]:
-    """Batch labels of the appends committed to a layer table."""
-    return {c.rsplit(".", 1)[0].split("--", 1)[1] for c in _commits(spark, path.rstrip("/"))
-            if "--" in c and c.endswith(".append")}
+    """Batch labels committed to a layer table, among them that of the batch that created it."""
+    return {c.rsplit(".", 1)[0].split("--", 1)[1] for c in _commits(spark, path.rstrip("/")) if "--" in c}
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:

@@ -32,13 +32,23 @@ def test_raking_meets_both_margins(spark):
     assert all(r["sex_margin_scale"] == 1.0 for r in got)
 
 
+def test_raking_leaves_incomplete_ages_alone(spark):
+    # Made-up counts: the first age lacks its women, and the ages cover only a part of the sex totals.
+    cells = [("Men, 0 to 4 years", 10.0), ("Men, 5 to 9 years", 10.0), ("Women, 5 to 9 years", 30.0),
+             ("Total, 0 to 4 years", 30.0), ("Total, 5 to 9 years", 80.0), ("Men, Total", 500.0), ("Women, Total", 900.0)]
+    df = _cells(spark, [("t", "1", "1", "2020", "2101", str(i), name, v) for i, (name, v) in enumerate(cells)])
+    got = {(r["sex"], r["age_group"]): (r["adjusted"], r["margins"]) for r in estimation.rake_age_sex(df).collect()}
+    assert got == {("Men", "0 to 4 years"): (10.0, "none"), ("Men", "5 to 9 years"): (20.0, "age"),
+                   ("Women", "5 to 9 years"): (60.0, "age")}
+
+
 def test_raking_on_tables_meets_age_margin(spark, medium_dir):
     got = estimation.age_sex_raking_job(spark, medium_dir)
     current = latest_values(read_input(spark, medium_dir, "raw_records"), extra_fields=("D4N",))
     totals = {(r["table_code"], r["D2C"], r["D4N"][len("Total, "):]): r["value"]
               for r in current.filter("NC = '1' AND D3C = '2101' AND D4N LIKE 'Total, %'").collect()}
     sums = {}
-    for r in got.collect():
+    for r in got.filter("margins != 'none'").collect():
         key = (r["table_code"], r["D2C"], r["age_group"])
         sums[key] = sums.get(key, 0.0) + r["adjusted"]
     assert sums
@@ -75,8 +85,10 @@ def test_clusters_separate_made_up_shapes(spark):
     growth = spark.createDataFrame(
         rows, "table_code string, NC string, D1C string, D3C string, D4C string, year int, value double, "
               "previous_value double, growth double")
-    got = estimation.cluster_growth_profiles(growth, k=2, first_year=2002, last_year=2013).collect()
+    short = growth.filter("D1C = 'm000' AND year < 2004").withColumn("D1C", F.lit("short"))
+    got = estimation.cluster_growth_profiles(growth.union(short), k=2).collect()
     clusters = {r["muni_code"]: r["cluster"] for r in got}
+    assert clusters["short"] is None and len(clusters) == 41
     even = {clusters[f"m{m:03d}"] for m in range(0, 40, 2)}
     odd = {clusters[f"m{m:03d}"] for m in range(1, 40, 2)}
     assert len(even) == 1 and len(odd) == 1 and even != odd

@@ -140,6 +140,17 @@ def test_runner_stops_at_failing_layer(spark, small_dir):
     assert failure.layer == "quality"
 
 
+def test_recorded_run_stores_statuses_and_names_the_failed_layer(spark):
+    def broken():
+        raise ValueError("made up")
+
+    path = fresh() + "/statuses"
+    with pytest.raises(runner.LayerFailed, match="second"):
+        runner.run_and_record(spark, [("first", lambda: None), ("second", broken), ("third", broken)], path)
+    assert sorted((r["position"], r["status"]) for r in read_table(spark, path).collect()) == [
+        (1, "succeeded"), (2, "failed"), (3, "skipped")]
+
+
 def test_runner_enforces_time_limit(spark):
     slow = spark.range(0, 50_000_000, numPartitions=4).select(F.sum(F.sqrt("id")))
 

@@ -26,3 +26,11 @@ def data_dir(request):
 ])
 def test_matches_sql(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), sql, data_dir, rel_tol=1e-6)
+
+
+def test_wide_table_skips_states_with_other_years_only(spark):
+    # Made-up values: the second state has none in the published years.
+    current = spark.createDataFrame(
+        [("t", "3", "11", "2101", None, "2001", 5.0), ("t", "3", "12", "2101", None, "1999", 7.0)],
+        "table_code string, NC string, D1C string, D3C string, D4C string, D2C string, value double")
+    assert [(r["D1C"], r["y2001"]) for r in series.years_wide(current).collect()] == [("11", 5.0)]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from statlake.plans import incremental
 from statlake.sources import http, landing
-from statlake.sources.tables import read_input, read_table, write_table
+from statlake.sources.payloads import classify_responses
+from statlake.sources.tables import append_table, read_input, read_table, write_table
 
 
 def fresh() -> str:
@@ -48,6 +49,24 @@ def test_quarantine_lists_each_invalid_fetch(spark, odd_dir):
     assert set(ids) == all_ids - valid
 
 
+def test_bodies_with_text_after_the_array_are_malformed(spark):
+    # Made-up bodies: one complete array, and arrays with something behind them or cut short.
+    bodies = ['[{"V":"1"}]', ' [{"V":"1"}]\n', '[{"V":"1"}] trailing', '[{"V":"1"}][{"V":"2"}]', '[{"V":"1"}]]', '[{"V":"1"},', "{}", "[]"]
+    rows = [(i, "u", "t", None, 200, b, 1) for i, b in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "fetch_id long, url string, table_code string, requested_at timestamp, "
+                                            "http_status int, body string, elapsed_ms int")
+    reasons = {r["fetch_id"]: r["reason"] for r in classify_responses(responses).collect()}
+    assert reasons == {0: None, 1: None, 2: "malformed_json", 3: "malformed_json", 4: "malformed_json",
+                       5: "malformed_json", 6: "not_array", 7: "empty_array"}
+
+
+def test_a_replayed_first_batch_is_not_stored_again(spark):
+    path, rows = fresh() + "/table", spark.range(3)
+    for _ in range(2):
+        append_table(rows, path, label="batch-0")
+    assert read_table(spark, path).count() == 3
+
+
 def test_incremental_append_is_restartable(spark, small_dir):
     raw = read_input(spark, small_dir, "raw_records")
     responses = read_input(spark, small_dir, "api_responses")
