@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from statlake.llm.near_duplicates import mix
 from statlake.llm.texts import RowBuffer, python_rows
-from statlake.operators.grouping import stage
+from statlake.operators.grouping import sized_for_join, stage
 from statlake.sources.tables import read_input
 
 STRING_BYTES, SAMPLED_BYTES = 50, 32
@@ -85,7 +85,7 @@ def repeated_positions(texts: DataFrame) -> DataFrame:
     samples = texts.mapInArrow(sample, "doc_id long, ranks array<long>").select(
         "doc_id", F.explode("ranks").alias("rank"))
     left = (samples.join(_in_several_documents(samples).select("rank"), "rank", "left_semi")
-            .groupBy("doc_id").agg(F.collect_list("rank").alias("repeated")))
+            .groupBy("doc_id").agg(F.collect_set("rank").alias("repeated")))
     ranked = (texts.join(stage(left), "doc_id").select("doc_id", "text", "repeated")
               .mapInArrow(rank, "doc_id long, ranks array<long>, starts array<int>")
               .select("doc_id", F.explode(F.arrays_zip("ranks", "starts")).alias("at"))
@@ -108,7 +108,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     firsts = stage(known.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
     copies = stage(known.select("doc_id", "digest").join(firsts.filter("first < last"), "digest")
                    .filter("doc_id > first").select("doc_id").distinct())
-    distinct = rows.filter("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    distinct = rows.filter("doc_id IS NOT NULL").join(sized_for_join(copies, materialize=False), "doc_id", "left_anti")
     cuts = stage(repeated_positions(distinct)).unionByName(copies.withColumn("starts", F.lit(None).cast("array<int>")))
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                         ("n_spans", pa.int64()), ("kept", pa.binary())])
