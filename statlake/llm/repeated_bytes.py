@@ -2,13 +2,17 @@
 
 Positions are ranked by the string that starts there, and ranks of length n at
 two positions n apart make the rank of length 2n.  Within a text this needs no
-shuffle.  Spark then sorts out which ranks occur in several documents, twice:
+shuffle.  Spark then sorts out which ranks occur in several documents, in
+three steps that each leave fewer positions to the next:
 
-1.  At 32 bytes, and only at sampled positions: of the 19 strings of 32 bytes
+1.  At 25 bytes, and only at sampled positions: of the 26 strings of 25 bytes
     inside each 50-byte string, the one of smallest rank.  Equal 50-byte strings
     have equal samples, so where the sample is unique, so is the whole string.
-2.  At 50 bytes, as the pair of the ranks at 0 and 18 bytes, for the positions
-    that are left.
+2.  For groups of neighbouring positions with the same sample.  If an earlier
+    document holds the same group, all its strings are repeated.
+3.  At 50 bytes, for single positions, where different groups share a sample.
+    That is at the edges of repeated passages.  Only the first document of each
+    group takes part, as it is the one that any string of the group starts in first.
 
 A text that repeats an earlier one as a whole is settled before that, so large
 groups of exact copies never enter the sorting.
@@ -28,7 +32,9 @@ from statlake.llm.texts import RowBuffer, python_rows
 from statlake.operators.grouping import sized_for_join, stage
 from statlake.sources.tables import read_input
 
-STRING_BYTES, SAMPLED_BYTES = 50, 32
+STRING_BYTES, SAMPLED_BYTES = 50, 25
+# The strings at both ends of a group must cover it, so it has at most STRING_BYTES + 1 positions.
+GROUP_POSITIONS = 32
 
 
 def position_ranks(data: bytes, length: int) -> np.ndarray:
@@ -44,7 +50,7 @@ def position_ranks(data: bytes, length: int) -> np.ndarray:
 
 
 def sampled_and_full_ranks(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each 50-byte string of a text, the rank of its 32-byte sample and its own."""
+    """For each 50-byte string of a text, the rank of its sample and its own."""
     ranks, apart = position_ranks(data, SAMPLED_BYTES), STRING_BYTES - SAMPLED_BYTES
     if len(ranks) <= apart:
         return np.empty(0, np.uint64), np.empty(0, np.uint64)
@@ -55,43 +61,96 @@ def sampled_and_full_ranks(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return lowest, mix(ranks[:-apart] * np.uint64(0x9E3779B97F4A7C15) + ranks[apart:])
 
 
+def position_groups(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of positions with equal samples: the sample, a rank of all bytes the run covers, its start and length."""
+    samples, ranks = sampled_and_full_ranks(data)
+    at = np.arange(len(samples))
+    changed = np.append(True, samples[1:] != samples[:-1])[:len(samples)]
+    starts = np.flatnonzero((at - np.maximum.accumulate(np.where(changed, at, 0))) % GROUP_POSITIONS == 0)
+    ends = np.append(starts, len(samples))[1:]
+    covered = mix(ranks[starts] * np.uint64(0x9E3779B97F4A7C15) + mix(ranks[ends - 1] + (ends - starts).astype(np.uint64)))
+    return samples[starts], covered, starts, ends - starts
+
+
 def _in_several_documents(ranks: DataFrame) -> DataFrame:
     """The ranks that occur in more than one document, with the smallest id."""
     return (ranks.groupBy("rank").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
             .filter("first < last").drop("last"))
 
 
-def repeated_positions(texts: DataFrame) -> DataFrame:
-    """doc_id and starts: where 50-byte strings start that a document of smaller id holds as well."""
-    sample_schema = pa.schema([("doc_id", pa.int64()), ("ranks", pa.list_(pa.int64()))])
-    full_schema = pa.schema([("doc_id", pa.int64()), ("ranks", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32()))])
+def _repeated_samples(texts: DataFrame) -> DataFrame:
+    """doc_id and repeated: those samples of each document that another one has too."""
+    schema = pa.schema([("doc_id", pa.int64()), ("ranks", pa.list_(pa.int64()))])
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = RowBuffer(sample_schema, 200)
+        out = RowBuffer(schema, 200)
         for doc_id, text in python_rows(batches):
             out.rows.append((doc_id, np.unique(sampled_and_full_ranks(text.encode("utf-8", "replace"))[0]).view(np.int64)))
             yield from out.batches()
         yield from out.batches(last=True)
 
+    samples = texts.mapInArrow(sample, "doc_id long, ranks array<long>").select("doc_id", F.explode("ranks").alias("rank"))
+    return (samples.join(_in_several_documents(samples).select("rank"), "rank", "left_semi")
+            .groupBy("doc_id").agg(F.collect_set("rank").alias("repeated")))
+
+
+def _groups_with_samples(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """doc_id, sample, covered, start and length of the position groups whose sample is repeated."""
+    fields = ["samples", "covered", "starts", "lengths"]
+    schema = pa.schema([("doc_id", pa.int64()), *[(f, pa.list_(pa.int64())) for f in fields[:2]],
+                        *[(f, pa.list_(pa.int32())) for f in fields[2:]]])
+
+    def group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = RowBuffer(schema, 200)
+        for doc_id, text, wanted in python_rows(batches):
+            samples, covered, starts, lengths = position_groups(text.encode("utf-8", "replace"))
+            found = np.isin(samples, np.array(wanted, np.int64).view(np.uint64))
+            out.rows.append((doc_id, samples[found].view(np.int64), covered[found].view(np.int64),
+                             starts[found], lengths[found]))
+            yield from out.batches()
+        yield from out.batches(last=True)
+
+    return (texts.join(repeated, "doc_id").select("doc_id", "text", "repeated")
+            .mapInArrow(group, "doc_id long, samples array<long>, covered array<long>, starts array<int>, lengths array<int>")
+            .select("doc_id", F.explode(F.arrays_zip(*fields)).alias("at"))
+            .select("doc_id", F.col("at.samples").alias("sample"), F.col("at.covered").alias("covered"),
+                    F.col("at.starts").alias("start"), F.col("at.lengths").alias("length")))
+
+
+def _repeated_single_positions(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """doc_id, start and length (1) of the positions in ``groups`` whose 50-byte string a smaller id has there too."""
+    schema = pa.schema([("doc_id", pa.int64()), ("ranks", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32()))])
+
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = RowBuffer(full_schema, 200)
-        for doc_id, text, repeated in python_rows(batches):
-            samples, ranks = sampled_and_full_ranks(text.encode("utf-8", "replace"))
-            starts = np.flatnonzero(np.isin(samples, np.array(repeated, np.int64).view(np.uint64)))
-            out.rows.append((doc_id, ranks[starts].view(np.int64), starts))
+        out = RowBuffer(schema, 200)
+        for doc_id, text, starts, lengths in python_rows(batches):
+            ranks = sampled_and_full_ranks(text.encode("utf-8", "replace"))[1]
+            at = np.concatenate([np.arange(start, start + length) for start, length in zip(starts, lengths)])
+            out.rows.append((doc_id, ranks[at].view(np.int64), at))
             yield from out.batches()
         yield from out.batches(last=True)
 
-    samples = texts.mapInArrow(sample, "doc_id long, ranks array<long>").select(
-        "doc_id", F.explode("ranks").alias("rank"))
-    left = (samples.join(_in_several_documents(samples).select("rank"), "rank", "left_semi")
-            .groupBy("doc_id").agg(F.collect_set("rank").alias("repeated")))
-    ranked = (texts.join(stage(left), "doc_id").select("doc_id", "text", "repeated")
+    wanted = groups.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("at"))
+    ranked = (texts.join(wanted, "doc_id").select("doc_id", "text", "at.start", "at.length")
               .mapInArrow(rank, "doc_id long, ranks array<long>, starts array<int>")
               .select("doc_id", F.explode(F.arrays_zip("ranks", "starts")).alias("at"))
               .select("doc_id", F.col("at.ranks").alias("rank"), F.col("at.starts").alias("start")))
     return (ranked.join(_in_several_documents(ranked), "rank").filter("first < doc_id")
-            .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+            .select("doc_id", "start", F.lit(1).alias("length")))
+
+
+def repeated_positions(texts: DataFrame) -> DataFrame:
+    """doc_id, starts and lengths: runs of positions where 50-byte strings start that a smaller id holds as well."""
+    groups = stage(_groups_with_samples(texts, stage(_repeated_samples(texts))))
+    firsts = stage(groups.groupBy("covered").agg(F.min("doc_id").alias("first"), F.first("sample").alias("rank")))
+    shared = _in_several_documents(firsts.select("rank", F.col("first").alias("doc_id"))).select("rank")
+    open_groups = firsts.join(shared, "rank", "left_semi").select("covered", F.lit(True).alias("open"))
+    judged = stage(groups.join(firsts.select("covered", "first"), "covered").join(open_groups, "covered", "left")
+                   .filter("first < doc_id OR open").select("doc_id", "start", "length", (F.col("first") < F.col("doc_id")).alias("whole")))
+    single = stage(_repeated_single_positions(texts, judged.filter("NOT whole")))
+    return (judged.filter("whole").drop("whole").unionByName(single)
+            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("at"))
+            .select("doc_id", F.col("at.start").alias("starts"), F.col("at.length").alias("lengths")))
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -109,20 +168,20 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     copies = stage(known.select("doc_id", "digest").join(firsts.filter("first < last"), "digest")
                    .filter("doc_id > first").select("doc_id").distinct())
     distinct = rows.filter("doc_id IS NOT NULL").join(sized_for_join(copies, materialize=False), "doc_id", "left_anti")
-    cuts = stage(repeated_positions(distinct)).unionByName(copies.withColumn("starts", F.lit(None).cast("array<int>")))
+    cuts = stage(repeated_positions(distinct)).unionByName(copies, allowMissingColumns=True)
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                         ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = RowBuffer(schema, 500)
-        for doc_id, text, is_copy, starts in python_rows(batches):
+        for doc_id, text, is_copy, starts, lengths in python_rows(batches):
             data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
             if is_copy:
-                starts = range(len(data) - STRING_BYTES + 1)
+                starts, lengths = ([0], [len(data) - STRING_BYTES + 1]) if len(data) >= STRING_BYTES else ([], [])
             at = np.array(starts or [], np.int64)
-            edges[at] += 1
-            edges[at + STRING_BYTES] -= 1
+            np.add.at(edges, at, 1)
+            np.add.at(edges, at + np.array(lengths or [], np.int64) + STRING_BYTES - 1, -1)
             gone = edges.cumsum()[:-1] > 0
             spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + bool(len(gone) and gone[0])
             out.rows.append((doc_id, len(data), np.count_nonzero(gone), spans, data[~gone].tobytes()))
@@ -130,7 +189,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
         yield from out.batches(last=True)
 
     marked = cuts.withColumn("is_copy", F.col("starts").isNull())
-    return (rows.join(marked, "doc_id", "left").select("doc_id", "text", F.coalesce("is_copy", F.lit(False)), "starts")
+    return (rows.join(marked, "doc_id", "left").select("doc_id", "text", F.coalesce("is_copy", F.lit(False)), "starts", "lengths")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
