@@ -238,7 +238,7 @@ def age_sex_raking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def withheld_value_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for withheld or unavailable municipal values."""
-    return impute_hidden_values(latest_values(read_input(spark, data_dir, "raw_records")))
+    return impute_hidden_values(stage(latest_values(read_input(spark, data_dir, "raw_records"))))
 
 
 def growth_profile_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ municipalities (no category, a number of at least zero); a group is one
 (table, state, year), the state being the first two digits of the code.
 
 Counts, sums, bands and approximate percentiles are plain aggregates.  The
-exact median is found in bounded memory per group (see ``quantiles``).  The Gini coefficient
-and the top-decile share need each value's position in its group; positions
-are numbered within value buckets of the group, so no task orders a whole
-state.
+exact median, the Gini coefficient and the top-decile share need each value's
+position in its group; positions are found within value buckets of the group
+(see ``quantiles``), so no task orders a whole state.
 """
 
 from __future__ import annotations
@@ -17,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.values import code_prefix, is_numeric_value
-from statlake.operators.grouping import join_small
+from statlake.operators.grouping import join_small, stage
 from statlake.operators.observations import LATEST_VALUE_PER_KEY_SQL, latest_values
-from statlake.operators.quantiles import exact_medians, positions_within_groups
+from statlake.operators.quantiles import exact_medians, value_positions
 from statlake.operators.series import MUNICIPALITY, POPULATION
 from statlake.sources.tables import read_input
 
@@ -45,13 +44,14 @@ def gini_by_state(pops: DataFrame) -> DataFrame:
 
     With values sorted ascending and positions i = 1..n, the sum of
     |x_i - x_j| over all ordered pairs equals 2 * sum((2i - n - 1) * x_i), so
-    gini = sum((2i - n - 1) * x_i) / (n * total): positions, no pairs.
+    gini = sum((2i - n - 1) * x_i) / (n * total): positions, no pairs.  For c
+    equal values behind b smaller ones, the sum of 2i - 1 is c * (2b + c).
     """
-    ranked = positions_within_groups(pops, GROUP, "value")
-    sums = ranked.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("municipalities"),
-        F.sum("value").alias("population"),
-        F.sum((2 * F.col("position") - 1) * F.col("value")).alias("weighted"))
+    copies = F.col("copies")
+    sums = value_positions(pops, GROUP, "value").groupBy(*GROUP).agg(
+        F.sum(copies).alias("municipalities"),
+        F.sum(copies * F.col("value")).alias("population"),
+        F.sum(copies * (2 * F.col("before") + copies) * F.col("value")).alias("weighted"))
     n = F.col("municipalities")
     gini = F.try_divide(F.col("weighted") - n * F.col("population"), n * F.col("population"))
     return sums.select(*GROUP, "municipalities", "population",
@@ -95,13 +95,13 @@ def size_bands_by_state(pops: DataFrame) -> DataFrame:
 
 def top_decile_share(pops: DataFrame) -> DataFrame:
     """Share of each group's population living in its largest tenth of municipalities."""
-    ranked = positions_within_groups(pops, GROUP, "value")
     k = F.ceil(F.col("group_size") / 10)
-    top = F.col("group_size") - F.col("position") < k
-    sums = ranked.groupBy(*GROUP).agg(
+    up_to = F.col("before") + F.col("copies")
+    in_top = F.greatest(up_to - F.greatest(F.col("before"), F.col("group_size") - k), F.lit(0))
+    sums = value_positions(pops, GROUP, "value").groupBy(*GROUP).agg(
         F.first("group_size").alias("municipalities"), F.first(k).alias("top_k"),
-        F.sum(F.when(top, F.col("value")).otherwise(0.0)).alias("top_sum"),
-        F.sum("value").alias("total"))
+        F.sum(in_top * F.col("value")).alias("top_sum"),
+        F.sum(F.col("copies") * F.col("value")).alias("total"))
     return sums.select(*GROUP, "municipalities", F.col("top_k").cast("bigint").alias("top_k"), "top_sum",
                        F.when(F.col("total") != 0, F.col("top_sum") / F.col("total")).alias("share"))
 
@@ -139,7 +139,7 @@ def state_concentration_gini_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def median_municipal_population_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median municipal population per state and year."""
-    return median_by_state(_pops(spark, data_dir))
+    return median_by_state(stage(_pops(spark, data_dir)))
 
 
 def approx_municipal_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,11 @@
 """Exact medians and positions within arbitrarily large groups, without one task per group.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, so a group holding a large share of the rows would have to
-fit in one task.  Here the median is found in two aggregate passes:
-
-1. a mergeable quantile sketch (``percentile_approx`` with accuracy A, rank
-   error at most n / A) gives per group two values ``lo`` and ``hi`` whose
-   ranks bracket the middle of the group;
-2. a second pass counts the values below ``lo`` and collects only the values
-   between ``lo`` and ``hi`` - about 8n / A of them - from which the middle
-   value(s) are picked exactly.
-
-Both passes aggregate partially before shuffling, and the bracket table (one
-row per group) is joined back through a size-checked broadcast.
+aggregation buffer, and a window orders a whole group in one task.  Here equal
+values are counted first, so that ties cost one row however many there are.  A
+quantile sketch then cuts the distinct values of each group into buckets; the
+sizes of the buckets give the position each one starts at, and only the values
+within a bucket are put in order.
 """
 
 from __future__ import annotations
@@ -20,68 +13,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statlake.operators.grouping import join_small
+from statlake.operators.grouping import join_small, stage
 
-# Sketch accuracy: rank error at most n / ACCURACY.
+# Rank accuracy of the sketch that cuts groups into buckets.
 ACCURACY = 10_000
-# Half-width of the bracket around the middle, in units of the rank error.
-MARGIN = 4
-
-
-def exact_medians(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
-    """One row per group of ``keys`` with the exact median of ``value`` (NULLs ignored).
-
-    For an even count the median is the mean of the two middle values.
-    Groups whose values are all NULL are absent.
-    """
-    values = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("__x"))
-    step = MARGIN / ACCURACY
-    brackets = values.groupBy(*keys).agg(
-        F.percentile_approx("__x", [max(0.0, 0.5 - step), min(1.0, 0.5 + step)], ACCURACY).alias("__q"))
-    hidden = [f"__k{i}" for i in range(len(keys))]
-    side = brackets.select(*[F.col(k).alias(h) for k, h in zip(keys, hidden)],
-                           F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
-    framed = join_small(values, side, list(zip(keys, hidden)), "inner")
-    inside = (F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi"))
-    summary = framed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.count_if(F.col("__x") < F.col("__lo")).alias("__below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("__x")))).alias("__mid"))
-    n = F.col("__n")
-    low_pos = F.floor((n + 1) / 2).cast("int") - F.col("__below").cast("int")
-    high_pos = F.floor(n / 2).cast("int") + 1 - F.col("__below").cast("int")
-    pick_low = F.element_at("__mid", low_pos)
-    pick_high = F.element_at("__mid", high_pos)
-    median = F.when(n % 2 == 1, pick_low).otherwise((pick_low + pick_high) / 2)
-    return summary.select(*keys, median.alias(name))
-
-
-# Value buckets per group for positions: a group of n rows is ordered in about BUCKETS tasks.
+# Value buckets per group: its distinct values are ordered in about this many tasks.
 BUCKETS = 64
 
 
-def positions_within_groups(df: DataFrame, keys: list[str], value: str, buckets: int = BUCKETS) -> DataFrame:
-    """``df`` (rows with non-NULL ``value``) with each row's 1-based ascending ``position`` in its group.
+def value_positions(df: DataFrame, keys: list[str], value: str, buckets: int = BUCKETS) -> DataFrame:
+    """One row per group of ``keys`` and distinct non-NULL ``value``, with its place in ascending order.
 
-    Equal values take consecutive positions in arbitrary order.  Also adds
-    ``group_size``.  A group is never ordered in one task: a quantile sketch
-    cuts it into value buckets, bucket sizes give each bucket's first
-    position, and rows are numbered only within their bucket.
+    ``copies`` counts the rows with that value, ``before`` those of the group
+    with a smaller one and ``group_size`` all of them, so the rows of a value
+    take the positions ``before + 1`` to ``before + copies``.  ``df`` is
+    computed once: the counts are written to the checkpoint folder.
     """
-    rows = df.filter(F.col(value).isNotNull())
+    counted = stage(df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("copies")))
     cuts = [i / buckets for i in range(1, buckets)]
     hidden = [f"__g{i}" for i in range(len(keys))]
-    bounds = rows.groupBy(*[F.col(k).alias(h) for k, h in zip(keys, hidden)]).agg(
-        F.percentile_approx(value, cuts, ACCURACY).alias("__bounds"),
-        F.count(F.lit(1)).alias("group_size"))
-    framed = join_small(rows, bounds, list(zip(keys, hidden)), "inner")
-    bucketed = framed.withColumn("__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(value)))).drop(
-        "__bounds")
-    sizes = bucketed.groupBy(*[F.col(k).alias(h) for k, h in zip(keys, hidden)], F.col("__bucket").alias("__b")).agg(
-        F.count(F.lit(1)).alias("__c"))
-    before = Window.partitionBy(*hidden).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__c").over(before), F.lit(0))).drop("__c")
+    hidden_keys = [F.col(k).alias(h) for k, h in zip(keys, hidden)]
+    bounds = counted.groupBy(*hidden_keys).agg(
+        F.percentile_approx(value, cuts, ACCURACY).alias("__bounds"), F.sum("copies").alias("group_size"))
+    bucketed = join_small(counted, bounds, list(zip(keys, hidden)), "inner").withColumn(
+        "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(value)))).drop("__bounds")
+    sizes = bucketed.groupBy(*hidden_keys, F.col("__bucket").alias("__b")).agg(F.sum("copies").alias("__c"))
+    earlier = Window.partitionBy(*hidden).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__c").over(earlier), F.lit(0))).drop("__c")
     placed = join_small(bucketed, offsets, list(zip(keys, hidden)) + [("__bucket", "__b")], "inner")
-    within = Window.partitionBy(*keys, "__bucket").orderBy(value)
-    return placed.withColumn("position", F.col("__offset") + F.row_number().over(within)).drop(
-        "__offset", "__bucket")
+    smaller = Window.partitionBy(*keys, "__bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn("before", F.col("__offset") + F.coalesce(F.sum("copies").over(smaller), F.lit(0))).select(
+        *keys, value, "copies", "before", "group_size")
+
+
+def exact_medians(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
+    """One row per group of ``keys`` with the exact median of ``value`` (NULLs ignored).
+
+    For an even count the median is the mean of the two middle values.
+    Groups whose values are all NULL are absent.
+    """
+    def value_at(position):
+        inside = (F.col("before") < position) & (position <= F.col("before") + F.col("copies"))
+        return F.max(F.when(inside, F.col(value)))
+
+    n = F.col("group_size")
+    middle = value_positions(df, keys, value).groupBy(*keys).agg(
+        value_at(F.floor((n + 1) / 2)).alias("__low"), value_at(F.floor(n / 2) + 1).alias("__high"))
+    median = F.when(F.col("__low") == F.col("__high"), F.col("__low")).otherwise((F.col("__low") + F.col("__high")) / 2)
+    return middle.select(*keys, median.alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.values import is_numeric_value, is_year_code, safe_divide
-from statlake.operators.grouping import join_small
+from statlake.operators.grouping import join_small, stage
 from statlake.operators.quantiles import exact_medians
 from statlake.operators.observations import LATEST_VALUE_PER_KEY_SQL, latest_values
 from statlake.sources.tables import read_input
@@ -233,7 +233,7 @@ def population_trend_forecast_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def growth_outlier_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth rates flagged against their peers."""
-    return growth_outliers(year_over_year(_current(spark, data_dir)))
+    return growth_outliers(stage(year_over_year(_current(spark, data_dir))))
 
 
 def years_pivot_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:

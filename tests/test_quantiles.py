@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 import statistics
 
-from statlake.operators.quantiles import exact_medians
+from statlake.operators.municipal import gini_by_state, top_decile_share
+from statlake.operators.quantiles import exact_medians, value_positions
 
 
 def test_exact_medians_match_python(spark):
@@ -27,19 +28,34 @@ def test_exact_medians_match_python(spark):
         assert abs(got[g] - statistics.median(xs)) <= 1e-9 * max(1.0, abs(statistics.median(xs))), g
 
 
-def test_positions_are_a_permutation_in_value_order(spark):
-    from statlake.operators.quantiles import positions_within_groups
+def test_value_positions_cover_each_group_in_order(spark):
     rng = random.Random(5)
-    # Made-up groups: a large one with many ties, a small one, and one of a single row.
-    rows = [("big", float(rng.randint(0, 300))) for _ in range(30_000)]
-    rows += [("small", float(v)) for v in [3, 1, 2, 2]] + [("single", 7.0)]
+    # Made-up groups: a large one with 80 % equal values, a small one, one of a single row, one without a key.
+    rows = [("big", float(rng.randint(0, 300))) for _ in range(6_000)] + [("big", 17.0)] * 24_000
+    rows += [("small", float(v)) for v in [3, 1, 2, 2]] + [("single", 7.0), (None, 2.0), (None, 2.0), ("small", None)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(5)
-    got = positions_within_groups(df, ["g"], "x", buckets=16).collect()
-    by_group = {}
-    for r in got:
-        by_group.setdefault(r["g"], []).append((r["position"], r["x"], r["group_size"]))
-    for g, items in by_group.items():
-        items.sort()
-        assert [p for p, _, _ in items] == list(range(1, len(items) + 1))
-        assert [x for _, x, _ in items] == sorted(x for _, x, _ in items)
-        assert all(n == len(items) for _, _, n in items)
+    got = value_positions(df, ["g"], "x", buckets=16).collect()
+    assert len(got) == len({(g, x) for g, x in rows if x is not None})
+    for group in {g for g, _ in rows}:
+        want = sorted(x for g, x in rows if g == group and x is not None)
+        found = sorted((r for r in got if r["g"] == group), key=lambda r: r["before"])
+        assert [x for r in found for x in [r["x"]] * r["copies"]] == want
+        assert [r["before"] for r in found] == [want.index(r["x"]) for r in found]
+        assert {r["group_size"] for r in found} == {len(want)}
+
+
+def test_state_figures_compute_their_input_once(spark):
+    # The accumulator counts how often a made-up row is computed.
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [("t", "35", "2020", str(i), float(i % 4)) for i in range(40)]
+    schema = "table_code string, state_code string, D2C string, D1C string, value double"
+    pops = spark.createDataFrame(rows, schema).mapInArrow(count, schema)
+    assert gini_by_state(pops).collect()[0]["municipalities"] == 40
+    assert top_decile_share(pops).collect()[0]["top_sum"] == 12.0
+    assert seen.value == 80
