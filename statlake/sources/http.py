@@ -4,7 +4,8 @@ Request URLs are built from the table catalog, one per table and territorial
 level, and fetched on the executors with ``mapInPandas``: the URL list is
 spread over partitions so many requests run in parallel, and nothing but the
 responses' metadata and bodies leaves the tasks.  Every request has a
-timeout; failures become rows with a NULL or error status and a message, so
+timeout, and is repeated after a pause when the server is busy or failing;
+what still fails becomes a row with a NULL or error status and a message, so
 one bad endpoint never stops the others.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -26,8 +28,10 @@ BASE_URL_CONF = "statlake.api.baseUrl"
 DEFAULT_BASE_URL = "https://stats.example.org/values"
 TIMEOUT_CONF = "statlake.api.timeoutSeconds"
 DEFAULT_TIMEOUT = 30.0
+# Tries per request, and the pause before the second one; it doubles each time.
+ATTEMPTS, PAUSE_SECONDS = 4, 1.0
 
-RESPONSE_SCHEMA = ("url string, table_code string, requested_at timestamp, http_status int, body string, "
+RESPONSE_SCHEMA = ("fetch_id long, url string, table_code string, requested_at timestamp, http_status int, body string, "
                    "elapsed_ms int, error string")
 
 
@@ -45,11 +49,11 @@ def request_urls(catalog: DataFrame, base_url: str) -> DataFrame:
 def _fetch(url: str, timeout: float) -> dict:
     started = time.monotonic()
     requested_at = datetime.now(timezone.utc).replace(tzinfo=None)
-    row = {"url": url, "requested_at": requested_at, "http_status": None, "body": None,
+    row = {"fetch_id": uuid.uuid4().int >> 65, "url": url, "requested_at": requested_at, "http_status": None, "body": None,
            "elapsed_ms": None, "error": None}
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
-            row["http_status"] = getattr(response, "status", 200)
+            row["http_status"] = response.status or 200
             row["body"] = response.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as exc:
         row["http_status"] = exc.code
@@ -61,18 +65,30 @@ def _fetch(url: str, timeout: float) -> dict:
     return row
 
 
+def _fetch_patiently(url: str, timeout: float, attempts: int = ATTEMPTS, pause: float = PAUSE_SECONDS) -> dict:
+    """The response of the first try that is not answered with 429 or 5xx, or of the last one."""
+    for attempt in range(attempts):
+        row = _fetch(url, timeout)
+        status = row["http_status"]
+        if attempt == attempts - 1 or status is None or (status != 429 and status < 500):
+            break
+        time.sleep(pause * 2 ** attempt)
+    return row
+
+
 def fetch_urls(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT, partitions: int | None = None) -> DataFrame:
-    """Fetch every (table_code, url) row on the executors; one response row per URL."""
+    """Fetch every (table_code, url) row on the executors; one response row per URL.
+
+    Each response gets a random ``fetch_id`` and is handed on as it arrives,
+    so a task holds one body at a time.  Requests are sent whenever the result
+    is computed; write it before using it twice (see ``landing.land_from_api``).
+    """
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for code, url in zip(batch["table_code"], batch["url"]):
-                row = _fetch(url, timeout)
-                row["table_code"] = code
-                rows.append(row)
-            yield pd.DataFrame(rows, columns=["url", "table_code", "requested_at", "http_status", "body",
-                                              "elapsed_ms", "error"])
+                row = pd.DataFrame([_fetch_patiently(url, timeout) | {"table_code": code}])
+                yield row.astype({"http_status": "Int32", "elapsed_ms": "Int32"})
 
     spread = urls.repartition(partitions) if partitions else urls
     return spread.mapInPandas(fetch_batches, RESPONSE_SCHEMA)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statlake.operators.grouping import stage
 from statlake.session import new_run_dir
+from statlake.sources.http import DEFAULT_TIMEOUT, fetch_urls
 from statlake.sources.payloads import (
     bronze_records,
     parse_payload_records,
@@ -25,6 +27,11 @@ def land_responses(responses: DataFrame, bronze_path: str, rejected_path: str) -
     return read_table(responses.sparkSession, bronze_path)
 
 
+def land_from_api(urls: DataFrame, bronze_path: str, rejected_path: str, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Fetch every (table_code, url) row once and land the responses; returns Bronze."""
+    return land_responses(stage(fetch_urls(urls, timeout)), bronze_path, rejected_path)
+
+
 def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze landed from the stored API responses into a fresh folder."""
     root = new_run_dir(spark, "bronze_ingest")

@@ -141,6 +141,28 @@ def test_fetch_reads_local_files_in_parallel(spark):
     assert got["t2"]["error"] is not None and got["t2"]["body"] is None
 
 
+def test_fetched_responses_can_be_landed(spark):
+    folder = fresh()
+    # Made-up response bodies served from local files; the second one is cut off.
+    for name, body in [("a", '[{"V": "Valor"}, {"V": "1"}]'), ("b", '[{"V": "Valor"}, {"V"')]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
+    urls = spark.createDataFrame([(n, f"file://{folder}/{n}") for n in "abc"], "table_code string, url string")
+    bronze = landing.land_from_api(urls, folder + "/bronze", folder + "/rejected").collect()
+    assert sorted((r["table_code"], r["row_no"], r["V"]) for r in bronze) == [("a", 0, "Valor"), ("a", 1, "1")]
+    rejected = read_table(spark, folder + "/rejected").collect()
+    assert {r["table_code"] for r in rejected} == {"b", "c"}
+    assert len({r["fetch_id"] for r in [*bronze, *rejected]}) == 3
+
+
+def test_busy_servers_are_asked_again(monkeypatch):
+    # Made-up statuses instead of a server.
+    for statuses, want in [([429, 503, 200, 200], 200), ([404, 200], 404), ([500] * 9, 500), ([None, 200], None)]:
+        left = iter(statuses)
+        monkeypatch.setattr(http, "_fetch", lambda url, timeout: {"http_status": next(left)})
+        assert http._fetch_patiently("u", 1, attempts=4, pause=0)["http_status"] == want
+
+
 def test_request_urls_from_catalog(spark, small_dir):
     urls = http.request_urls(read_input(spark, small_dir, "stat_tables"), "https://api.example/values")
     rows = urls.collect()
