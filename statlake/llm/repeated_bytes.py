@@ -38,37 +38,52 @@ GROUP_POSITIONS = 32
 
 
 def position_ranks(data: bytes, length: int) -> np.ndarray:
-    """64-bit ranks of the strings of ``length`` bytes that start at each position, by prefix doubling."""
+    """64-bit ranks of the strings of ``length`` bytes (8 or more) that start at each position, by prefix doubling."""
     if len(data) < length:
         return np.empty(0, np.uint64)
-    ranks, done = mix(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)), 1
+    ranks, done = np.frombuffer(data, np.uint8).astype(np.uint64), 1
+    while done < 8:
+        ranks, done = (ranks[:-done] << np.uint64(8 * done)) | ranks[done:], 2 * done
     while done < length:
         step = min(done, length - done)
-        ranks = mix(ranks[:-step] * np.uint64(0x9E3779B97F4A7C15) + ranks[step:])
-        done += step
+        ranks, done = joined_ranks(ranks[:-step], ranks[step:]), done + step
     return ranks
 
 
-def sampled_and_full_ranks(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each 50-byte string of a text, the rank of its sample and its own."""
-    ranks, apart = position_ranks(data, SAMPLED_BYTES), STRING_BYTES - SAMPLED_BYTES
+def joined_ranks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Ranks of the strings that are covered by two others, from the ranks of these."""
+    return mix(mix(left) + right)
+
+
+def lowest_ranks(ranks: np.ndarray) -> np.ndarray:
+    """The sample of each 50-byte string, from the ranks at sample length.
+
+    Samples only rule positions out, so 48 bits of them will do.
+    """
+    apart, done = STRING_BYTES - SAMPLED_BYTES, 1
     if len(ranks) <= apart:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    lowest, done = ranks, 1
+        return np.empty(0, np.uint64)
     while done <= apart:
         step = min(done, apart + 1 - done)
-        lowest, done = np.minimum(lowest[:-step], lowest[step:]), done + step
-    return lowest, mix(ranks[:-apart] * np.uint64(0x9E3779B97F4A7C15) + ranks[apart:])
+        ranks, done = np.minimum(ranks[:-step], ranks[step:]), done + step
+    return ranks & np.uint64((1 << 48) - 1)
+
+
+def string_ranks(ranks: np.ndarray) -> np.ndarray:
+    """Ranks of the 50-byte strings, from the ranks at sample length."""
+    apart = STRING_BYTES - SAMPLED_BYTES
+    return joined_ranks(ranks[:-apart], ranks[apart:])
 
 
 def position_groups(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of positions with equal samples: the sample, a rank of all bytes the run covers, its start and length."""
-    samples, ranks = sampled_and_full_ranks(data)
+    halves = position_ranks(data, SAMPLED_BYTES)
+    samples, ranks = lowest_ranks(halves), string_ranks(halves)
     at = np.arange(len(samples))
     changed = np.append(True, samples[1:] != samples[:-1])[:len(samples)]
     starts = np.flatnonzero((at - np.maximum.accumulate(np.where(changed, at, 0))) % GROUP_POSITIONS == 0)
     ends = np.append(starts, len(samples))[1:]
-    covered = mix(ranks[starts] * np.uint64(0x9E3779B97F4A7C15) + mix(ranks[ends - 1] + (ends - starts).astype(np.uint64)))
+    covered = joined_ranks(ranks[starts], mix(ranks[ends - 1] + (ends - starts).astype(np.uint64)))
     return samples[starts], covered, starts, ends - starts
 
 
@@ -85,7 +100,9 @@ def _repeated_samples(texts: DataFrame) -> DataFrame:
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = RowBuffer(schema, 200)
         for doc_id, text in python_rows(batches):
-            out.rows.append((doc_id, np.unique(sampled_and_full_ranks(text.encode("utf-8", "replace"))[0]).view(np.int64)))
+            samples = lowest_ranks(position_ranks(text.encode("utf-8", "replace"), SAMPLED_BYTES))
+            changed = np.append(True, samples[1:] != samples[:-1])[:len(samples)]
+            out.rows.append((doc_id, np.unique(samples[changed]).view(np.int64)))
             yield from out.batches()
         yield from out.batches(last=True)
 
@@ -124,7 +141,7 @@ def _repeated_single_positions(texts: DataFrame, groups: DataFrame) -> DataFrame
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = RowBuffer(schema, 200)
         for doc_id, text, starts, lengths in python_rows(batches):
-            ranks = sampled_and_full_ranks(text.encode("utf-8", "replace"))[1]
+            ranks = string_ranks(position_ranks(text.encode("utf-8", "replace"), SAMPLED_BYTES))
             at = np.concatenate([np.arange(start, start + length) for start, length in zip(starts, lengths)])
             out.rows.append((doc_id, ranks[at].view(np.int64), at))
             yield from out.batches()
