@@ -35,6 +35,7 @@ from statlake.sources.tables import read_input
 STRING_BYTES, SAMPLED_BYTES = 50, 25
 # The strings at both ends of a group must cover it, so it has at most STRING_BYTES + 1 positions.
 GROUP_POSITIONS = 32
+BYTES_AT_ONCE = 1 << 17
 
 
 def position_ranks(data: bytes, length: int) -> np.ndarray:
@@ -44,6 +45,7 @@ def position_ranks(data: bytes, length: int) -> np.ndarray:
     ranks, done = np.frombuffer(data, np.uint8).astype(np.uint64), 1
     while done < 8:
         ranks, done = (ranks[:-done] << np.uint64(8 * done)) | ranks[done:], 2 * done
+    ranks = mix(ranks)
     while done < length:
         step = min(done, length - done)
         ranks, done = joined_ranks(ranks[:-step], ranks[step:]), done + step
@@ -51,8 +53,8 @@ def position_ranks(data: bytes, length: int) -> np.ndarray:
 
 
 def joined_ranks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Ranks of the strings that are covered by two others, from the ranks of these."""
-    return mix(mix(left) + right)
+    """Ranks of the strings that are covered by two others, from the ranks of these, which must be well mixed."""
+    return mix(left * np.uint64(0x9E3779B97F4A7C15) + right)
 
 
 def lowest_ranks(ranks: np.ndarray) -> np.ndarray:
@@ -75,10 +77,31 @@ def string_ranks(ranks: np.ndarray) -> np.ndarray:
     return joined_ranks(ranks[:-apart], ranks[apart:])
 
 
-def position_groups(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def ranked_texts(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """The rows (doc_id, text, ...) with two more values: the text's samples, and its ranks at sample length.
+
+    Both depend on nothing outside their own string, so many short texts are ranked in one go.
+    """
+    def ranked(waiting: list[tuple[tuple, bytes]]) -> Iterator[tuple]:
+        ranks, start = position_ranks(b"".join(data for _, data in waiting), SAMPLED_BYTES), 0
+        samples = lowest_ranks(ranks)
+        for row, data in waiting:
+            yield (*row, samples[start:start + max(len(data) - STRING_BYTES + 1, 0)],
+                   ranks[start:start + max(len(data) - SAMPLED_BYTES + 1, 0)])
+            start += len(data)
+
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append((row, row[1].encode("utf-8", "replace")))
+        size += len(waiting[-1][1])
+        if size >= BYTES_AT_ONCE:
+            yield from ranked(waiting)
+            waiting, size = [], 0
+    yield from ranked(waiting)
+
+
+def position_groups(samples: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of positions with equal samples: the sample, a rank of all bytes the run covers, its start and length."""
-    halves = position_ranks(data, SAMPLED_BYTES)
-    samples, ranks = lowest_ranks(halves), string_ranks(halves)
     at = np.arange(len(samples))
     changed = np.append(True, samples[1:] != samples[:-1])[:len(samples)]
     starts = np.flatnonzero((at - np.maximum.accumulate(np.where(changed, at, 0))) % GROUP_POSITIONS == 0)
@@ -99,15 +122,15 @@ def _repeated_samples(texts: DataFrame) -> DataFrame:
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = RowBuffer(schema, 200)
-        for doc_id, text in python_rows(batches):
-            samples = lowest_ranks(position_ranks(text.encode("utf-8", "replace"), SAMPLED_BYTES))
-            changed = np.append(True, samples[1:] != samples[:-1])[:len(samples)]
-            out.rows.append((doc_id, np.unique(samples[changed]).view(np.int64)))
+        for doc_id, _, samples, _ in ranked_texts(python_rows(batches)):
+            changes = samples[:-1][samples[1:] != samples[:-1]]
+            out.rows.append((doc_id, np.unique(np.append(changes, samples[-1:])).view(np.int64)))
             yield from out.batches()
         yield from out.batches(last=True)
 
     samples = texts.mapInArrow(sample, "doc_id long, ranks array<long>").select("doc_id", F.explode("ranks").alias("rank"))
-    return (samples.join(_in_several_documents(samples).select("rank"), "rank", "left_semi")
+    # Each document has a sample once.  A repeated row only makes a sample look shared, which the next steps settle.
+    return (samples.join(samples.groupBy("rank").count().filter("count > 1"), "rank", "left_semi")
             .groupBy("doc_id").agg(F.collect_set("rank").alias("repeated")))
 
 
@@ -119,8 +142,8 @@ def _groups_with_samples(texts: DataFrame, repeated: DataFrame) -> DataFrame:
 
     def group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = RowBuffer(schema, 200)
-        for doc_id, text, wanted in python_rows(batches):
-            samples, covered, starts, lengths = position_groups(text.encode("utf-8", "replace"))
+        for doc_id, _, wanted, samples, halves in ranked_texts(python_rows(batches)):
+            samples, covered, starts, lengths = position_groups(samples, string_ranks(halves))
             found = np.isin(samples, np.array(wanted, np.int64).view(np.uint64))
             out.rows.append((doc_id, samples[found].view(np.int64), covered[found].view(np.int64),
                              starts[found], lengths[found]))
@@ -140,8 +163,8 @@ def _repeated_single_positions(texts: DataFrame, groups: DataFrame) -> DataFrame
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = RowBuffer(schema, 200)
-        for doc_id, text, starts, lengths in python_rows(batches):
-            ranks = string_ranks(position_ranks(text.encode("utf-8", "replace"), SAMPLED_BYTES))
+        for doc_id, _, starts, lengths, _, halves in ranked_texts(python_rows(batches)):
+            ranks = string_ranks(halves)
             at = np.concatenate([np.arange(start, start + length) for start, length in zip(starts, lengths)])
             out.rows.append((doc_id, ranks[at].view(np.int64), at))
             yield from out.batches()
