@@ -105,9 +105,12 @@ def attach_group_aggregates(df: DataFrame, keys: list[str], aggregates: dict[str
 
     NULL keys form their own group, as in a window partition.
     """
+    return attach_groups(df, df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggregates.items()]), keys)
+
+
+def attach_groups(df: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with the other columns of ``groups``, which holds one row per value of ``keys`` (NULLs equal)."""
     hidden = [f"__group_key_{i}" for i in range(len(keys))]
-    groups = (
-        df.groupBy(*[F.col(k).alias(h) for k, h in zip(keys, hidden)])
-        .agg(*[expr.alias(name) for name, expr in aggregates.items()])
-    )
-    return join_small(df, groups, list(zip(keys, hidden)))
+    renamed = groups.select(*[F.col(k).alias(h) for k, h in zip(keys, hidden)],
+                            *[c for c in groups.columns if c not in keys])
+    return join_small(df, renamed, list(zip(keys, hidden)))

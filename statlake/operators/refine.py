@@ -68,12 +68,19 @@ def _field(records: DataFrame, name: str) -> Column:
     return F.lit(None).cast("string")
 
 
-def silver_rows(records: DataFrame) -> DataFrame:
-    """Typed Silver rows from landed records."""
+def silver_rows(records: DataFrame, table_fields: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """Typed Silver rows from landed records.
+
+    ``table_fields`` names, by table code, the landed fields of those Silver
+    columns that come from another field there, as in ``{"6579": {"Ano": "D3N"}}``.
+    """
     cols = []
     for name, source in SILVER_FIELDS:
-        expr = read_number(source) if name == MEASURE else _field(records, source)
-        cols.append(expr.alias(name))
+        expr = _field(records, source)
+        for code, fields in (table_fields or {}).items():
+            if name in fields:
+                expr = F.when(F.col("table_code") == code, _field(records, fields[name])).otherwise(expr)
+        cols.append((read_number(expr) if name == MEASURE else expr).alias(name))
     return drop_header_rows(records).select(*cols)
 
 

@@ -8,19 +8,28 @@ be inspected, and runs before any Gold write: when it fails, Gold keeps its
 previous contents and the run ends in ``QualityGateFailed`` after its report
 has been written.
 
-Silver is scanned by four actions per refresh (the gate and three Gold
-writes), each reading the stored table with column pruning.
+Silver is scanned four times per refresh, each time with column pruning: once
+for the gate's counts together with the sums and means that Gold needs, and once
+for each of the three Gold writes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from statlake.operators.indicators import share_of_total, stored_deviation, top_n_per_group
-from statlake.operators.quality import QualityGateFailed, enforce_gate
+from statlake.operators.grouping import stage
+from statlake.operators.indicators import (
+    SERIES_YEAR,
+    regional_figures,
+    share_of_total,
+    stored_deviation,
+    top_n_per_group,
+)
+from statlake.operators.quality import QualityGateFailed, gate_rules, require_no_violations
 from statlake.operators.refine import silver_rows
 from statlake.session import new_run_dir
 from statlake.sources.payloads import bronze_records, parsed_responses, rejected_of
@@ -33,11 +42,13 @@ REPORT_SCHEMA = StructType([
     StructField("row_count", LongType()),
 ])
 
-# Gold tables: name, builder and schema rule (the share table may widen its schema).
+# Gold tables: name, builder from Silver and its regional figures, and schema rule (the share table may widen).
 GOLD_TABLES = [
-    ("ranking", top_n_per_group, "strict"),
-    ("share", share_of_total, "merge"),
-    ("deviation", stored_deviation, "strict"),
+    ("ranking", lambda silver, figures: top_n_per_group(silver), "strict"),
+    ("share", lambda silver, figures: share_of_total(
+        silver, totals=figures.groupBy(*SERIES_YEAR).agg(F.sum("total").alias("Total_Brasil"))), "merge"),
+    ("deviation", lambda silver, figures: stored_deviation(
+        silver, means=figures.select(*SERIES_YEAR, "Cod_Regiao", "mean")), "strict"),
 ]
 
 
@@ -69,41 +80,52 @@ def land_bronze(responses: DataFrame, layout: Layout) -> int:
     return count
 
 
-def refresh_from_bronze(bronze: DataFrame, layout: Layout, rows: list[tuple]) -> list[tuple]:
+def refresh_from_bronze(bronze: DataFrame, layout: Layout, rows: list[tuple],
+                        table_fields: dict[str, dict[str, str]] | None = None,
+                        rules: dict[str, Column] | None = None) -> list[tuple]:
     """Silver, the gate and Gold from Bronze records; appends report rows and returns them.
 
     Raises QualityGateFailed (after recording Gold as not written) when the gate fails.
     """
-    spark = bronze.sparkSession
-    rows.append(("silver", "silver", True, write_and_count(silver_rows(bronze), layout.table("silver"), "strict")))
+    spark, rules = bronze.sparkSession, rules or gate_rules()
+    count = write_and_count(silver_rows(bronze, table_fields), layout.table("silver"), "strict")
+    rows.append(("silver", "silver", True, count))
     silver = read_table(spark, layout.table("silver"))
+    figures = stage(regional_figures(silver, *[F.count_if(rule).alias(name) for name, rule in rules.items()]))
     try:
-        enforce_gate(silver)
+        require_no_violations(figures.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rules])
+                              .first().asDict())
     except QualityGateFailed:
         rows.extend(("gold", name, False, None) for name, _, _ in GOLD_TABLES)
         raise
     for name, build, mode in GOLD_TABLES:
-        rows.append(("gold", name, True, write_and_count(build(silver), layout.table(name), mode)))
+        rows.append(("gold", name, True, write_and_count(build(silver, figures), layout.table(name), mode)))
     return rows
 
 
-def run_refresh(responses: DataFrame, root: str) -> DataFrame:
+def run_refresh(responses: DataFrame, root: str, table_fields: dict[str, dict[str, str]] | None = None,
+                rules: dict[str, Column] | None = None) -> DataFrame:
     """Rebuild every layer below ``root`` from API responses; returns the written report.
 
+    ``table_fields`` sets the source fields of single tables (see ``silver_rows``).
+    ``rules`` replaces those of the gate: conditions on Silver rows, by name, that
+    no row may meet; one on Cod_Tabela as well holds for a single table.
     Raises QualityGateFailed after writing the report when Silver breaks a rule.
     """
     spark = responses.sparkSession
     layout = Layout(root)
     rows = [("bronze", "bronze", True, land_bronze(responses, layout))]
     bronze = read_table(spark, layout.table("bronze"))
-    return _finish(spark, layout, rows, lambda: refresh_from_bronze(bronze, layout, rows))
+    return _finish(spark, layout, rows, lambda: refresh_from_bronze(bronze, layout, rows, table_fields, rules))
 
 
-def run_gold_refresh(bronze: DataFrame, root: str) -> DataFrame:
+def run_gold_refresh(bronze: DataFrame, root: str, table_fields: dict[str, dict[str, str]] | None = None,
+                     rules: dict[str, Column] | None = None) -> DataFrame:
     """Rebuild Silver and Gold below ``root`` from stored Bronze records, without the API."""
     layout = Layout(root)
     rows: list[tuple] = []
-    return _finish(bronze.sparkSession, layout, rows, lambda: refresh_from_bronze(bronze, layout, rows))
+    return _finish(bronze.sparkSession, layout, rows,
+                   lambda: refresh_from_bronze(bronze, layout, rows, table_fields, rules))
 
 
 def _finish(spark: SparkSession, layout: Layout, rows: list[tuple], work) -> DataFrame:
@@ -140,7 +162,8 @@ def gold_refresh_from_bronze_job(spark: SparkSession, data_dir: str) -> DataFram
     return report_of_run(spark, root, lambda: run_gold_refresh(bronze, root))
 
 
-def refine_per_table(records: DataFrame, destination: str) -> DataFrame:
+def refine_per_table(records: DataFrame, destination: str,
+                     table_fields: dict[str, dict[str, str]] | None = None) -> DataFrame:
     """Silver for every aggregate table, each in its own destination folder named after its code.
 
     All tables are refined and written in one pass, partitioned by table code
@@ -148,7 +171,7 @@ def refine_per_table(records: DataFrame, destination: str) -> DataFrame:
     headers gets an empty destination.  Returns the stored rows.
     """
     spark = records.sparkSession
-    silver = silver_rows(records)
+    silver = silver_rows(records, table_fields)
     version = write_table(silver, destination, "replace", partition_by=["Cod_Tabela"])
     landed = {r[0] for r in silver.select("Cod_Tabela").distinct().collect()}
     for code in [r[0] for r in records.select("table_code").distinct().collect()]:

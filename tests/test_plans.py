@@ -106,6 +106,35 @@ def test_refresh_counts_match_components(spark):
     assert first == again
 
 
+def test_refresh_scans_silver_four_times(spark, monkeypatch):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def read(session, path):
+        table = read_table(session, path)
+        return table.mapInArrow(counted, table.schema) if path.endswith("/silver") else table
+
+    monkeypatch.setattr(refresh, "read_table", read)
+    refresh.run_refresh(_made_up_responses(spark, negative=False), fresh())
+    assert scanned.value == 4 * 3
+
+
+def test_refresh_takes_fields_and_rules_of_single_tables(spark):
+    root = fresh()
+    table = F.col("Cod_Tabela") == "9"
+    refresh.run_refresh(_made_up_responses(spark, negative=True), root, {"9": {"UF": "D1C"}, "8": {"Ano": "D1C"}},
+                        {"too_large": table & (F.col("Populacao") > 400)})
+    silver = read_table(spark, refresh.Layout(root).table("silver"))
+    assert _sorted(silver.select("UF", "Ano")) == [("23", "2020"), ("31", "2020"), ("35", "2020")]
+    with pytest.raises(QualityGateFailed, match="too_large = 1"):
+        refresh.run_refresh(_made_up_responses(spark, negative=True), root,
+                            rules={"too_large": table & (F.col("Populacao") > 300)})
+
+
 def test_failed_gate_leaves_gold_untouched(spark):
     root = fresh()
     layout = refresh.Layout(root)
