@@ -4,9 +4,9 @@ A window partitioned by a coarse key (a year, a table) sends the whole group to
 one task, and one group may hold a large share of all rows.  Instead the group
 values are computed by an aggregate (partial aggregation before the shuffle,
 so a hot group costs no more than any other) and joined back.  The group table
-is broadcast only when its row count, measured first, is within
-``statlake.broadcast.maxRows``; beyond that it is joined by shuffle, where
-adaptive execution splits skewed partitions.
+is broadcast only when its size, measured first, is within
+``statlake.broadcast.maxRows`` and ``statlake.broadcast.maxBytes``; beyond that
+it is joined by shuffle, where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from statlake.session import broadcast_row_limit, checkpoint_dir
+from statlake.session import broadcast_byte_limit, broadcast_row_limit, checkpoint_dir
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
@@ -50,20 +51,34 @@ def remove_staged(spark) -> int:
     return removed
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the measured number and size of ``rows`` are within the limits for a broadcast.
+
+    Texts count by their length, lists and structs by that of their JSON, and other values as eight bytes.
+    """
+    spark, size = rows.sparkSession, F.lit(8 * len(rows.columns))
+    for field in rows.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            value = F.to_json(value)
+        elif not isinstance(field.dataType, (StringType, BinaryType)):
+            continue
+        size = size + F.coalesce(F.octet_length(value), F.lit(0))
+    count, total = rows.agg(F.count(F.lit(1)), F.sum(size)).first()
+    return count <= broadcast_row_limit(spark) and (total or 0) <= broadcast_byte_limit(spark)
+
+
 def sized_for_join(small: DataFrame, materialize: bool = True) -> DataFrame:
-    """Mark ``small`` for broadcast when its measured row count allows it.
+    """Mark ``small`` for broadcast when its measured size allows it.
 
     A side table derived from large inputs (``materialize``) is written once
     to the cluster's checkpoint folder and read back, so counting it and
     joining it compute it once, a lost executor does not recompute it, and no
     executor memory stays pinned after the query.  A plain dimension table is
-    just counted: reading its file again costs less than writing a copy.
+    just measured: reading its file again costs less than writing a copy.
     """
-    spark = small.sparkSession
     kept = stage(small) if materialize else small
-    if kept.count() <= broadcast_row_limit(spark):
-        return F.broadcast(kept)
-    return kept
+    return F.broadcast(kept) if fits_broadcast(kept) else kept
 
 
 def join_small(big: DataFrame, small: DataFrame, pairs: list[tuple[str, str]], how: str = "left",
@@ -91,7 +106,7 @@ def distinct_rows(df: DataFrame, copy_key: list[str]) -> DataFrame:
     repeated = stage(
         df.groupBy(*[F.col(k).alias(h) for k, h in zip(copy_key, hidden)]).count()
         .filter(F.col("count") > 1).drop("count"))
-    if repeated.count() > broadcast_row_limit(df.sparkSession):
+    if not fits_broadcast(repeated):
         return df.distinct()
     side = F.broadcast(repeated)
     cond = null_safe_condition(df, side, list(zip(copy_key, hidden)))

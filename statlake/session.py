@@ -38,6 +38,11 @@ def build_session(master: str = "local[*]", app_name: str = "statlake",
     return builder.getOrCreate()
 
 
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    """Largest measured size of a side table that may be broadcast (``statlake.broadcast.maxBytes``)."""
+    return int(spark.conf.get("statlake.broadcast.maxBytes", str(64 << 20)))
+
+
 def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statlake.operators import indicators, refine
 from statlake.sources.tables import read_input
-from statlake.operators.grouping import attach_group_aggregates, distinct_rows
+from statlake.operators.grouping import attach_group_aggregates, distinct_rows, fits_broadcast
 from statlake.session import BROADCAST_ROWS_CONF
 
 
@@ -74,3 +74,13 @@ def test_remove_staged_deletes_only_staged_folders(spark):
     assert os.path.isdir(folder)
     assert remove_staged(spark) >= 1
     assert not os.path.exists(folder)
+
+
+def test_side_tables_are_measured_in_bytes(spark):
+    rows = spark.createDataFrame([("k", "x" * 1000, [1, 2])], "k string, v string, `list.of` array<int>")
+    assert fits_broadcast(rows) and fits_broadcast(rows.limit(0))
+    spark.conf.set("statlake.broadcast.maxBytes", "500")
+    try:
+        assert not fits_broadcast(rows) and fits_broadcast(rows.drop("v"))
+    finally:
+        spark.conf.unset("statlake.broadcast.maxBytes")
