@@ -101,8 +101,24 @@ def test_passages_are_found_with_small_changes(corpus):
     assert found[2].similarity > 0.97 and 0.8 <= found[3].similarity < 1
 
 
+def test_passages_are_found_down_to_the_least_similarity(corpus):
+    rows = [(i, prose(i, 60)) for i in range(40)]
+    rows += [(100 + i, prose(200 + i, 30) + changed(prose(i, 60), 6) + prose(300 + i, 30)) for i in range(40)]
+    found = {r.doc_id: r for r in repeated_passages(corpus(rows)).collect()}
+    assert set(found) == set(range(100, 140))
+    assert all(r.source_id == i - 100 and 0.8 <= r.similarity < 0.9 for i, r in found.items())
+
+
+def test_a_passage_around_a_single_seed_is_found(corpus):
+    words = prose(73, 60).split()
+    # Every fifth word differs, but for one place where five in a row agree.
+    other = ["changed" if i % 5 == 4 and i != 29 else w for i, w in enumerate(words)]
+    found = repeated_passages(corpus([(1, " ".join(words)), (2, " ".join(other))])).collect()
+    assert [(r.doc_id, r.source_id) for r in found] == [(2, 1)] and found[0].n_words >= 55
+
+
 def test_best_chain_skips_a_match_out_of_order():
-    assert next(best_chains([(0, 10), (8, 18), (12, 2), (16, 26)])) == [(0, 10), (8, 18), (16, 26)]
+    assert next(best_chains([(0, 10, 1), (8, 18, 1), (12, 2, 1), (16, 26, 1)])) == [(0, 10, 1), (8, 18, 1), (16, 26, 1)]
 
 
 @pytest.mark.parametrize(("later", "earlier", "want"), [
