@@ -101,6 +101,13 @@ def test_passages_are_found_with_small_changes(corpus):
     assert found[2].similarity > 0.97 and 0.8 <= found[3].similarity < 1
 
 
+def test_two_passages_with_other_text_between_are_both_found(corpus):
+    one, two = prose(71, 60), prose(72, 60)
+    rows = [(1, prose(1, 20) + one + prose(2, 100) + two), (2, one + prose(3, 100) + two + prose(4, 20))]
+    found = sorted((r.start, r.n_words, r.source_start) for r in repeated_passages(corpus(rows)).collect())
+    assert np.allclose(found, [(0, 60, 20), (160, 60, 180)], atol=2)
+
+
 def test_passages_are_found_down_to_the_least_similarity(corpus):
     rows = [(i, prose(i, 60)) for i in range(40)]
     rows += [(100 + i, prose(200 + i, 30) + changed(prose(i, 60), 6) + prose(300 + i, 30)) for i in range(40)]
