@@ -124,6 +124,13 @@ def test_a_passage_around_a_single_seed_is_found(corpus):
     assert [(r.doc_id, r.source_id) for r in found] == [(2, 1)] and found[0].n_words >= 55
 
 
+def test_a_passage_that_a_document_holds_twice_is_reported_twice(corpus):
+    passage = prose(74, 60)
+    rows = [(1, passage + prose(1, 30)), (2, prose(2, 20) + passage + prose(3, 40) + passage)]
+    found = sorted((r.start, r.source_start, r.n_words) for r in repeated_passages(corpus(rows)).collect())
+    assert np.allclose(found, [(20, 0, 60), (120, 0, 60)], atol=2)
+
+
 def test_best_chain_skips_a_match_out_of_order():
     assert next(best_chains([(0, 10, 1), (8, 18, 1), (12, 2, 1), (16, 26, 1)])) == [(0, 10, 1), (8, 18, 1), (16, 26, 1)]
 
