@@ -5,8 +5,10 @@ later document is paired with the first one that has it, so a line found in a
 third of all documents costs one pair for each of them and no more.  The two
 documents are then aligned by patience diff: lines that occur once in both are
 matched in their longest common order, and matches grow into the lines around
-them.  Blocks of aligned lines that are long enough are cut from the later
-document; whatever is cut still stands in an earlier one.
+them.  Shared lines that this leaves, because they stand in another order or more
+than once, are then matched one by one, with the lines around them.  Blocks of
+aligned lines that are long enough are cut from the later document; whatever is
+cut still stands in an earlier one.
 """
 
 from __future__ import annotations
@@ -69,11 +71,35 @@ def aligned_lines(later: list[int], earlier: list[int]) -> list[int]:
     return sorted(matched)
 
 
+def matched_lines(later: list[int], chars: list[int], earlier: list[int]) -> list[int]:
+    """Positions that ``aligned_lines`` finds, and all other linking lines of ``earlier`` with their equal neighbours."""
+    matched = set(aligned_lines(later, earlier))
+    # Of several places of a line, one where the next or the previous line is equal too comes first.
+    places: dict[tuple[int | None, ...], int] = {}
+    for j, line in enumerate(earlier):
+        places.setdefault((line,), j)
+        if j:
+            places.setdefault((earlier[j - 1], line, None), j)
+            places.setdefault((None, earlier[j - 1], line), j - 1)
+    for i, line in enumerate(later):
+        if i in matched or chars[i] < LINKING_CHARS or (line,) not in places:
+            continue
+        around = [(None, line, *later[i + 1:i + 2]), (*later[max(i - 1, 0):i], line, None), (line,)]
+        j = next(places[key] for key in around if key in places)
+        for step in (1, -1):
+            k = 0
+            while 0 <= i + k < len(later) and 0 <= j + k < len(earlier) and later[i + k] == earlier[j + k] and (
+                    not k or i + k not in matched):
+                matched.add(i + k)
+                k += step
+    return sorted(matched)
+
+
 def common_blocks(later: list[int], chars: list[int], earlier: list[int], least: int = BLOCK_CHARS) -> list[int]:
-    """Positions of the aligned lines in runs that hold at least ``least`` characters together."""
+    """Positions of the matched lines in runs that hold at least ``least`` characters together."""
     found: list[int] = []
     run: list[int] = []
-    for position in [*aligned_lines(later, earlier), -1]:
+    for position in [*matched_lines(later, chars, earlier), -1]:
         if run and position != run[-1] + 1:
             if sum(chars[k] for k in run) >= least:
                 found += run

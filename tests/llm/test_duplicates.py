@@ -148,6 +148,18 @@ def test_patience_alignment(later, earlier, want):
     assert all(later[i] in earlier for i in got)
 
 
+def test_repeated_lines_are_cut_in_any_order_and_number(corpus):
+    # Made-up lines of more than 50 characters.
+    a, b, c = (f"{name} line that is long enough to be cut on its own, without others\n"
+               for name in ("One", "Another", "A third"))
+    own = [prose(60 + i, 20) for i in range(5)]
+    rows = [(1, a + "x\n" + b + own[0]), (2, b + own[1] + a + "x\n"), (3, c + own[2] + c),
+            (4, own[3] + c + "y\n" + c), (5, c + own[4])]
+    texts = {r.doc_id: r.text.rstrip("\n") for r in remove_repeated_lines(corpus(rows)).collect()}
+    want = {1: rows[0][1], 2: own[1], 3: rows[2][1], 4: own[3] + "y", 5: own[4]}
+    assert texts == {i: text.rstrip("\n") for i, text in want.items()}
+
+
 def test_repeated_lines_are_cut_from_later_documents_only(corpus):
     block = prose(80, 30)
     own = [prose(81 + i, 20) for i in range(3)]
