@@ -6,9 +6,9 @@ third of all documents costs one pair for each of them and no more.  The two
 documents are then aligned by patience diff: lines that occur once in both are
 matched in their longest common order, and matches grow into the lines around
 them.  Shared lines that this leaves, because they stand in another order or more
-than once, are then matched one by one, with the lines around them.  Blocks of
-aligned lines that are long enough are cut from the later document; whatever is
-cut still stands in an earlier one.
+than once, are then matched one by one, with the lines around them.  All
+matched lines of 20 characters or more are cut from the later document, shorter
+ones only within long blocks; whatever is cut still stands in an earlier one.
 """
 
 from __future__ import annotations
@@ -96,13 +96,13 @@ def matched_lines(later: list[int], chars: list[int], earlier: list[int]) -> lis
 
 
 def common_blocks(later: list[int], chars: list[int], earlier: list[int], least: int = BLOCK_CHARS) -> list[int]:
-    """Positions of the matched lines in runs that hold at least ``least`` characters together."""
+    """Positions of the matched lines that are long enough to link, or in runs of at least ``least`` characters."""
     found: list[int] = []
     run: list[int] = []
     for position in [*matched_lines(later, chars, earlier), -1]:
         if run and position != run[-1] + 1:
-            if sum(chars[k] for k in run) >= least:
-                found += run
+            whole = sum(chars[k] for k in run) >= least
+            found += [k for k in run if whole or chars[k] >= LINKING_CHARS]
             run = []
         run.append(position)
     return found
@@ -126,7 +126,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id and positions (from 0) of the lines that stand in aligned blocks of earlier documents."""
+    """doc_id and positions (from 0) of the lines that earlier documents hold too."""
     lines = stage(document_lines(docs).dropDuplicates(["doc_id"]))
     own = (lines.select("doc_id", F.explode(F.arrays_zip("hashes", "chars")).alias("line"))
            .filter(F.col("line.chars") >= LINKING_CHARS).select("doc_id", F.col("line.hashes").alias("line")))
@@ -153,7 +153,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated lines cut from ``text``, and their number as ``n_removed_lines``.
 
     Lines count as equal if they differ only in white space at either end.
-    Aligned blocks of fewer than 50 characters stay.  Every column and row is
+    Lines of fewer than 20 characters are cut only within blocks of 50 or more.  Every column and row is
     returned, a document whose lines all repeat with an empty text.  NULL and
     empty texts and rows with a NULL id are left as they are.  Rows that repeat
     an id must repeat the text as well; all of them are cut alike.  A column

@@ -160,6 +160,14 @@ def test_repeated_lines_are_cut_in_any_order_and_number(corpus):
     assert texts == {i: text.rstrip("\n") for i, text in want.items()}
 
 
+def test_a_single_short_line_is_cut_wherever_it_repeats(corpus):
+    # A made-up footer of 30 characters.
+    footer, own = "Share this page with a friend.", [prose(65 + i, 20) for i in range(3)]
+    rows = [(i, text + footer + "\nok") for i, text in enumerate(own)]
+    texts = {r.doc_id: r.text for r in remove_repeated_lines(corpus(rows)).collect()}
+    assert texts == {0: rows[0][1], 1: own[1] + "ok", 2: own[2] + "ok"}
+
+
 def test_repeated_lines_are_cut_from_later_documents_only(corpus):
     block = prose(80, 30)
     own = [prose(81 + i, 20) for i in range(3)]
