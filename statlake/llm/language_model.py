@@ -1,22 +1,21 @@
 """Scoring texts with an n-gram language model stored as a weighted backoff automaton.
 
-The model is learned from word counts of the whole training corpus.  Frequent
-n-grams become states.  From a state, a word that was often seen next leads on
-along an arc with its smoothed probability; any other word takes the failure arc
-to the state of the next shorter history, at the cost of its backoff weight, and
-in the end falls back on the word's own share of the corpus.  One pass over a
-text from left to right carries the state and adds up the log-probabilities.
-
-Words and n-grams are kept in the automaton by their share of all training
-tokens.  Only so many can have a given share, so its size is bounded however
-large the corpus is.  The counts of all other words stay in a table, which is
-joined to the words that the texts use.
+The model is learned from the whole training corpus: every word, and every pair
+and triple of words that occurs at least twice.  N-grams are the states of an
+automaton.  From a state, a word that was seen next leads on along an arc with its
+smoothed probability; any other word takes the failure arc to the state of the
+next shorter history, at the cost of its backoff weight, and in the end falls
+back on the word's own share of the corpus.
+
+The automaton grows with the corpus, so it stays in a table with one row per
+n-gram, found by a hash of its words: how often the n-gram occurs, which gives
+the probability of the arc that leads to it, and its backoff weight as a state.
+Texts are scored many at a time: they ask for the rows of all their n-grams, and
+each group of rows answers the questions that fall to it.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -27,19 +26,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.llm.near_duplicates import mix
 from statlake.llm.texts import RowBuffer, id_remainder, python_rows
 from statlake.operators.grouping import stage
 from statlake.sources.tables import read_input
 
-# At most 1/share words or n-grams can each make up that share of all tokens.
-KNOWN_WORD_SHARE = 1 / 300_000
-HISTORY_WORD_SHARE = 1 / 10_000
-NGRAM_SHARE = 1 / 100_000
+LEAST_COUNT = 2
 DISCOUNT = 0.5
 SMOOTHING = 0.5
-COUNTED_AT_ONCE = 200_000
+# Tokens of the texts that are handled together, and tokens for each group of n-grams.
+CHUNK_TOKENS, GROUP_TOKENS = 500_000, 1_000_000
 END = b"\n"
-OTHER = -1
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -47,162 +44,188 @@ def text_words(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
-def word_key(word: bytes) -> int:
-    """A 64-bit key of a word, signed as Spark stores it."""
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
+def longer(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of the n-grams made of a history and a word, from the keys of both."""
+    return mix(mix(history + np.uint64(1)) + word)
 
 
-@dataclass
-class Automaton:
-    """States for frequent histories.  State 0 has no history and knows every frequent word."""
+def token_chunks(docs: DataFrame) -> DataFrame:
+    """The texts as word keys, many texts to a row.
 
-    word_logs: list[float]
-    after_word: dict[int, int]
-    arcs: dict[tuple[int, int], tuple[int, float]]
-    failure: list[int]
-    backoff: list[float]
-    start: int
+    ``words`` holds the distinct keys of a row, ``places`` the number of each
+    token's key among them, and ``sizes`` the number of tokens of each text.
+    """
+    schema = pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                        *((name, pa.binary()) for name in ("sizes", "words", "places"))])
 
-    @classmethod
-    def build(cls, word_logs: list[float], word_counts: list[int], ngrams: dict[tuple[int, ...], int],
-              end: int | None) -> Automaton:
-        """From each frequent word's own log-probability and count, and the counts of frequent pairs and triples.
-
-        What the discount takes from every count, and what rare n-grams made
-        up, goes to the failure arc, so that the probabilities after each
-        history still add up to one.
-        """
-        following: dict[tuple[int, ...], list[int]] = {}
-        for gram in ngrams:
-            following.setdefault(gram[:-1], []).append(gram[-1])
-        histories = sorted(following, key=lambda h: (len(h), h))
-        states = {(): 0} | {history: i for i, history in enumerate(histories, 1)}
-
-        def longest(history: tuple[int, ...]) -> int:
-            while history not in states:
-                history = history[1:]
-            return states[history]
-
-        model = cls(word_logs, {h[0]: s for h, s in states.items() if len(h) == 1}, {}, [0] * len(states),
-                    [0.0] * len(states), longest((end,)))
-        for history in histories:
-            state, shorter = states[history], longest(history[1:])
-            seen = word_counts[history[0]] if len(history) == 1 else ngrams[history]
-            own = {word: (ngrams[*history, word] - DISCOUNT) / seen for word in following[history]}
-            below = sum(10 ** model.step(shorter, word)[1] for word in own)
-            model.failure[state] = shorter
-            model.backoff[state] = math.log10(max(1 - sum(own.values()), 1e-9) / max(1 - below, 1e-9))
-            for word, chance in own.items():
-                model.arcs[state, word] = (longest((*history, word)[-2:]), math.log10(chance))
-        return model
-
-    def step(self, state: int, word: int) -> tuple[int, float]:
-        """The next state and the log10 probability of ``word``; of an unknown word only the backoff weights."""
-        total = 0.0
-        while state:
-            arc = self.arcs.get((state, word))
-            if arc is not None:
-                return arc[0], total + arc[1]
-            total += self.backoff[state]
-            state = self.failure[state]
-        return (0, total) if word == OTHER else (self.after_word.get(word, 0), total + self.word_logs[word])
-
-    def log_probability(self, words: list[int]) -> float:
-        """Sum of ``step`` over a text, from the state after an end mark."""
-        state, total = self.start, 0.0
-        for word in words:
-            state, chance = self.step(state, word)
-            total += chance
-        return total
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """How often each word occurs in the texts of ``docs``: key, n, and the word itself."""
-    schema = pa.schema([("key", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
+    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, chunk = RowBuffer(schema, 1), TaskContext.get().partitionId() << 32
+        doc_ids, texts, size = [], [], 0
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        def row() -> tuple:
+            words, places = np.unique(np.concatenate(texts), return_inverse=True)
+            sizes = np.fromiter(map(len, texts), np.int32, len(texts))
+            return chunk, doc_ids, sizes.tobytes(), words.tobytes(), places.astype(np.int32).tobytes()
+
+        for doc_id, text in python_rows(batches):
+            found = text_words(text)
+            doc_ids.append(doc_id)
+            texts.append(np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)))
+            size += len(found)
+            if size >= CHUNK_TOKENS:
+                out.rows.append(row())
+                yield from out.batches()
+                doc_ids, texts, size, chunk = [], [], 0, chunk + 1
+        if texts:
+            out.rows.append(row())
+            yield from out.batches()
+
+    return docs.select("doc_id", "text").mapInArrow(
+        tokenize, "chunk long, doc_ids array<long>, sizes binary, words binary, places binary")
+
+
+@dataclass
+class Tokens:
+    """Keys of each token of a chunk, of the word before it, and of the pair and the triple that end with it."""
 
-        def counted() -> pa.RecordBatch:
-            words = list(counts)
-            # Rare words travel as their keys alone; only frequent ones are needed as text.
-            texts = [w if counts[w] > 1 else None for w in words]
-            columns = [pa.array(map(word_key, words), pa.int64()), pa.array(texts, pa.binary()),
-                       pa.array(counts.values(), pa.int64())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays(columns, schema=schema)
+    word: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
+    history: np.ndarray
+    triple: np.ndarray
+    first: np.ndarray
 
-        for (text,) in python_rows(batches):
-            counts.update(text_words(text))
-            if len(counts) >= COUNTED_AT_ONCE:
-                yield counted()
-        if counts:
-            yield counted()
+    @classmethod
+    def read(cls, sizes: bytes, words: bytes, places: bytes) -> Tokens:
+        """An end mark stands before each text; the first token of a text has no history of two words."""
+        word = np.frombuffer(words, np.uint64)[np.frombuffer(places, np.int32)]
+        starts = np.cumsum(np.frombuffer(sizes, np.int32)) - np.frombuffer(sizes, np.int32)
+        before = np.roll(word, 1)
+        before[starts] = xxhash.xxh3_64_intdigest(END)
+        pair = longer(before, word)
+        history = np.roll(pair, 1)
+        first = np.zeros(len(word), bool)
+        first[starts] = True
+        return cls(word, before, pair, history, longer(history, word), first)
+
+
+def group_of(keys: np.ndarray, groups: int) -> np.ndarray:
+    """The group that each key belongs to, as ``pmod`` gives it for keys stored as signed numbers."""
+    return np.mod(keys.view(np.int64), groups)
+
+
+def by_group(keys: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group with the positions of its keys, in rising order."""
+    own = group_of(keys, groups)
+    order = np.argsort(own, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(own[order])) + 1):
+        if len(part):
+            yield int(own[part[0]]), part
+
+
+def count_words(chunks: DataFrame) -> DataFrame:
+    """How often each word occurs: key, n."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, places in python_rows(batches):
+            n = np.bincount(np.frombuffer(places, np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(words, np.int64)), pa.array(n)], names=["key", "n"])
 
-    return (docs.select("text").mapInArrow(count, "key long, word binary, n long")
-            .groupBy("key").agg(F.max("word").alias("word"), F.sum("n").alias("n")))
+    return chunks.select("words", "places").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def count_ngrams(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
-    """Counts of pairs and triples of numbered words within texts: a, b, c, n; ``a`` is -1 for pairs.
+def count_ngrams(chunks: DataFrame, groups: int) -> DataFrame:
+    """Pairs and triples that occur often enough: key, history, last (word), n.
 
-    The first word of a text follows an end mark.
+    For triples, ``shorter_n`` counts the pair without the first word; for pairs it is NULL.
     """
-    size = len(numbers) + 1
-    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+    names = ["before", "word", "history", "n"]
+    schema = pa.schema([("part", pa.int64()), *((name, pa.binary()) for name in names)])
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = RowBuffer(schema, 50)
+        for row in python_rows(batches):
+            tokens = Tokens.read(*row)
+            history = np.where(tokens.first, np.uint64(0), tokens.history)
+            # Sorted by pair, so that equal values lie together and are sent in little space.
+            order = np.lexsort((history, tokens.pair))
+            pair, history = tokens.pair[order], history[order]
+            starts = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (history[1:] != history[:-1])))
+            n = np.diff(np.append(starts, len(pair)))
+            columns = [tokens.before[order][starts], tokens.word[order][starts], history[starts], n]
+            for part, own in by_group(pair[starts], groups):
+                out.rows.append((part, *(column[own].tobytes() for column in columns)))
+                yield from out.batches()
+        yield from out.batches(last=True)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[int] = []
-
-        def counted() -> pa.RecordBatch:
-            w = np.array(waiting, np.int64) + 1
-            pair = np.where((w[:-1] > 0) & (w[1:] > 0), w[:-1] * size + w[1:], 0)
-            triple = np.where((pair[:-1] > 0) & (w[2:] > 0), pair[:-1] * size + w[2:], 0)
-            grams, n = np.unique(np.concatenate([pair[pair > 0], triple[triple > 0]]), return_counts=True)
-            waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
-
-        get = shared.value.get
-        for (text,) in python_rows(batches):
-            waiting += [OTHER, get(END, OTHER)]
-            waiting += [get(word, OTHER) for word in text_words(text)]
-            if len(waiting) >= 10 * COUNTED_AT_ONCE:
-                yield counted()
-        if waiting:
-            yield counted()
-
-    part = [F.expr(f"cast(gram div {size}L div {size}L as int) - 1").alias("a"),
-            F.expr(f"cast(gram div {size}L % {size}L as int) - 1").alias("b"),
-            F.expr(f"cast(gram % {size}L as int) - 1").alias("c")]
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).select(
-        *part, "n")
+    def count(group: pa.Table) -> pa.Table:
+        before, word, history, n = (np.frombuffer(b"".join(group[name].to_pylist()), np.uint64) for name in names)
+        pair = longer(before, word)
+        order = np.lexsort((history, pair))
+        pair, before, word, history, n = (column[order] for column in (pair, before, word, history, n.view(np.int64)))
+        new_pair = np.append(True, pair[1:] != pair[:-1])
+        pairs = np.flatnonzero(new_pair)
+        triples = np.flatnonzero(new_pair | np.append(True, history[1:] != history[:-1]))
+        pair_n, triple_n = np.add.reduceat(n, pairs), np.add.reduceat(n, triples)
+        shorter_n = pair_n[np.cumsum(new_pair)[triples] - 1]
+        keep = (triple_n >= LEAST_COUNT) & (history[triples] != 0)
+        triples, triple_n, shorter_n = triples[keep], triple_n[keep], shorter_n[keep]
+        pairs, pair_n = pairs[pair_n >= LEAST_COUNT], pair_n[pair_n >= LEAST_COUNT]
+        keys = np.concatenate([pair[pairs], longer(history[triples], word[triples])])
+        return pa.table({
+            "key": keys.view(np.int64), "history": np.concatenate([before[pairs], history[triples]]).view(np.int64),
+            "last": np.concatenate([word[pairs], word[triples]]).view(np.int64), "n": np.concatenate([pair_n, triple_n]),
+            "shorter_n": pa.array(np.concatenate([pair_n, shorter_n]), mask=np.arange(len(keys)) < len(pairs))})
+
+    return (chunks.select("sizes", "words", "places")
+            .mapInArrow(deal, f"part long, {', '.join(f'{name} binary' for name in names)}")
+            .groupBy("part").applyInArrow(count, "key long, history long, last long, n long, shorter_n long"))
 
 
 @dataclass
 class LanguageModel:
-    """What texts are scored with: the automaton, its words, and the table of all word counts."""
+    """The automaton as a table (key, n, backoff) of words, pairs and triples, and the size of the training corpus."""
 
-    automaton: Automaton
-    numbers: dict[bytes, int]
-    word_counts: DataFrame
+    ngrams: DataFrame
     tokens: int
     distinct: int
 
+    @property
+    def total(self) -> float:
+        """What the smoothed counts of all words, and of one unseen word, add up to."""
+        return self.tokens + SMOOTHING * (self.distinct + 1)
+
 
 def learn_language_model(docs: DataFrame) -> LanguageModel:
-    """Count all words and frequent n-grams of the texts of ``docs`` (NULL: empty) and build the automaton."""
-    counts = stage(count_words(docs))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = sorted(((r.n, bytes(r.word)) for r in counts.filter(
-        F.col("word").isNotNull() & (F.col("n") >= F.lit(tokens * KNOWN_WORD_SHARE))).collect()), reverse=True)
-    numbers = {word: i for i, (_, word) in enumerate(known)}
-    histories = {word: i for i, (n, word) in enumerate(known) if n >= tokens * HISTORY_WORD_SHARE}
-    ngrams = {((r.b, r.c) if r.a == OTHER else (r.a, r.b, r.c)): r.n
-              for r in count_ngrams(docs, histories).filter(F.col("n") >= F.lit(max(2, tokens * NGRAM_SHARE))).collect()}
-    total = tokens + SMOOTHING * (distinct + 1)
-    automaton = Automaton.build([math.log10((n + SMOOTHING) / total) for n, _ in known], [n for n, _ in known],
-                                ngrams, numbers.get(END))
-    return LanguageModel(automaton, numbers, counts, tokens, distinct)
+    """Count all words and repeated n-grams of the texts of ``docs`` (NULL: empty) and weigh the failure arcs.
+
+    What the discount takes from every count, and what n-grams that occur once
+    made up, goes to the failure arc, so that the probabilities after each
+    history still add up to one.
+    """
+    chunks = stage(token_chunks(docs.select(F.lit(None).cast("long").alias("doc_id"), "text")))
+    words = stage(count_words(chunks))
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    model = LanguageModel(words, tokens, distinct)
+    ngrams = stage(count_ngrams(chunks, tokens // GROUP_TOKENS + 1))
+    pairs, triples = ngrams.filter("shorter_n IS NULL"), ngrams.filter("shorter_n IS NOT NULL")
+
+    def word_counts(key: str, n: str) -> DataFrame:
+        return words.select(F.col("key").alias(key), F.col("n").alias(n))
+
+    own = F.sum(F.col("n") - DISCOUNT).alias("own")
+    after_word = (pairs.join(word_counts("last", "last_n"), "last").groupBy("history")
+                  .agg(own, (F.sum(F.col("last_n") + SMOOTHING) / model.total).alias("below"))
+                  .join(word_counts("history", "seen"), "history").select("history", "own", "seen", "below"))
+    after_pair = (triples.groupBy("history").agg(own, F.sum(F.col("shorter_n") - DISCOUNT).alias("shorter"))
+                  .join(pairs.select(F.col("key").alias("history"), "last", F.col("n").alias("seen")), "history")
+                  .join(word_counts("last", "last_n"), "last")
+                  .select("history", "own", "seen", (F.col("shorter") / F.col("last_n")).alias("below")))
+    least = F.lit(1e-9)
+    backoff = after_word.union(after_pair).select(F.col("history").alias("key"), F.log10(
+        F.greatest(1 - F.col("own") / F.col("seen"), least) / F.greatest(1 - F.col("below"), least)).alias("backoff"))
+    model.ngrams = stage(words.select("key", "n").union(ngrams.select("key", "n")).join(backoff, "key", "left")
+                         .select("key", "n", F.coalesce("backoff", F.lit(0.0)).alias("backoff")))
+    return model
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -214,40 +237,71 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     end mark alone.  Repeated rows and rows with a NULL id are scored like any
     other, and columns other than ``doc_id`` and ``text`` are not looked at.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.automaton, model.numbers))
-    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("base", pa.float64()), ("model", pa.float64()), ("keys", pa.list_(pa.int64())),
-                        ("times", pa.list_(pa.int32()))])
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, numbers = shared.value
-        out, row = RowBuffer(schema, 1_000), TaskContext.get().partitionId() << 40
-        for doc_id, text in python_rows(batches):
-            words = text_words(text)
-            found = [numbers.get(word, OTHER) for word in words]
-            others = Counter(word for word, number in zip(words, found) if number == OTHER)
-            base = sum(automaton.word_logs[number] for number in found if number != OTHER)
-            out.rows.append((row, doc_id, len(words), len(words) - others.total(), base,
-                             automaton.log_probability(found), list(map(word_key, others)), list(others.values())))
-            row += 1
-            yield from out.batches()
+    chunks = stage(token_chunks(docs))
+    groups = max(model.tokens, chunks.count() * CHUNK_TOKENS) // GROUP_TOKENS + 1
+    total, train_tokens = model.total, model.tokens
+
+    def asked(tokens: Tokens) -> np.ndarray:
+        return np.unique(np.concatenate([tokens.word, tokens.before, tokens.pair, tokens.triple[~tokens.first]]))
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = RowBuffer(pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary())]), 50)
+        for chunk, *row in python_rows(batches):
+            keys = asked(Tokens.read(*row))
+            for part, own in by_group(keys, groups):
+                out.rows.append((part, chunk, keys[own].tobytes()))
+                yield from out.batches()
         yield from out.batches(last=True)
 
-    scored = stage(docs.select("doc_id", "text").mapInArrow(
-        score, "row long, doc_id long, n_tokens long, n_known long, base double, model double, "
-               "keys array<long>, times array<int>"))
-    total = model.tokens + SMOOTHING * (model.distinct + 1)
-    seen = F.coalesce(F.col("n"), F.lit(0))
-    others = (scored.select("row", F.explode(F.arrays_zip("keys", "times")).alias("other"))
-              .select("row", F.col("other.keys").alias("key"), F.col("other.times").alias("times"))
-              .join(model.word_counts.select("key", "n"), "key", "left")
-              .groupBy("row").agg(F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("more_known"),
-                                  F.sum(F.col("times") * F.log10((seen + SMOOTHING) / total)).alias("rest")))
-    rest = F.coalesce(F.col("rest"), F.lit(0.0))
-    return scored.drop("keys", "times").join(others, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce(F.col("more_known"), F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), (F.col("base") + rest).alias("base_score"),
-        (F.col("model") + rest).alias("score"))
+    def answer(questions: pa.Table, ngrams: pa.Table) -> pa.Table:
+        known, n, backoff = (ngrams[name].to_numpy() for name in ("key", "n", "backoff"))
+        order = np.argsort(known)
+        # One more entry stands for all that the model does not know.
+        known, n, backoff = known[order], np.append(n[order], 0), np.append(backoff[order], 0.0)
+        rows = []
+        for part, chunk, keys in zip(*(questions[name].to_pylist() for name in ("part", "chunk", "keys"))):
+            keys = np.frombuffer(keys, np.int64)
+            at = np.searchsorted(known, keys)
+            at[np.append(known, 0)[at] != keys] = len(known)
+            rows.append((part, chunk, n[at].tobytes(), backoff[at].tobytes()))
+        columns = zip(*rows) if rows else [[]] * 4
+        return pa.table([pa.array(column, kind) for column, kind in zip(
+            columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], names=["part", "chunk", "n", "backoff"])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,) = texts.to_pylist()
+        tokens = Tokens.read(row["sizes"], row["words"], row["places"])
+        keys = asked(tokens)
+        order = np.concatenate([own for _, own in by_group(keys, groups)])
+        answers = answers.sort_by("part")
+        n, backoff = np.empty(len(keys), np.int64), np.empty(len(keys))
+        n[order] = np.frombuffer(b"".join(answers["n"].to_pylist()), np.int64)
+        backoff[order] = np.frombuffer(b"".join(answers["backoff"].to_pylist()), np.float64)
+        word, before, pair = (np.searchsorted(keys, k) for k in (tokens.word, tokens.before, tokens.pair))
+        history = np.roll(pair, 1)
+        triple_n = np.zeros(len(word), np.int64)
+        triple_n[~tokens.first] = n[np.searchsorted(keys, tokens.triple[~tokens.first])]
+
+        def arc(seen: np.ndarray, of: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+            return np.where(seen > 0, np.log10(np.maximum(seen - DISCOUNT, DISCOUNT) / np.maximum(of, 1)), otherwise)
+
+        base = np.log10((n[word] + SMOOTHING) / total)
+        after_word = arc(n[pair], n[before], backoff[before] + base)
+        after_pair = arc(triple_n, n[history], np.where(tokens.first, 0.0, backoff[history]) + after_word)
+        sizes = np.frombuffer(row["sizes"], np.int32)
+        starts = np.cumsum(sizes) - sizes
+        return pa.table({
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": sizes.astype(np.int64),
+            "n_known": np.add.reduceat((n[word] > 0).astype(np.int64), starts),
+            "train_tokens": np.full(len(sizes), train_tokens, np.int64),
+            "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(after_pair, starts)})
+
+    questions = chunks.select("chunk", "sizes", "words", "places").mapInArrow(ask, "part long, chunk long, keys binary")
+    ngrams = model.ngrams.select(F.pmod("key", F.lit(groups)).cast("long").alias("part"), "key", "n", "backoff")
+    answers = questions.groupBy("part").cogroup(ngrams.groupBy("part")).applyInArrow(
+        answer, "part long, chunk long, n binary, backoff binary")
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def score_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:

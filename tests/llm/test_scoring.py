@@ -9,7 +9,7 @@ import numpy as np
 from made_up_texts import ODD_TEXTS, corpus, prose
 
 from statlake.llm.language_id import byte_grams, identify_languages, learn_languages, number_grams
-from statlake.llm.language_model import Automaton, learn_language_model, score_texts, text_words
+from statlake.llm.language_model import learn_language_model, score_texts, text_words
 from statlake.llm.quality import learn_quality, score_quality
 
 ALPHABETS = {"aa": "abcdefg", "bb": "efghijk", "cc": "éèàùabc"}
@@ -78,8 +78,46 @@ def test_model_of_an_empty_corpus(corpus):
     assert [(r.n_known, r.base_score) for r in score_texts(corpus([(1, "a b")]), model).collect()] == [(0, 0.0)]
 
 
-def test_chances_after_each_state_add_up_to_one():
-    counts = [50, 30, 20]
-    model = Automaton.build([math.log10(n / 100) for n in counts], counts, {(0, 1): 25, (1, 0): 20, (0, 1, 2): 9}, 2)
-    for state in range(len(model.failure)):
-        assert math.isclose(sum(10 ** model.step(state, word)[1] for word in range(3)), 1, rel_tol=1e-9)
+class BruteForceModel:
+    """The same automaton in dictionaries, with every n-gram that occurs at least twice."""
+
+    def __init__(self, texts):
+        tokens = [[b"\n", *text_words(t)] for t in texts]
+        self.words = Counter(w for t in tokens for w in t[1:])
+        grams = Counter(tuple(t[i:i + n]) for t in tokens for n in (2, 3) for i in range(len(t) - n + 1))
+        self.grams = {g: n for g, n in grams.items() if n >= 2}
+        self.total = self.words.total() + 0.5 * (len(self.words) + 1)
+
+    def chance(self, history, word):
+        if not history:
+            return (self.words[word] + 0.5) / self.total
+        seen = self.words[history[0]] if len(history) == 1 else self.grams.get(history, 0)
+        if (*history, word) in self.grams:
+            return (self.grams[*history, word] - 0.5) / seen
+        following = [g[-1] for g in self.grams if g[:-1] == history]
+        left = 1 - sum((self.grams[*history, w] - 0.5) / seen for w in following)
+        return left / (1 - sum(self.chance(history[1:], w) for w in following)) * self.chance(history[1:], word)
+
+    def score(self, text):
+        words = [b"\n", *text_words(text)]
+        return sum(math.log10(self.chance(tuple(words[max(i - 2, 0):i]), words[i])) for i in range(1, len(words)))
+
+
+def test_scores_match_a_brute_force_automaton(corpus, monkeypatch):
+    monkeypatch.setattr("statlake.llm.language_model.CHUNK_TOKENS", 100)
+    monkeypatch.setattr("statlake.llm.language_model.GROUP_TOKENS", 150)
+    rows = [(i, prose(i, 40, "abc").replace("\n", " ")[:150]) for i in range(12)] + [(50 + i, t) for i, t in enumerate(ODD_TEXTS)]
+    rows += [(100 + i, "a b c a b d") for i in range(3)]
+    fresh = [(200, "a b c unseen a b d a"), (201, prose(77, 30, "abc")), (None, "b d a b c")]
+    brute = BruteForceModel([t for _, t in rows])
+    for history in [(b"a",), (b"a", b"b"), (b"\n",), (b"\n", b"a"), (b"c", b"unseen")]:
+        assert math.isclose(sum(brute.chance(history, w) for w in [*brute.words, b"unseen"]), 1, rel_tol=1e-9)
+    got = {r.doc_id: r.score for r in score_texts(corpus(rows + fresh), learn_language_model(corpus(rows))).collect()}
+    assert len(got) == len(rows + fresh)
+    assert all(math.isclose(got[i], brute.score(t), abs_tol=1e-8) for i, t in rows + fresh)
+
+
+def test_rare_ngrams_are_kept_however_large_the_corpus(corpus):
+    rows = [(i, prose(i, 2_000)) for i in range(60)] + [(100 + i, "seldom seen phrase") for i in range(2)]
+    got = {r.doc_id: r for r in score_texts(corpus(rows), learn_language_model(corpus(rows))).collect()}
+    assert got[100].score > got[100].base_score + 5
