@@ -1,9 +1,10 @@
-"""Removing byte strings that also stand in an earlier document, by distributed prefix doubling.
+"""Removing byte strings that also stand in an earlier document, by hashes made by prefix doubling.
 
-Positions are ranked by the string that starts there, and ranks of length n at
-two positions n apart make the rank of length 2n.  Within a text this needs no
-shuffle.  Spark then sorts out which ranks occur in several documents, in
-three steps that each leave fewer positions to the next:
+Each position gets a hash of the string that starts there as its rank, and ranks of
+length n at two positions n apart make the rank of length 2n.  This happens within
+each text and needs no shuffle.  Spark then groups equal ranks to find those that
+occur in several documents, in three steps that each leave fewer positions to the
+next:
 
 1.  At 25 bytes, and only at sampled positions: of the 26 strings of 25 bytes
     inside each 50-byte string, the one of smallest rank.  Equal 50-byte strings
@@ -15,7 +16,7 @@ three steps that each leave fewer positions to the next:
     group takes part, as it is the one that any string of the group starts in first.
 
 A text that repeats an earlier one as a whole is settled before that, so large
-groups of exact copies never enter the sorting.
+groups of exact copies never enter these steps.
 """
 
 from __future__ import annotations
