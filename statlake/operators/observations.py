@@ -12,16 +12,20 @@ group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statlake.functions.values import read_number, sql_read_number
+from statlake.functions.values import is_numeric_value, read_number, sql_read_number
 from statlake.operators.grouping import distinct_rows
 from statlake.operators.refine import HEADER_MARKER, not_header
 from statlake.sources.tables import read_input
 
 # The observation key.
 OBSERVATION_KEY = ["table_code", "NC", "D1C", "D2C", "D3C", "D4C"]
+# The moment that current values are compared with unless another is given.
+RELEASE = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
 def _records(raw: DataFrame) -> DataFrame:
@@ -48,6 +52,37 @@ def latest_values(raw: DataFrame, extra_fields: tuple[str, ...] = (), keep_row_n
         *(["w.row_no"] if keep_row_no else []))
 
 
+def values_as_of(raw: DataFrame, moment: datetime) -> DataFrame:
+    """The current value of every observation as it stood at a moment (UTC, unless it has a time zone)."""
+    return latest_values(raw.filter(F.col("landed_at") < _instant(moment)))
+
+
+def _instant(moment: datetime) -> Column:
+    at = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit(round(at.timestamp() * 1_000_000)))
+
+
+def release_comparison(raw: DataFrame, moment: datetime = RELEASE) -> DataFrame:
+    """How the current values differ from those at an earlier moment, counted per table and period.
+
+    An observation is added (it had no record then), revised (a different
+    number), withdrawn (a number then only), restored (a number now only, though
+    it had a record) or unchanged.  One grouping finds the record that counted
+    then and the one that counts now.
+    """
+    record = F.struct("landed_at", "fetch_id", "row_no", "V")
+    then, now = read_number("then.V"), read_number("now.V")
+    was, is_ = is_numeric_value("was"), is_numeric_value("is")
+    change = (F.when(F.col("then").isNull(), "added").when(was & is_ & (F.col("was") != F.col("is")), "revised")
+              .when(was & ~is_, "withdrawn").when(~was & is_, "restored").otherwise("unchanged"))
+    compared = (
+        _records(raw).groupBy(*OBSERVATION_KEY)
+        .agg(F.max(F.when(F.col("landed_at") < _instant(moment), record)).alias("then"), F.max(record).alias("now"))
+        .withColumn("was", then).withColumn("is", now).withColumn("change", change))
+    return compared.groupBy("table_code", "D2C").agg(*[
+        F.count_if(F.col("change") == kind).alias(kind) for kind in ("added", "revised", "withdrawn", "restored", "unchanged")])
+
+
 def late_revisions(raw: DataFrame) -> DataFrame:
     """Observations whose value changed between their first and latest landing."""
     order = ["landed_at", "fetch_id", "row_no"]
@@ -138,6 +173,11 @@ def late_revision_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_revisions(_raw(spark, data_dir))
 
 
+def release_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has changed in the current values since the start of 2025."""
+    return release_comparison(_raw(spark, data_dir))
+
+
 def revision_magnitude_by_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revision counts and sizes per aggregate table."""
     return revision_magnitude(late_revisions(_raw(spark, data_dir)))
@@ -193,6 +233,22 @@ FROM j WHERE first_value IS NOT NULL AND latest_value IS NOT NULL AND NOT isnan(
   AND NOT isnan(latest_value) AND first_value <> latest_value
 """
 
+# Changes since the start of 2025 as SQL over the landed records.
+_THEN_SQL = LATEST_VALUE_PER_KEY_SQL.replace("FROM raw_records WHERE", "FROM raw_records WHERE landed_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' AND")
+RELEASE_COMPARISON_SQL = f"""
+WITH now_ AS ({LATEST_VALUE_PER_KEY_SQL}), then_ AS ({_THEN_SQL}),
+c AS (
+  SELECT p.table_code, p.D2C, v.table_code IS NULL AS new, p.value AS b, v.value AS a,
+         coalesce(NOT isnan(p.value), false) AS is_, coalesce(NOT isnan(v.value), false) AS was
+  FROM now_ p LEFT JOIN then_ v ON {_KEY_JOIN})
+SELECT table_code, D2C, count(*) FILTER (WHERE new) AS added,
+       count(*) FILTER (WHERE was AND is_ AND a <> b) AS revised,
+       count(*) FILTER (WHERE was AND NOT is_) AS withdrawn,
+       count(*) FILTER (WHERE NOT new AND NOT was AND is_) AS restored,
+       count(*) FILTER (WHERE NOT new AND ((was AND is_ AND a = b) OR (NOT was AND NOT is_))) AS unchanged
+FROM c GROUP BY table_code, D2C
+"""
+
 REVISION_MAGNITUDE_BY_TABLE_SQL = f"""
 WITH rev AS ({LATE_REVISION_REPORT_SQL})
 SELECT table_code, count(*) AS revised_keys, avg(abs(relative_change)) AS mean_abs_relative_change,

@@ -2,8 +2,9 @@
 
 A response can be landed when its HTTP status is 200 and its body is a JSON
 array of one or more objects.  Bodies are parsed once, on the executors, with
-``from_json`` into an array of string maps, so every value keeps the text it
-was sent with.  Repeated deliveries of one fetch are landed once.
+``from_json`` into an array of string maps, so every text value stays as it was
+sent; numbers sent without quotes are written in Spark's own way (1.50 as 1.5).
+Repeated deliveries of one fetch are landed once.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlake.operators.grouping import distinct_rows
+from statlake.operators.grouping import distinct_rows, stage
 
 # Record keys the values API sends, in the order it sends them.
 EXPECTED_KEYS = ["NC", "NN", "MC", "MN", "V", "D1C", "D1N", "D2C", "D2N", "D3C", "D3N", "D4C", "D4N"]
@@ -44,6 +45,11 @@ def _closed(body: Column, fields: str) -> Column:
     return F.from_json(F.concat(F.lit('{"r":'), body, F.lit(',"end":"1"}')), f"{fields}end string")
 
 
+def _one_value(body: Column) -> Column:
+    """Whether a body holds a single JSON value: with one more element after it, it makes a list of two."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def _rejection_reason(parsed: Column) -> Column:
     status = F.col("http_status")
     body = F.col("body")
@@ -54,7 +60,7 @@ def _rejection_reason(parsed: Column) -> Column:
         .when(status != 200, F.lit("http_error"))
         .when(body.isNull() | body.rlike(r"^\s*$"), F.lit("empty_body"))
         .when(valid_records, F.lit(None).cast("string"))
-        .when(_closed(body, "")["end"].isNull(), F.lit("malformed_json"))
+        .when(_closed(body, "")["end"].isNull() | ~_one_value(body), F.lit("malformed_json"))
         .when(F.try_parse_json(body).isNull() & (F.trim(body) != "null"), F.lit("malformed_json"))
         .when(length.isNull(), F.lit("not_array"))
         .when(length == 0, F.lit("empty_array"))
@@ -73,7 +79,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return (
         unique_responses(responses)
         .withColumn("__parsed", parsed)
-        .withColumn("records", F.when(F.col("__parsed.end").isNotNull(), F.col("__parsed.r")))
+        .withColumn("records", F.when(F.col("__parsed.end").isNotNull() & _one_value(F.col("body")), F.col("__parsed.r")))
         .drop("__parsed")
         .withColumn("reason", _rejection_reason(F.col("records")))
     )
@@ -132,7 +138,7 @@ def parse_payload_records(responses: DataFrame, keys: list[str] | None = None) -
     Columns: fetch_id, row_no, then one column per key.  When ``keys`` is not
     given they are discovered from the bodies (see ``bronze_records``).
     """
-    rows, _ = bronze_records(responses, keys)
+    rows, _ = bronze_records(responses, keys, stage(classify_responses(responses).drop("body")))
     return rows.drop("table_code")
 
 

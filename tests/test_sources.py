@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statlake.plans import incremental
 from statlake.sources import http, landing
-from statlake.sources.payloads import classify_responses
+from statlake.sources.payloads import classify_responses, parse_payload_records
 from statlake.sources.tables import append_table, read_input, read_table, write_table
 
 
@@ -51,13 +51,18 @@ def test_quarantine_lists_each_invalid_fetch(spark, odd_dir):
 
 def test_bodies_with_text_after_the_array_are_malformed(spark):
     # Made-up bodies: one complete array, and arrays with something behind them or cut short.
-    bodies = ['[{"V":"1"}]', ' [{"V":"1"}]\n', '[{"V":"1"}] trailing', '[{"V":"1"}][{"V":"2"}]', '[{"V":"1"}]]', '[{"V":"1"},', "{}", "[]"]
+    bodies = ['[{"V":"1"}]', ' [{"V":"1"}]\n', '[{"V":"1"}] trailing', '[{"V":"1"}][{"V":"2"}]', '[{"V":"1"}]]', '[{"V":"1"},', "{}", "[]",
+              '[{"V":"1"}],"x":1', '[{"V":"1"}],"r":[{"V":"2"}]', '[{"V":"1"}],[{"V":"2"}]']
     rows = [(i, "u", "t", None, 200, b, 1) for i, b in enumerate(bodies)]
     responses = spark.createDataFrame(rows, "fetch_id long, url string, table_code string, requested_at timestamp, "
                                             "http_status int, body string, elapsed_ms int")
     reasons = {r["fetch_id"]: r["reason"] for r in classify_responses(responses).collect()}
     assert reasons == {0: None, 1: None, 2: "malformed_json", 3: "malformed_json", 4: "malformed_json",
-                       5: "malformed_json", 6: "not_array", 7: "empty_array"}
+                       5: "malformed_json", 6: "not_array", 7: "empty_array", 8: "malformed_json", 9: "malformed_json",
+                       10: "malformed_json"}
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert parse_payload_records(responses).collect() == [(0, 0, "1"), (1, 0, "1")]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
 
 
 def test_a_replayed_first_batch_is_not_stored_again(spark):
