@@ -4,7 +4,7 @@ Request URLs are built from the table catalog, one per table and territorial
 level, and fetched on the executors with ``mapInPandas``: the URL list is
 spread over partitions so many requests run in parallel, and nothing but the
 responses' metadata and bodies leaves the tasks.  Every request has a
-timeout, and is repeated after a pause when the server is busy or failing;
+time limit, and is repeated after a pause when that passes or the server is busy or failing;
 what still fails becomes a row with a NULL or error status and a message, so
 one bad endpoint never stops the others.
 """
@@ -15,7 +15,7 @@ import time
 import urllib.error
 import urllib.request
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -29,10 +29,14 @@ DEFAULT_BASE_URL = "https://stats.example.org/values"
 TIMEOUT_CONF = "statlake.api.timeoutSeconds"
 DEFAULT_TIMEOUT = 30.0
 # Tries per request, and the pause before the second one; it doubles each time.
-ATTEMPTS, PAUSE_SECONDS = 4, 1.0
+ATTEMPTS, PAUSE_SECONDS = 3, 1.0
+MOST_TASKS = 10_000
 
 RESPONSE_SCHEMA = ("fetch_id long, url string, table_code string, requested_at timestamp, http_status int, body string, "
-                   "elapsed_ms int, error string")
+                   "elapsed_ms int, error string, attempts int")
+
+# Answers a request within a time limit (see ``fetch_urls``).
+Answer = Callable[[dict, float], tuple[int | None, str | None]]
 
 
 def request_urls(catalog: DataFrame, base_url: str) -> DataFrame:
@@ -46,52 +50,66 @@ def request_urls(catalog: DataFrame, base_url: str) -> DataFrame:
         F.col("variables"), F.lit("/p/all")).alias("url"))
 
 
-def _fetch(url: str, timeout: float) -> dict:
-    started = time.monotonic()
-    requested_at = datetime.now(timezone.utc).replace(tzinfo=None)
-    row = {"fetch_id": uuid.uuid4().int >> 65, "url": url, "requested_at": requested_at, "http_status": None, "body": None,
-           "elapsed_ms": None, "error": None}
+def http_answer(request: dict, timeout: float) -> tuple[int | None, str | None]:
+    """Status and body of the answer to ``request["url"]``; both None if none came in time."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as response:
-            row["http_status"] = response.status or 200
-            row["body"] = response.read().decode("utf-8", errors="replace")
+        with urllib.request.urlopen(request["url"], timeout=timeout) as response:
+            return response.status or 200, response.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as exc:
-        row["http_status"] = exc.code
-        row["body"] = exc.read().decode("utf-8", errors="replace")
-    except Exception as exc:
-        row["error"] = f"{type(exc).__name__}: {exc}"
-        return row
-    row["elapsed_ms"] = int((time.monotonic() - started) * 1000)
-    return row
-
-
-def _fetch_patiently(url: str, timeout: float, attempts: int = ATTEMPTS, pause: float = PAUSE_SECONDS) -> dict:
-    """The response of the first try that is not answered with 429 or 5xx, or of the last one."""
-    for attempt in range(attempts):
-        row = _fetch(url, timeout)
+        return exc.code, exc.read().decode("utf-8", errors="replace")
+    except (TimeoutError, urllib.error.URLError) as exc:
+        if isinstance(exc, TimeoutError) or isinstance(exc.reason, TimeoutError):
+            return None, None
+        raise
+
+
+def ask_patiently(request: dict, answer: Answer = http_answer, timeout: float = DEFAULT_TIMEOUT,
+                  attempts: int = ATTEMPTS, pause: float = PAUSE_SECONDS) -> dict:
+    """The response to a request, which is repeated after a timeout, a 429 or a 5xx up to ``attempts`` times in all."""
+    for attempt in range(1, attempts + 1):
+        started = time.monotonic()
+        row = {"requested_at": datetime.now(timezone.utc).replace(tzinfo=None), "http_status": None, "body": None,
+               "elapsed_ms": None, "error": None, "attempts": attempt}
+        try:
+            row["http_status"], row["body"] = answer(request | {"attempt": attempt}, timeout)
+        except Exception as exc:
+            row["error"] = f"{type(exc).__name__}: {exc}"
+            return row
         status = row["http_status"]
-        if attempt == attempts - 1 or status is None or (status != 429 and status < 500):
-            break
-        time.sleep(pause * 2 ** attempt)
+        if status is not None:
+            row["elapsed_ms"] = int((time.monotonic() - started) * 1000)
+            if status != 429 and not 500 <= status <= 599:
+                return row
+        if attempt < attempts:
+            time.sleep(pause * 2 ** (attempt - 1))
     return row
 
 
-def fetch_urls(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT, partitions: int | None = None) -> DataFrame:
+def fetch_urls(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT, partitions: int | None = None,
+               answer: Answer = http_answer, attempts: int = ATTEMPTS, pause: float = PAUSE_SECONDS) -> DataFrame:
     """Fetch every (table_code, url) row on the executors; one response row per URL.
 
-    Each response gets a random ``fetch_id`` and is handed on as it arrives,
-    so a task holds one body at a time.  Requests are sent whenever the result
-    is computed; write it before using it twice (see ``landing.land_from_api``).
+    Each URL is a task of its own (up to MOST_TASKS; ``partitions`` sets another
+    number), so a lost task repeats few requests.  Responses are handed on as they
+    arrive, and a task holds one body at a time.  Requests are sent whenever the
+    result is computed; write it before using it twice (see ``landing.land_from_api``).
+
+    ``answer`` is the source: it takes a request and a time limit and returns a
+    status and a body, both None after a timeout.  The request is a dictionary of
+    the row's columns and the number of the ``attempt``.  A response has the
+    row's ``fetch_id``, or a random one if there is none.
     """
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for code, url in zip(batch["table_code"], batch["url"]):
-                row = pd.DataFrame([_fetch_patiently(url, timeout) | {"table_code": code}])
+            for request in batch.to_dict("records"):
+                named = {"fetch_id": request.get("fetch_id", uuid.uuid4().int >> 65), "url": request["url"],
+                         "table_code": request["table_code"]}
+                row = pd.DataFrame([named | ask_patiently(request, answer, timeout, attempts, pause)])
                 yield row.astype({"http_status": "Int32", "elapsed_ms": "Int32"})
 
-    spread = urls.repartition(partitions) if partitions else urls
-    return spread.mapInPandas(fetch_batches, RESPONSE_SCHEMA)
+    tasks = partitions or min(max(urls.count(), 1), MOST_TASKS)
+    return urls.repartition(tasks).mapInPandas(fetch_batches, RESPONSE_SCHEMA)
 
 
 def api_source_fetch_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,12 +160,47 @@ def test_fetched_responses_can_be_landed(spark):
     assert len({r["fetch_id"] for r in [*bronze, *rejected]}) == 3
 
 
-def test_busy_servers_are_asked_again(monkeypatch):
-    # Made-up statuses instead of a server.
-    for statuses, want in [([429, 503, 200, 200], 200), ([404, 200], 404), ([500] * 9, 500), ([None, 200], None)]:
-        left = iter(statuses)
-        monkeypatch.setattr(http, "_fetch", lambda url, timeout: {"http_status": next(left)})
-        assert http._fetch_patiently("u", 1, attempts=4, pause=0)["http_status"] == want
+def test_busy_and_silent_servers_are_asked_again():
+    # Made-up statuses instead of a server; None is a timeout.
+    cases = [([429, 503, 200, 200], 200, 3), ([404, 200], 404, 1), ([500] * 9, 500, 4), ([None, 200], 200, 2), ([None] * 9, None, 4),
+             ([600, 200], 600, 1)]
+    for statuses, want, tries in cases:
+        got = http.ask_patiently({}, lambda request, timeout: (statuses[request["attempt"] - 1], None), attempts=4, pause=0)
+        assert (got["http_status"], got["attempts"]) == (want, tries)
+
+    def unknown_host(request, timeout):
+        raise OSError("no such host")
+
+    got = http.ask_patiently({}, unknown_host, pause=0)
+    assert got["attempts"] == 1 and "no such host" in got["error"]
+
+
+def test_fetched_answers_are_landed_or_set_aside(spark):
+    # Made-up answers: the status of each attempt, and the body that comes with 200.
+    answers = {1: ([503, 200], '[{"V":"Valor"},{"V":"1"}]'), 2: ([None, None, None], None), 3: ([404], None), 4: ([200], "[]")}
+
+    def answer(request, timeout):
+        statuses, body = answers[request["fetch_id"]]
+        status = statuses[request["attempt"] - 1]
+        return status, body if status == 200 else None
+
+    requests = spark.createDataFrame([(i, "t", f"u{i}") for i in answers], "fetch_id long, table_code string, url string")
+    root = fresh()
+    got = landing.fetch_to_bronze(requests, root + "/bronze", root + "/rejected", answer, pause=0).collect()
+    assert {r.fetch_id: tuple(r[3:]) for r in got} == {
+        1: (2, "landed", 2), 2: (3, "timeout", 0), 3: (1, "http_error", 0), 4: (1, "empty_array", 0)}
+
+
+def test_archive_gives_the_rows_of_the_bodies(spark, odd_dir):
+    responses = read_input(spark, odd_dir, "api_responses").filter("http_status = 200 AND body IS NOT NULL")
+    root = fresh()
+    (responses.dropDuplicates(["fetch_id"]).select("body", "table_code", "fetch_id").write
+     .partitionBy("table_code", "fetch_id").text(root + "/archive"))
+    got = landing.land_archive(spark, root + "/archive", root + "/bronze", root + "/rejected")
+    want = landing.land_responses(responses, root + "/other", root + "/other_rejected")
+    assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    rejected = [sorted(map(str, read_table(spark, root + name).collect())) for name in ("/rejected", "/other_rejected")]
+    assert rejected[0] == rejected[1] != []
 
 
 def test_request_urls_from_catalog(spark, small_dir):
