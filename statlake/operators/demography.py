@@ -185,13 +185,14 @@ def dependency_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependency_ratio(_current(spark, data_dir))
 
 
-_RES = f"""
+# Resolved values (``res``) as the head of an SQL query over the landed records.
+RESOLVED_VALUES_SQL = f"""
 WITH lv AS ({LATEST_WITH_CATEGORY_SQL}),
 res AS (SELECT D3C, NC, D1C, D2C, arg_min(value, table_code) AS value FROM lv
         WHERE D4C IS NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY ALL)
 """
 
-PER_CAPITA_INDICATOR_SQL = f"""{_RES},
+PER_CAPITA_INDICATOR_SQL = f"""{RESOLVED_VALUES_SQL},
 v AS (SELECT res.* FROM res JOIN variable_dictionary d ON d.var_code = res.D3C AND d.additive
       WHERE res.D3C <> '2101'),
 p AS (SELECT * FROM res WHERE D3C = '2101')
@@ -201,7 +202,7 @@ FROM v LEFT JOIN p ON v.NC IS NOT DISTINCT FROM p.NC AND v.D1C IS NOT DISTINCT F
  AND v.D2C IS NOT DISTINCT FROM p.D2C
 """
 
-NATURAL_INCREASE_SQL = f"""{_RES},
+NATURAL_INCREASE_SQL = f"""{RESOLVED_VALUES_SQL},
 g AS (SELECT NC, D1C, D2C, max(value) FILTER (WHERE D3C = '2304') AS births,
              max(value) FILTER (WHERE D3C = '2305') AS deaths, max(value) FILTER (WHERE D3C = '2101') AS pop
       FROM res GROUP BY ALL)
@@ -210,7 +211,7 @@ SELECT NC, D1C, D2C, births, deaths, births - deaths AS natural_increase,
 FROM g WHERE births IS NOT NULL OR deaths IS NOT NULL
 """
 
-DEMOGRAPHIC_BALANCE_CHECK_SQL = f"""{_RES},
+DEMOGRAPHIC_BALANCE_CHECK_SQL = f"""{RESOLVED_VALUES_SQL},
 g AS (SELECT NC, D1C, CAST(D2C AS INTEGER) AS year, max(value) FILTER (WHERE D3C = '2101') AS pop,
              max(value) FILTER (WHERE D3C = '2304') AS b, max(value) FILTER (WHERE D3C = '2305') AS d,
              max(value) FILTER (WHERE D3C = '2306') AS m

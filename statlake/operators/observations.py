@@ -17,8 +17,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statlake.functions.values import is_numeric_value, read_number, sql_read_number
-from statlake.operators.grouping import distinct_rows
+from statlake.functions.values import is_numeric_value, is_year_code, read_number, sql_read_number
+from statlake.operators.grouping import distinct_rows, join_small
 from statlake.operators.refine import HEADER_MARKER, not_header
 from statlake.sources.tables import read_input
 
@@ -116,6 +116,44 @@ def revision_magnitude(revisions: DataFrame) -> DataFrame:
     )
 
 
+def revision_bias(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Mean signed revision of the values of each table and year that more than one fetch has delivered.
+
+    Above zero, first releases ran low; below zero, they ran high.  Values that
+    should not be negative but are count as errors, and their keys are left out.
+    """
+    record = F.struct("landed_at", "fetch_id", "row_no", "V")
+    ends = (
+        _records(raw).filter(is_year_code("D2C")).groupBy(*OBSERVATION_KEY)
+        .agg(F.min(record).alias("first"), F.max(record).alias("latest"),
+             (F.min("fetch_id") < F.max("fetch_id")).alias("revisited"))
+        .filter("revisited")
+        .select("table_code", "D2C", "D3C", read_number("first.V").alias("first"), read_number("latest.V").alias("latest"))
+        .filter(is_numeric_value("first") & is_numeric_value("latest") & (F.col("first") != 0)))
+    signed = dictionary.filter("may_be_negative").select(F.col("var_code").alias("__signed"), F.lit(True).alias("signed"))
+    kept = join_small(ends, signed, [("D3C", "__signed")], materialize=False).filter(
+        F.col("signed") | (F.least("first", "latest") >= 0))
+    return kept.groupBy("table_code", "D2C").agg(
+        F.count("*").alias("observations"), F.count_if(F.col("latest") > F.col("first")).alias("raised"),
+        F.count_if(F.col("latest") < F.col("first")).alias("lowered"),
+        F.avg((F.col("latest") - F.col("first")) / F.abs("first")).alias("mean_revision"))
+
+
+def cross_table_conflicts(current: DataFrame) -> DataFrame:
+    """Observations that several tables publish with different current values, with the newest of these."""
+    same = ["NC", "D1C", "D2C", "D3C", "D4C"]
+    comparable = current.filter(is_numeric_value("value") & F.col("NC").isNotNull() & F.col("D1C").isNotNull()
+                                & F.col("D2C").isNotNull() & F.col("D3C").isNotNull())
+    newest_first = F.struct(-F.unix_micros("landed_at"), "table_code", "value")
+    compared = comparable.groupBy(*same).agg(
+        F.count("*").alias("tables"), F.min("value").alias("lowest"), F.max("value").alias("highest"),
+        F.min(newest_first).alias("newest"))
+    return compared.filter("lowest < highest").select(
+        *same, "tables", "lowest", "highest",
+        F.try_divide(F.col("highest") - F.col("lowest"), F.abs("lowest")).alias("relative_spread"),
+        F.col("newest.table_code").alias("newest_table"), F.col("newest.value").alias("newest_value"))
+
+
 def conflicting_keys(raw: DataFrame) -> DataFrame:
     """Keys whose latest landing time holds more than one distinct value text (NULL included)."""
     texts = _records(raw).groupBy(*OBSERVATION_KEY, "landed_at", "V").agg(F.count(F.lit(1)).alias("n"))
@@ -183,6 +221,16 @@ def revision_magnitude_by_table_job(spark: SparkSession, data_dir: str) -> DataF
     return revision_magnitude(late_revisions(_raw(spark, data_dir)))
 
 
+def series_revision_bias_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether first releases run high or low, per table and year."""
+    return revision_bias(_raw(spark, data_dir), read_input(spark, data_dir, "variable_dictionary"))
+
+
+def cross_table_value_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations whose current value differs between tables."""
+    return cross_table_conflicts(latest_values(_raw(spark, data_dir)))
+
+
 def conflicting_duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys whose latest landing is ambiguous."""
     return conflicting_keys(_raw(spark, data_dir))
@@ -257,6 +305,31 @@ SELECT table_code, count(*) AS revised_keys, avg(abs(relative_change)) AS mean_a
 FROM rev GROUP BY table_code
 """
 
+# Mean revisions as SQL over the landed records.
+SERIES_REVISION_BIAS_SQL = f"""
+WITH r AS (SELECT * FROM raw_records WHERE V IS DISTINCT FROM 'Valor' AND regexp_full_match(D2C, '[0-9]{{4}}')),
+e AS (SELECT {_KEY}, {sql_read_number("arg_min(coalesce(V, ''), (landed_at, fetch_id, row_no))")} AS a,
+             {sql_read_number("arg_max(coalesce(V, ''), (landed_at, fetch_id, row_no))")} AS b
+      FROM r GROUP BY {_KEY} HAVING count(DISTINCT fetch_id) > 1)
+SELECT table_code, D2C, count(*) AS observations, count(*) FILTER (WHERE b > a) AS raised,
+       count(*) FILTER (WHERE b < a) AS lowered, avg((b - a) / abs(a)) AS mean_revision
+FROM e LEFT JOIN variable_dictionary ON D3C = var_code
+WHERE a IS NOT NULL AND b IS NOT NULL AND NOT isnan(a) AND NOT isnan(b) AND a <> 0
+  AND ((a >= 0 AND b >= 0) OR coalesce(may_be_negative, false))
+GROUP BY table_code, D2C
+"""
+
+# Values that differ between tables as SQL over the landed records.
+CROSS_TABLE_VALUE_CONFLICTS_SQL = f"""
+WITH c AS (SELECT * FROM ({LATEST_VALUE_PER_KEY_SQL}) WHERE value IS NOT NULL AND NOT isnan(value) AND NC IS NOT NULL
+           AND D1C IS NOT NULL AND D2C IS NOT NULL AND D3C IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY NC, D1C, D2C, D3C, D4C ORDER BY landed_at DESC, table_code) AS newest FROM c)
+SELECT NC, D1C, D2C, D3C, D4C, count(*) AS tables, min(value) AS lowest, max(value) AS highest,
+       CASE WHEN min(value) <> 0 THEN (max(value) - min(value)) / abs(min(value)) END AS relative_spread,
+       max(table_code) FILTER (WHERE newest = 1) AS newest_table, max(value) FILTER (WHERE newest = 1) AS newest_value
+FROM n GROUP BY NC, D1C, D2C, D3C, D4C HAVING min(value) < max(value)
+"""
+
 CONFLICTING_DUPLICATE_KEYS_SQL = f"""
 WITH r AS (SELECT * FROM raw_records WHERE V IS DISTINCT FROM 'Valor'),
 m AS (SELECT *, max(landed_at) OVER (PARTITION BY {_KEY}) AS last_at FROM r)
