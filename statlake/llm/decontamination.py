@@ -5,7 +5,8 @@ common.  Where a document has such a run, a window of the item's length is laid
 over it.  Windows and items get a 64-bit SimHash of their words.  Two hashes that
 differ in at most R bits agree on at least one of R + 1 blocks of bits, so a join
 on these blocks finds all items within that radius.  What remains is compared
-exactly, by the five-word runs in common, weighted by their length.
+exactly, by the words in common, weighted by their length: a changed word then
+costs its own weight only, and not that of the five runs it stands in.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from statlake.operators.grouping import sized_for_join, stage
 from statlake.sources.tables import read_input
 
 RUN_WORDS = 5
-RADIUS = 11
+# With one word in ten changed, 9 bits differ on average, and more than 15 for one passage in fifty.
+RADIUS = 15
 SIMILARITY = 0.8
 
 
@@ -52,15 +54,17 @@ def hash_blocks(simhash_column: str) -> Column:
 
 
 def weighted_similarity(a: str, b: str) -> Column:
-    """Characters of the five-word runs that two word arrays share, over those of all their runs."""
-    def runs(words: str) -> Column:
-        return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - (RUN_WORDS - 1)),
-                                            lambda i: F.array_join(F.slice(words, i, RUN_WORDS), " ")))
+    """Characters of the words that two word arrays share, repeated words included, over the average of both."""
+    def weight(words: Column) -> Column:
+        return F.aggregate(words, F.lit(0), lambda total, word: total + F.length(word))
 
-    def weight(found: Column) -> Column:
-        return F.aggregate(found, F.lit(0), lambda total, run: total + F.length(run))
+    def numbered(words: str) -> Column:
+        """Each word with how many times it stood before, so that repeats are told apart."""
+        return F.transform(words, lambda word, i: F.struct(word.alias("word"), F.size(F.filter(
+            F.slice(words, F.lit(1), i), lambda other: other == word)).alias("n")))
 
-    return weight(F.array_intersect(runs(a), runs(b))) / weight(F.array_union(runs(a), runs(b)))
+    shared = F.transform(F.array_intersect(numbered(a), numbered(b)), lambda found: found["word"])
+    return 2 * weight(shared) / (weight(F.col(a)) + weight(F.col(b)))
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:

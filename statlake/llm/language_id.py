@@ -10,7 +10,7 @@ fewest bits wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -203,20 +203,25 @@ def identify_languages(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFr
         predict, "doc_id long, lang_pred string, score double, bits_per_byte double")
 
 
-def documents_in_known_languages(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with all their columns.
+def documents_in_known_languages(docs: DataFrame, trees: dict[str, ContextTree],
+                                 languages: Collection[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, or one of the chosen ``languages``.
 
-    Rejected are texts that give ``und``, and texts that no learned language
-    describes better than an even choice among all bytes would.
+    All columns are kept, and ``lang`` is set to the language found.  Rejected are
+    texts that give ``und``, and texts that no learned language describes better
+    than an even choice among all bytes would.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = predict_texts((text for text, in python_rows([batch.select(["text"])])), shared.value)
-            yield batch.filter(pa.array([bits is not None and bits < 8 for _, _, bits in found], pa.bool_()))
+            found = [(lang, bits is not None and bits < 8 and (languages is None or lang in languages)) for lang, _, bits in
+                     predict_texts((text for text, in python_rows([batch.select(["text"])])), shared.value)]
+            named = batch.set_column(batch.schema.get_field_index("lang"), "lang", pa.array([n for n, _ in found], pa.string()))
+            yield named.filter(pa.array([kept for _, kept in found], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None).cast("string"))
+    return labelled.mapInArrow(keep, labelled.schema)
 
 
 def identify_languages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     removed = repeated_lines(docs).select(F.col("doc_id").alias("__cut_id"), F.col("positions").alias("__cut"))
     joined = docs.drop("n_removed_lines").join(removed, F.col("doc_id") == F.col("__cut_id"), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__cut", i)), "\n")
+    # The text is split once, and the lines that stay are picked by position.
+    kept = F.transform(F.array(F.split("text", "\n")), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__cut"), lambda i: F.get(lines, i)), "\n"))[0]
     return joined.withColumn("text", F.when(F.col("__cut").isNull(), F.col("text")).otherwise(kept)).withColumn(
         "n_removed_lines", F.coalesce(F.size("__cut"), F.lit(0))).drop("__cut_id", "__cut")
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -22,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from tokenizers import Tokenizer
 
 from statlake.llm.texts import RowBuffer, python_rows
 from statlake.sources.tables import read_input
@@ -31,13 +33,44 @@ OPEN_WINDOWS = 32
 END_OF_DOCUMENT = 0
 # How byte-level BPE splits a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of so many blanks, or of so many other characters, are not given to the faster encoder.
+LONG_RUN = 10_000
 PIECES = pa.schema([(name, pa.int64()) for name in (
     "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")])
 
 
-def byte_tokenizer(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer of a vocabulary; strings that name special tokens are ordinary text to it."""
-    return tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+class TokenEncoder:
+    """The ids that a byte-level BPE tokenizer (``definition``, its JSON file as text) gives to texts.
+
+    ``tiktoken`` finds them several times faster than ``tokenizers``, but doesn't
+    know special tokens and fails on very long runs of blanks.  Texts with any of
+    these, or with a word as long, are left to ``tokenizers``.
+    """
+
+    def __init__(self, definition: str):
+        parsed = json.loads(definition)
+        special = [token["content"] for token in parsed["added_tokens"]]
+        self.exact = Tokenizer.from_str(definition)
+        self.fast = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, special_tokens={}, mergeable_ranks=byte_ranks(
+            {token: i for token, i in parsed["model"]["vocab"].items() if token not in special}))
+        self.unusual = re.compile("|".join([*map(re.escape, special), rf"(?<!\s)\s{{{LONG_RUN}}}", rf"(?<!\S)\S{{{LONG_RUN}}}"]))
+
+    def __call__(self, text: str) -> list[int]:
+        if self.unusual.search(text):
+            return self.exact.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The ids of a vocabulary by the bytes of its tokens; ids rise in merge order, so they serve as merge ranks.
+
+    The file writes each byte as one printable character: printable Latin-1
+    characters stand for themselves, the other bytes follow from U+0100 on.
+    """
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(b): b for b in plain}
+    byte_of.update({chr(0x100 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))})
+    return {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
 
 
 class OpenWindows:
@@ -86,21 +119,21 @@ class OpenWindows:
             yield from self._close(pieces)
 
 
-def pack_documents(docs: DataFrame, ranks: dict[bytes, int], sequence_tokens: int = SEQUENCE_TOKENS,
+def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS,
                    open_windows: int = OPEN_WINDOWS) -> DataFrame:
     """Every token of every document, as pieces placed in sequences of at most ``sequence_tokens`` ids.
 
-    ``ranks`` is the vocabulary of a byte-level BPE tokenizer.  Each
-    document ends with id 0; a NULL or empty text is that id alone, and a
+    ``tokenizer`` is the definition of a byte-level BPE tokenizer (see
+    ``tokenizer_definition``).  Each document ends with id 0; a NULL or empty text is that id alone, and a
     document with a NULL id is packed like any other.  Repeated rows are
     packed as often as they occur, and an empty table gives no pieces.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
 
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_tokenizer(vocabulary.value).encode_ordinary
+        encode = TokenEncoder(definition.value)
         windows = OpenWindows(sequence_tokens, open_windows, TaskContext.get().partitionId() << 40)
         out = RowBuffer(PIECES)
         for doc_id, text in python_rows(batches):
@@ -113,23 +146,12 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], sequence_tokens: in
     return docs.select("doc_id", "text").mapInArrow(pack, from_arrow_schema(PIECES))
 
 
-def byte_vocabulary(path: str | None = None) -> dict[bytes, int]:
-    """Token bytes and ids of a byte-level BPE tokenizer file, by default byte_bpe_50k.json in TOKENIZER_DIR.
-
-    The file writes each byte as one printable character: printable Latin-1
-    characters stand for themselves, the other bytes follow from U+0100 on.
-    Its ids rise in merge order, so they serve as merge ranks.
-    """
+def tokenizer_definition(path: str | None = None) -> str:
+    """The contents of a tokenizer file, by default byte_bpe_50k.json in TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        definition = json.load(f)
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    byte_of = {chr(b): b for b in plain}
-    byte_of.update({chr(0x100 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))})
-    special = {token["content"] for token in definition["added_tokens"]}
-    return {bytes(byte_of[c] for c in token): i
-            for token, i in definition["model"]["vocab"].items() if token not in special}
+        return f.read()
 
 
 def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, packed into sequences of at most 1024 tokens."""
-    return pack_documents(read_input(spark, data_dir, "documents"), byte_vocabulary())
+    return pack_documents(read_input(spark, data_dir, "documents"), tokenizer_definition())

@@ -178,3 +178,10 @@ def test_repeated_lines_are_cut_from_later_documents_only(corpus):
     assert set(corpus(rows).columns) < set(got.columns)
     texts = {r.doc_id: r.text for r in got.collect()}
     assert texts == dict(rows) | {2: own[1], 5: ""}
+
+
+def test_cutting_lines_takes_time_in_proportion_to_their_number(corpus):
+    # Made-up lines; a search for each line among all cut ones would take minutes.
+    lines = "".join(f"line number {i} of a long table of contents\n" for i in range(100_000))
+    texts = {r.doc_id: r.text for r in remove_repeated_lines(corpus([(1, lines), (2, "own\n" + lines + "end")])).collect()}
+    assert texts == {1: lines, 2: "own\nend"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from made_up_texts import ODD_TEXTS, corpus, prose
 
 from statlake.llm.decontamination import benchmark_passages
 from statlake.llm.neighbours import nearest_neighbours
-from statlake.llm.packing import byte_vocabulary, pack_documents
+from statlake.llm.packing import pack_documents, tokenizer_definition
 
 
 def test_neighbours_match_brute_force(spark, monkeypatch):
@@ -45,20 +46,36 @@ def test_benchmark_passages(spark, corpus):
     assert benchmark_passages(corpus(rows).limit(0), spark.createDataFrame(items, "item_id long, text string")).isEmpty()
 
 
+def test_changed_passages_are_found(spark, corpus):
+    draw = random.Random(6)
+
+    def changed(text: str) -> str:
+        """``text`` with one word in ten replaced, at random places."""
+        words = text.split()
+        for i in draw.sample(range(len(words)), max(1, len(words) // 10)):
+            words[i] = "".join(draw.choices("klmnopqrst", k=draw.randint(2, 6)))
+        return " ".join(words)
+
+    items = {i: prose(2_000 + i, 16 + i % 44) for i in range(220)}
+    rows = [(i, prose(3_000 + i, 40) + changed(text) + " " + prose(4_000 + i, 40)) for i, text in items.items()]
+    rows += [(1_000 + i, prose(5_000 + i, 150)) for i in range(200)]
+    got = benchmark_passages(corpus(rows), spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id for r in got) and len(got) >= 0.95 * len(items)
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
-    return byte_vocabulary()
+    return tokenizer_definition()
 
 
 def test_packing_places_every_token_once(corpus, vocabulary):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = [(i, prose(i, 7 * i + 1)) for i in range(40)] + [(100 + i, t) for i, t in enumerate(ODD_TEXTS)]
-    rows += [(200, " two  spaces\n\n and \t tabs's "), (201, "日本語 <|endoftext|>")]
+    rows += [(200, " two  spaces\n\n and \t tabs's "), (201, "日本語 <|endoftext|>"), (202, "a" + " " * 2_000_000 + "b"), (203, "ab" * 20_000)]
     pieces = pack_documents(corpus(rows).coalesce(2), vocabulary, sequence_tokens=64, open_windows=4).toPandas()
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -77,7 +94,9 @@ def test_pipeline_drops_copies_and_leaks_and_keeps_clean_documents(spark, tmp_pa
 
     clean = [(i, prose(i, 80)) for i in range(19)] + [(19, prose(19, 80).replace("\n", " "))]
     item = prose(500, 40)
-    rows = [*clean, (30, clean[3][1]), (31, "other " + clean[19][1]), (32, prose(40, 50) + item), (33, None), (34, "12 !")]
+    near = clean[5][1].split()
+    near[20::25] = ["changed"] * len(near[20::25])
+    rows = [*clean, (29, " ".join(near)), (30, clean[3][1]), (31, "other " + clean[19][1]), (32, prose(40, 50) + item), (33, None), (34, "12 !")]
     columns = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([(i, t, "aa", "s", len(t or "")) for i, t in rows], columns).write.parquet(
         f"{tmp_path}/documents.parquet")
@@ -86,5 +105,7 @@ def test_pipeline_drops_copies_and_leaks_and_keeps_clean_documents(spark, tmp_pa
     for _, apply in corpus_pipeline.STAGES[:-1]:
         docs = apply(spark, docs, str(tmp_path))
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-    assert sorted(r.doc_id for r in docs.collect()) == list(range(20))
+    assert sorted(r.doc_id for r in docs.collect()) == list(range(20)) and {r.lang for r in docs.collect()} == {"aa"}
+    labelled = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.keep_known_languages(spark, labelled, str(tmp_path), ["bb"]).isEmpty()
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(20))
