@@ -7,6 +7,8 @@ more than the stage that was running.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from statlake.llm.decontamination import benchmark_passages
 from statlake.llm.language_id import documents_in_known_languages, learn_languages
 from statlake.llm.line_dedup import remove_repeated_lines
 from statlake.llm.near_duplicates import near_duplicate_groups
-from statlake.llm.packing import byte_vocabulary, pack_documents
+from statlake.llm.packing import pack_documents, tokenizer_definition
 from statlake.operators.grouping import sized_for_join, stage
 from statlake.sources.tables import read_input
 
@@ -23,9 +25,13 @@ def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     return docs.join(sized_for_join(doc_ids.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a text in one of the languages the table is labelled with."""
-    return documents_in_known_languages(docs, learn_languages(docs))
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str,
+                         languages: Collection[str] | None = None) -> DataFrame:
+    """Write each text's language to ``lang`` and drop documents in none, or in none of the chosen ``languages``.
+
+    The languages known are those that the table is labelled with.
+    """
+    return documents_in_known_languages(docs, learn_languages(docs), languages)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +43,11 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near-duplicates."""
-    return _without(docs, near_duplicate_groups(docs).filter("NOT kept"))
+    """Keep the document of smallest id in each group with 80 % of their two-word shingles in common.
+
+    A copy with one word in 25 changed still has 85 % of them, but only 67 % of five-word ones.
+    """
+    return _without(docs, near_duplicate_groups(docs, words=2).filter("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,7 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize what is left and pack it into training sequences."""
-    return pack_documents(docs, byte_vocabulary())
+    return pack_documents(docs, tokenizer_definition())
 
 
 STAGES = [
