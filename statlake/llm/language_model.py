@@ -241,6 +241,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     groups = max(model.tokens, chunks.count() * CHUNK_TOKENS) // GROUP_TOKENS + 1
     total, train_tokens = model.total, model.tokens
 
+    answer_schema = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("size", pa.int64()),
+                               *((name, pa.binary()) for name in ("found", "n", "weighted", "weights"))])
+
     def asked(tokens: Tokens) -> np.ndarray:
         return np.unique(np.concatenate([tokens.word, tokens.before, tokens.pair, tokens.triple[~tokens.first]]))
 
@@ -256,27 +259,36 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def answer(questions: pa.Table, ngrams: pa.Table) -> pa.Table:
         known, n, backoff = (ngrams[name].to_numpy() for name in ("key", "n", "backoff"))
         order = np.argsort(known)
-        # One more entry stands for all that the model does not know.
-        known, n, backoff = known[order], np.append(n[order], 0), np.append(backoff[order], 0.0)
+        known, n, backoff = known[order], n[order], backoff[order]
         rows = []
         for part, chunk, keys in zip(*(questions[name].to_pylist() for name in ("part", "chunk", "keys"))):
             keys = np.frombuffer(keys, np.int64)
             at = np.searchsorted(known, keys)
-            at[np.append(known, 0)[at] != keys] = len(known)
-            rows.append((part, chunk, n[at].tobytes(), backoff[at].tobytes()))
-        columns = zip(*rows) if rows else [[]] * 4
-        return pa.table([pa.array(column, kind) for column, kind in zip(
-            columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], names=["part", "chunk", "n", "backoff"])
+            found = np.append(known, 0)[at] == keys
+            found[at == len(known)] = False
+            # Most n-grams are unknown, and most others, such as all triples, have no weight: one bit tells each.
+            weights = backoff[at[found]]
+            rows.append((part, chunk, len(keys), np.packbits(found).tobytes(), n[at[found]].tobytes(),
+                         np.packbits(weights != 0).tobytes(), weights[weights != 0].tobytes()))
+        columns = zip(*rows) if rows else [[]] * len(answer_schema)
+        return pa.table([pa.array(column, field.type) for column, field in zip(columns, answer_schema)], schema=answer_schema)
+
+    def answered(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Count and backoff weight of each key of a question, 0 where there is none."""
+        n, backoff = np.zeros(row["size"], np.int64), np.zeros(row["size"])
+        found = np.flatnonzero(np.unpackbits(np.frombuffer(row["found"], np.uint8), count=row["size"]))
+        n[found] = np.frombuffer(row["n"], np.int64)
+        weighted = np.unpackbits(np.frombuffer(row["weighted"], np.uint8), count=len(found)).astype(bool)
+        backoff[found[weighted]] = np.frombuffer(row["weights"], np.float64)
+        return n, backoff
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         (row,) = texts.to_pylist()
         tokens = Tokens.read(row["sizes"], row["words"], row["places"])
         keys = asked(tokens)
         order = np.concatenate([own for _, own in by_group(keys, groups)])
-        answers = answers.sort_by("part")
         n, backoff = np.empty(len(keys), np.int64), np.empty(len(keys))
-        n[order] = np.frombuffer(b"".join(answers["n"].to_pylist()), np.int64)
-        backoff[order] = np.frombuffer(b"".join(answers["backoff"].to_pylist()), np.float64)
+        n[order], backoff[order] = map(np.concatenate, zip(*map(answered, answers.sort_by("part").to_pylist())))
         word, before, pair = (np.searchsorted(keys, k) for k in (tokens.word, tokens.before, tokens.pair))
         history = np.roll(pair, 1)
         triple_n = np.zeros(len(word), np.int64)
@@ -299,7 +311,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     questions = chunks.select("chunk", "sizes", "words", "places").mapInArrow(ask, "part long, chunk long, keys binary")
     ngrams = model.ngrams.select(F.pmod("key", F.lit(groups)).cast("long").alias("part"), "key", "n", "backoff")
     answers = questions.groupBy("part").cogroup(ngrams.groupBy("part")).applyInArrow(
-        answer, "part long, chunk long, n binary, backoff binary")
+        answer, "part long, chunk long, size long, found binary, n binary, weighted binary, weights binary")
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
