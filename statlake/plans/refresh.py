@@ -172,7 +172,8 @@ def refine_per_table(records: DataFrame, destination: str,
     """
     spark = records.sparkSession
     silver = silver_rows(records, table_fields)
-    version = write_table(silver, destination, "replace", partition_by=["Cod_Tabela"])
+    # Gathered by table, so that a table gets few files; Spark splits one that is much larger than others.
+    version = write_table(silver.hint("rebalance", "Cod_Tabela"), destination, "replace", partition_by=["Cod_Tabela"])
     landed = {r[0] for r in silver.select("Cod_Tabela").distinct().collect()}
     for code in [r[0] for r in records.select("table_code").distinct().collect()]:
         if code not in landed:

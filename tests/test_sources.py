@@ -105,16 +105,14 @@ def test_append_after_a_failed_attempt(spark, small_dir):
 def test_revision_merge_is_idempotent(spark, small_dir):
     raw = read_input(spark, small_dir, "raw_records")
     responses = read_input(spark, small_dir, "api_responses")
-    path = fresh() + "/current"
-    write_table(incremental.current_from_records(raw), path, "replace")
+    path = fresh()
+    incremental.store_current(raw, path)
     once = incremental.upsert_responses(path, responses, raw.select("fetch_id"))
     rows_once = sorted(map(str, once.collect()))
+    assert once.select("table_code", "NC", "D1C", "D2C", "D3C", "D4C").distinct().count() == len(rows_once)
+    assert len(rows_once) >= incremental.current_from_records(raw).count()
     twice = incremental.upsert_responses(path, responses, raw.select("fetch_id"))
     assert sorted(map(str, twice.collect())) == rows_once
-    keys = once.select("table_code", "NC", "D1C", "D2C", "D3C", "D4C")
-    assert keys.distinct().count() == once.count()
-    stored_keys = incremental.current_from_records(raw).count()
-    assert once.count() >= stored_keys
 
 
 def test_merge_prefers_later_time(spark):
