@@ -7,12 +7,15 @@ response bodies are parsed once on the executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.functions.values import read_number, sql_read_number
 from statlake.operators.grouping import join_small, null_safe_condition
 from statlake.operators.refine import not_header
+from statlake.sources.http import DEFAULT_BASE_URL
 from statlake.sources.payloads import EXPECTED_KEYS, classify_responses, record_maps, records_of
 from statlake.sources.tables import read_input
 
@@ -22,6 +25,8 @@ URL_LEVEL = r"/n([0-9]+)(/|$|\?)"
 URL_VARIABLES = r"/v/([^/?]+)"
 URL_PERIODS = r"/p/([^/?]+)"
 ANY_VALUE = "all"
+# The most values to ask for in one request.
+VALUES_PER_REQUEST = 20_000
 
 
 def value_symbols(raw: DataFrame) -> DataFrame:
@@ -44,22 +49,63 @@ def unit_consistency(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     return joined.select("D3C", "MC", "rows", known.alias("in_dictionary"), matches.alias("matches_unit"))
 
 
-def catalog_coverage(catalog: DataFrame, raw: DataFrame) -> DataFrame:
-    """Series (level, variable, year) each catalog table promises against those landed."""
+def expected_series(catalog: DataFrame) -> DataFrame:
+    """Every series (level, variable, year) that the catalog says its tables publish."""
     years = F.transform(F.sequence(F.col("first_period").cast("int"), F.col("last_period").cast("int")),
                         lambda y: y.cast("string"))
-    expected = (
-        catalog.select("table_code", F.explode(F.array_distinct("levels")).alias("NC"),
-                       F.array_distinct("variable_codes").alias("vars"), years.alias("years"))
+    return (
+        catalog.select("table_code", F.explode(F.array_distinct(F.array_compact("levels"))).alias("NC"),
+                       F.array_distinct(F.array_compact("variable_codes")).alias("vars"), years.alias("years"))
         .select("table_code", "NC", F.explode("vars").alias("D3C"), "years")
         .select("table_code", "NC", "D3C", F.explode("years").alias("D2C"))
-        .withColumn("__expected", F.lit(True))
     )
-    landed = (
+
+
+def landed_series(raw: DataFrame) -> DataFrame:
+    """Every series with a landed record."""
+    return (
         raw.filter(not_header("V") & F.col("NC").isNotNull() & F.col("D3C").isNotNull() & F.col("D2C").isNotNull())
         .select("table_code", "NC", "D3C", "D2C").distinct()
-        .withColumn("__landed", F.lit(True))
     )
+
+
+def fetch_plan(catalog: DataFrame, raw: DataFrame, municipalities: DataFrame, states: DataFrame, base_url: str = DEFAULT_BASE_URL,
+               most_values: int = VALUES_PER_REQUEST) -> DataFrame:
+    """The requests that bring the landed records up to the catalog: one table, level and variable each, and some years.
+
+    A series is due if it has not landed or its table was updated since.  A
+    request asks for as many due years as ``most_values`` values allow, but at
+    least one; a year has one value for each territory of the level.
+    """
+    outdated = refresh_candidates(catalog, raw).select("table_code", F.lit(True).alias("outdated"))
+    series = ["table_code", "NC", "D3C", "D2C"]
+    expected = expected_series(catalog).distinct()
+    missing = expected.join(landed_series(raw), series, "leftanti")
+    due = missing.union(expected.join(outdated, "table_code", "leftsemi")).distinct()
+    counts = {"6": municipalities.count(), "3": states.count(), "2": states.select("region_code").distinct().count()}
+    territories = reduce(lambda other, level: F.when(F.col("NC") == level, counts[level]).otherwise(other), counts, F.lit(1))
+    at_once = F.greatest(F.floor(F.lit(most_values) / F.greatest(territories, F.lit(1))), F.lit(1)).cast("int")
+    # The years of one series are few, whatever the number of tables.
+    years = due.groupBy("table_code", "NC", "D3C").agg(F.sort_array(F.collect_list(F.col("D2C").cast("int"))).alias("due"))
+    requests = years.select("*", F.explode(F.sequence(F.lit(1), F.size("due"), at_once)).alias("start")).select(
+        "table_code", F.col("NC").alias("level"), F.col("D3C").alias("variable_code"), F.slice("due", F.col("start"), at_once).alias("due"))
+    return requests.select(
+        "table_code", "level", "variable_code", F.col("due")[0].alias("first_year"), F.element_at("due", -1).alias("last_year"),
+        F.size("due").alias("years"), F.concat(
+            F.lit(base_url.rstrip("/") + "/t/"), "table_code", F.lit("/n"), "level", F.lit("/all/v/"), "variable_code",
+            F.lit("/p/"), F.array_join(F.col("due").cast("array<string>"), ",")).alias("url"))
+
+
+def catalog_fetch_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that are due for all tables of the catalog."""
+    return fetch_plan(*(read_input(spark, data_dir, name) for name in (
+        "stat_tables", "raw_records", "municipalities", "state_registry")))
+
+
+def catalog_coverage(catalog: DataFrame, raw: DataFrame) -> DataFrame:
+    """Series (level, variable, year) each catalog table promises against those landed."""
+    expected = expected_series(catalog).withColumn("__expected", F.lit(True))
+    landed = landed_series(raw).withColumn("__landed", F.lit(True))
     keys = ["table_code", "NC", "D3C", "D2C"]
     side = landed.select(*[F.col(k).alias(f"__{k}") for k in keys], "__landed")
     both = expected.join(side, null_safe_condition(expected, side, [(k, f"__{k}") for k in keys]), "full")
@@ -220,3 +266,27 @@ SELECT s.table_code, s.updated_at, l.last_landed_at,
 FROM stat_tables s LEFT JOIN l ON l.table_code = s.table_code
 WHERE l.last_landed_at IS NULL OR s.updated_at > l.last_landed_at
 """
+
+# Requests that are due, as SQL; every year of a request has the same number of values.
+CATALOG_FETCH_PLAN_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT table_code, level, variable_code, year
+  FROM (SELECT table_code, unnest(levels) AS level, variable_codes, first_period, last_period FROM stat_tables),
+       (SELECT unnest(range(1900, 2101)) AS year), (SELECT var_code AS variable_code FROM variable_dictionary)
+  WHERE level IS NOT NULL AND list_contains(variable_codes, variable_code)
+    AND year BETWEEN CAST(first_period AS INTEGER) AND CAST(last_period AS INTEGER)),
+l AS (SELECT DISTINCT table_code, NC AS level, D3C AS variable_code, D2C FROM raw_records WHERE V IS DISTINCT FROM 'Valor'),
+due AS (
+  SELECT e.*, CASE level WHEN '6' THEN (SELECT count(*) FROM municipalities) WHEN '3' THEN (SELECT count(*) FROM state_registry)
+                         WHEN '2' THEN (SELECT count(DISTINCT region_code) FROM state_registry) ELSE 1 END AS size
+  FROM e WHERE table_code IN (SELECT table_code FROM ({REFRESH_CANDIDATES_SQL}))
+    OR NOT EXISTS (SELECT 1 FROM l WHERE l.table_code = e.table_code AND l.level = e.level
+                   AND l.variable_code = e.variable_code AND l.D2C = CAST(e.year AS VARCHAR))),
+n AS (SELECT *, (row_number() OVER (PARTITION BY table_code, level, variable_code ORDER BY year) - 1)
+             // greatest(20000 // greatest(size, 1), 1) AS request FROM due)
+SELECT table_code, level, variable_code, CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year,
+       CAST(count(*) AS INTEGER) AS years,
+       'https://stats.example.org/values/t/' || table_code || '/n' || level || '/all/v/' || variable_code || '/p/'
+         || string_agg(year, ',' ORDER BY year) AS url
+FROM n GROUP BY table_code, level, variable_code, request
+"""
