@@ -29,12 +29,23 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str
 # Folders this process staged, so that it can remove them again (and nothing else).
 _STAGED: list[str] = []
 
+# Has Spark delete the shuffle files of an execution as soon as it ends.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(df: DataFrame) -> DataFrame:
-    """``df`` written once to the cluster's checkpoint folder and read back, cutting its lineage."""
+    """``df`` written once to the cluster's checkpoint folder and read back, cutting its lineage.
+
+    Nothing needs the shuffles behind the written rows any more, so their files are deleted at once.
+    """
     spark = df.sparkSession
     folder = f"{checkpoint_dir(spark).rstrip('/')}/statlake-staged/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     _STAGED.append(folder)
     return spark.read.parquet(folder)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statlake.operators import indicators, refine
 from statlake.sources.tables import read_input
-from statlake.operators.grouping import attach_group_aggregates, distinct_rows, fits_broadcast
+from statlake.operators.grouping import SHUFFLE_CLEANUP_CONF, attach_group_aggregates, distinct_rows, fits_broadcast, stage
 from statlake.session import BROADCAST_ROWS_CONF
 
 
@@ -84,3 +84,9 @@ def test_side_tables_are_measured_in_bytes(spark):
         assert not fits_broadcast(rows) and fits_broadcast(rows.drop("v"))
     finally:
         spark.conf.unset("statlake.broadcast.maxBytes")
+
+
+def test_staging_keeps_the_rows_and_the_session_setting(spark):
+    staged = stage(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count())
+    assert {r["k"]: r["count"] for r in staged.collect()} == {k: 15 if k < 2 else 14 for k in range(7)}
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == "false"
