@@ -13,7 +13,7 @@ from statlake.llm.components import connected_components
 from statlake.llm.line_dedup import aligned_lines, remove_repeated_lines
 from statlake.llm.near_duplicates import PLACES, near_duplicate_groups, shingle_set, signatures_of
 from statlake.llm.repeated_bytes import remove_repeated_bytes
-from statlake.llm.repeated_passages import best_chains, repeated_passages
+from statlake.llm.repeated_passages import agreeing_words, best_chains, repeated_passages
 
 
 def changed(text: str, every: int) -> str:
@@ -131,6 +131,43 @@ def test_a_passage_that_a_document_holds_twice_is_reported_twice(corpus):
     assert np.allclose(found, [(20, 0, 60), (120, 0, 60)], atol=2)
 
 
+def test_a_passage_is_found_whose_halves_stand_in_earlier_documents(corpus):
+    words = prose(75, 60).split()
+    other = [*words[:30], "changed", *words[31:]]
+    rows = [(1, " ".join(words[:30]) + " " + prose(1, 40)), (2, prose(2, 40) + " ".join(words[31:])),
+            (3, prose(3, 20) + " ".join(words)), (4, " ".join(other) + " " + prose(4, 20))]
+    found = repeated_passages(corpus(rows)).collect()
+    assert [(r.doc_id, r.source_id, r.start) for r in found] == [(4, 3, 0)] and found[0].n_words >= 60
+
+
+@pytest.mark.parametrize("common", [1, 16])
+def test_repeated_windows_match_brute_force(corpus, monkeypatch, common):
+    monkeypatch.setattr("statlake.llm.repeated_passages.COMMON", common)
+    passages = [prose(400 + i, 55 + 5 * i) for i in range(4)]
+    rows = [(i, prose(i, 15 + i) + passages[i % 4] + prose(500 + i, 10) + passages[i * i % 3]) for i in range(24)]
+    rows += [(30 + i, t) for i, t in enumerate(ODD_TEXTS)]
+    texts = {i: (text or "").split() for i, text in rows}
+    first = {}
+    for i, words in sorted(texts.items()):
+        for at in range(len(words) - 49):
+            first.setdefault(tuple(words[at:at + 50]), i)
+    want = {(i, at + k) for i, words in texts.items() for at in range(len(words) - 49)
+            if first[tuple(words[at:at + 50])] < i for k in range(50)}
+    found = repeated_passages(corpus([*rows, rows[5]])).collect()
+    got = {(r.doc_id, r.start + k) for r in found for k in range(r.n_words)}
+    assert want <= got and len(got - want) < len(want) / 20
+    for r in found:
+        own = texts[r.doc_id][r.start:r.start + r.n_words]
+        other = texts[r.source_id][r.source_start:r.source_start + r.source_words]
+        codes = {word: code for code, word in enumerate({*own, *other})}
+        agree = agreeing_words(*(np.array([codes[w] for w in part]) for part in (own, other)))
+        assert r.source_id < r.doc_id and r.similarity <= agree / max(len(own), len(other)) + 1e-9
+
+
+def test_passages_of_an_empty_table(corpus):
+    assert repeated_passages(corpus([(1, "a")]).limit(0)).collect() == []
+
+
 def test_best_chain_skips_a_match_out_of_order():
     assert next(best_chains([(0, 10, 1), (8, 18, 1), (12, 2, 1), (16, 26, 1)])) == [(0, 10, 1), (8, 18, 1), (16, 26, 1)]
 
