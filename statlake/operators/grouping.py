@@ -50,18 +50,30 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def remove_staged(spark) -> int:
-    """Delete the folders ``stage`` wrote in this process; call once their queries have run."""
+def _remove(spark, folders: list[str]) -> int:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
-    while _STAGED:
-        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+    for folder in folders:
+        _STAGED.remove(folder)
+        path = jvm.org.apache.hadoop.fs.Path(folder)
         if path.getFileSystem(conf).delete(path, True):
             removed += 1
     return removed
 
 
+def remove_staged(spark) -> int:
+    """Delete the folders ``stage`` wrote in this process; call once their queries have run."""
+    return _remove(spark, list(_STAGED))
+
+
+def discard_staged(*tables: DataFrame) -> int:
+    """Delete the folders of single tables that ``stage`` returned, once nothing reads them any more."""
+    files = [table.inputFiles()[0] for table in tables]
+    names = {file.rsplit("/", 2)[-2] for file in files}
+    return _remove(tables[0].sparkSession, [folder for folder in _STAGED if folder.rsplit("/", 1)[-1] in names])
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured number and size of ``rows`` are within the limits for a broadcast.
 

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from statlake.operators import indicators, refine
 from statlake.sources.tables import read_input
-from statlake.operators.grouping import SHUFFLE_CLEANUP_CONF, attach_group_aggregates, distinct_rows, fits_broadcast, stage
+from statlake.operators.grouping import (
+    SHUFFLE_CLEANUP_CONF,
+    attach_group_aggregates,
+    discard_staged,
+    distinct_rows,
+    fits_broadcast,
+    stage,
+)
 from statlake.session import BROADCAST_ROWS_CONF
 
 
@@ -90,3 +97,9 @@ def test_staging_keeps_the_rows_and_the_session_setting(spark):
     staged = stage(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count())
     assert {r["k"]: r["count"] for r in staged.collect()} == {k: 15 if k < 2 else 14 for k in range(7)}
     assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == "false"
+
+
+def test_discarding_a_staged_table_leaves_others(spark):
+    kept, gone = stage(spark.range(5)), stage(spark.range(6).limit(0))
+    assert discard_staged(gone) == 1
+    assert kept.count() == 5
