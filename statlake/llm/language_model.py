@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from statlake.llm.near_duplicates import mix
 from statlake.llm.texts import RowBuffer, id_remainder, python_rows
-from statlake.operators.grouping import stage
+from statlake.operators.grouping import discard_staged, stage
 from statlake.sources.tables import read_input
 
 LEAST_COUNT = 2
@@ -225,6 +225,7 @@ def learn_language_model(docs: DataFrame) -> LanguageModel:
         F.greatest(1 - F.col("own") / F.col("seen"), least) / F.greatest(1 - F.col("below"), least)).alias("backoff"))
     model.ngrams = stage(words.select("key", "n").union(ngrams.select("key", "n")).join(backoff, "key", "left")
                          .select("key", "n", F.coalesce("backoff", F.lit(0.0)).alias("backoff")))
+    discard_staged(chunks, words, ngrams)
     return model
 
 
