@@ -23,7 +23,8 @@ from statlake.operators.grouping import stage
 from statlake.sources.tables import read_input
 
 NEIGHBOURS = 5
-QUERY_BLOCK = 1_024
+# Each candidate is sent once for each block of queries, so these are large and compared in parts.
+QUERY_BLOCK, QUERIES_AT_ONCE = 8_192, 1_024
 CANDIDATE_BLOCK = 4_096
 PAIRS_AT_ONCE = 1 << 16
 
@@ -131,7 +132,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOU
             .withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
     right = vector_blocks(asked, QUERY_BLOCK, query_blocks, "q")
     copied = right.withColumn("c_block", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))))
-    tiles = left.join(copied, (left.q_block == copied.q_block) & (left.c_block == copied.c_block)
+    # Spark can't foresee how much the copies add up to, and would send them all through the driver.
+    tiles = left.join(copied.hint("merge"), (left.q_block == copied.q_block) & (left.c_block == copied.c_block)
                       & (left.c_dim == copied.q_dim)).select("q_ids", "q_data", "c_ids", "c_data")
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -140,11 +142,14 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOU
             for i in range(batch.num_rows):
                 q_ids, q_data, c_ids, c_data = (batch.column(j)[i].as_py() for j in range(4))
                 query_ids, ids = np.frombuffer(q_ids, "<i8"), np.frombuffer(c_ids, "<i8")
-                found = list(nearest_in_tile(query_ids, np.frombuffer(q_data, "<f8").reshape(len(query_ids), -1),
-                                             ids, np.frombuffer(c_data, "<f8").reshape(len(ids), -1), k))
-                if found:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
+                asked_for = np.frombuffer(q_data, "<f8").reshape(len(query_ids), -1)
+                searched_in = np.frombuffer(c_data, "<f8").reshape(len(ids), -1)
+                for at in range(0, len(query_ids), QUERIES_AT_ONCE):
+                    part = slice(at, at + QUERIES_AT_ONCE)
+                    found = list(nearest_in_tile(query_ids[part], asked_for[part], ids, searched_in, k))
+                    if found:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
     best = tiles.mapInArrow(search, "query_id long, vec_id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

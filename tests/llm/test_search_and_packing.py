@@ -34,6 +34,17 @@ def test_neighbours_match_brute_force(spark, monkeypatch):
     assert np.allclose([r[3] for r in got], [r[3] for r in want], atol=1e-11)
 
 
+def test_neighbours_are_not_sent_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr("statlake.llm.neighbours.CANDIDATE_BLOCK", 16)
+    drawn = np.random.default_rng(6).normal(size=(90, 4)).tolist()
+    vectors = spark.createDataFrame(list(enumerate(drawn)), "vec_id long, embedding array<double>")
+    whole = nearest_neighbours(vectors, vectors)
+    assert "Broadcast" not in whole._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr("statlake.llm.neighbours.QUERIES_AT_ONCE", 7)
+    in_parts = nearest_neighbours(vectors, vectors).collect()
+    assert len(in_parts) == 450 and sorted(r[:3] for r in in_parts) == sorted(r[:3] for r in whole.collect())
+
+
 def test_benchmark_passages(spark, corpus):
     items = [(1, prose(1, 30)), (2, prose(2, 45)), (3, "too short item"), (4, None), (None, prose(3, 20)), (1, prose(1, 30))]
     almost = prose(2, 45).split(" ")
