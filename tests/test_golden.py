@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from statlake.operators import indicators, quality, refine
 from statlake.sources.tables import read_input
@@ -101,3 +104,15 @@ def test_share_does_not_shuffle_silver(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_equal_shares_are_divided_among_tasks(spark):
+    share = spark.range(4_000).select("id", F.when(F.col("id") < 10, F.col("id").cast("double")).alias("Percentual_nacional"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = indicators.sort_by_share(share).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert max(Counter(r["task"] for r in rows).values()) < 2_000
+    assert [r["Percentual_nacional"] for r in rows[:11]] == [9.0, 8.0, 7.0, 6.0, 5.0, 4.0, 3.0, 2.0, 1.0, 0.0, None]
