@@ -52,6 +52,15 @@ def test_distinct_rows_fallback(spark, no_broadcast):
     assert _rows(distinct_rows(df, ["a", "b"])) == _rows(df.distinct())
 
 
+def test_distinct_rows_shuffles_by_the_copy_key_alone(spark, no_broadcast):
+    df = spark.createDataFrame([(1, 1, "x"), (1, 1, "x"), (1, 1, "y"), (None, 1, "x"), (None, 1, "x")], "a int, b int, c string")
+    found = distinct_rows(df, ["a", "b"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(a" in plan
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert found.count() == 3
+
+
 def test_group_aggregates_with_null_keys(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), (None, 5.0), (None, None)], "k string, v double")
     got = _rows(attach_group_aggregates(df, ["k"], {"total": F.sum("v")}))
