@@ -61,6 +61,15 @@ def test_distinct_rows_shuffles_by_the_copy_key_alone(spark, no_broadcast):
     assert found.count() == 3
 
 
+def test_large_group_tables_are_joined_without_sorting(spark, no_broadcast):
+    df = spark.createDataFrame([(1, 2.0), (1, 3.0), (None, 4.0), (None, 5.0)], "g int, v double")
+    found = attach_group_aggregates(df, ["g"], {"total": F.sum("v")})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Broadcast" not in plan
+    assert _rows(found) == _rows(spark.createDataFrame(
+        [(1, 2.0, 5.0), (1, 3.0, 5.0), (None, 4.0, 9.0), (None, 5.0, 9.0)], "g int, v double, total double"))
+
+
 def test_group_aggregates_with_null_keys(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), (None, 5.0), (None, None)], "k string, v double")
     got = _rows(attach_group_aggregates(df, ["k"], {"total": F.sum("v")}))
