@@ -27,3 +27,14 @@ def test_matches_sql(spark, data_dir, job, sql):
 
 def test_vintage_history_matches_sql(spark, data_dir):
     assert_same_rows(obs.revision_vintage_history_job(spark, data_dir), obs.REVISION_VINTAGE_HISTORY_SQL, data_dir)
+
+
+@pytest.mark.parametrize("job", [
+    obs.latest_value_per_key_job,
+])
+def test_current_values_shuffle_records_once_and_before_sorting(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line)
+    above = [line for line in plan[:scan] if "Exchange" in line or "Sort" in line]
+    assert "Exchange hashpartitioning(table_code" in above[-1]
+    assert not any("Exchange" in line and "fetch_id" in line for line in plan)
