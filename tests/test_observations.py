@@ -34,6 +34,7 @@ def test_vintage_history_matches_sql(spark, data_dir):
     obs.latest_value_per_key_job,
     series.year_over_year_growth_job,
     series.linear_interpolation_missing_years_job,
+    series.missing_period_gaps_job,
 ])
 def test_current_values_shuffle_records_once_and_before_sorting(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
