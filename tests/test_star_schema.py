@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from statlake.operators import audit
 from statlake.operators.observations import latest_values
+from statlake.plans import star_schema
 from statlake.plans.star_schema import DIMENSIONS, publish_star_schema, registries
 from statlake.sources.publishing import read_published
 from statlake.sources.tables import read_input
 
 
+def test_facts_come_from_records_shuffled_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(star_schema, "publish_star_schema", lambda values, *rest: values)
+    plan = star_schema.statistics_star_schema_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(table_code" in plan
+
+
 def test_members_keep_their_keys_while_tables_grow(spark, odd_dir):
     current = latest_values(read_input(spark, odd_dir, "raw_records"))
     registered = registries(*(read_input(spark, odd_dir, name) for name in (
