@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from statlake.llm.near_duplicates import mix
 from statlake.llm.texts import RowBuffer, python_rows
-from statlake.operators.grouping import sized_for_join, stage
+from statlake.operators.grouping import discard_staged, sized_for_join, stage
 from statlake.sources.tables import read_input
 
 STRING_BYTES, SAMPLED_BYTES = 50, 25
@@ -181,17 +181,25 @@ def _repeated_single_positions(texts: DataFrame, groups: DataFrame) -> DataFrame
 
 
 def repeated_positions(texts: DataFrame) -> DataFrame:
-    """doc_id, starts and lengths: runs of positions where 50-byte strings start that a smaller id holds as well."""
-    groups = stage(_groups_with_samples(texts, stage(_repeated_samples(texts))))
+    """doc_id, starts and lengths: runs of positions where 50-byte strings start that a smaller id holds as well.
+
+    Each step's table is deleted as soon as the next ones no longer read it, as most are as large as the texts.
+    """
+    samples = stage(_repeated_samples(texts))
+    groups = stage(_groups_with_samples(texts, samples))
+    discard_staged(samples)
     firsts = stage(groups.groupBy("covered").agg(F.min("doc_id").alias("first"), F.first("sample").alias("rank")))
     shared = _in_several_documents(firsts.select("rank", F.col("first").alias("doc_id"))).select("rank")
     open_groups = firsts.join(shared, "rank", "left_semi").select("covered", F.lit(True).alias("open"))
     judged = stage(groups.join(firsts.select("covered", "first"), "covered").join(open_groups, "covered", "left")
                    .filter("first < doc_id OR open").select("doc_id", "start", "length", (F.col("first") < F.col("doc_id")).alias("whole")))
+    discard_staged(groups, firsts)
     single = stage(_repeated_single_positions(texts, judged.filter("NOT whole")))
-    return (judged.filter("whole").drop("whole").unionByName(single)
-            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("at"))
-            .select("doc_id", F.col("at.start").alias("starts"), F.col("at.length").alias("lengths")))
+    found = stage(judged.filter("whole").drop("whole").unionByName(single)
+                  .groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("at"))
+                  .select("doc_id", F.col("at.start").alias("starts"), F.col("at.length").alias("lengths")))
+    discard_staged(judged, single)
+    return found
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -208,8 +216,9 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     firsts = stage(known.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
     copies = stage(known.select("doc_id", "digest").join(firsts.filter("first < last"), "digest")
                    .filter("doc_id > first").select("doc_id").distinct())
+    discard_staged(firsts)
     distinct = rows.filter("doc_id IS NOT NULL").join(sized_for_join(copies, materialize=False), "doc_id", "left_anti")
-    cuts = stage(repeated_positions(distinct)).unionByName(copies, allowMissingColumns=True)
+    cuts = repeated_positions(distinct).unionByName(copies, allowMissingColumns=True)
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                         ("n_spans", pa.int64()), ("kept", pa.binary())])
 

@@ -14,6 +14,7 @@ from statlake.llm.line_dedup import aligned_lines, remove_repeated_lines
 from statlake.llm.near_duplicates import PLACES, near_duplicate_groups, shingle_set, signatures_of
 from statlake.llm.repeated_bytes import remove_repeated_bytes
 from statlake.llm.repeated_passages import agreeing_words, best_chains, repeated_passages
+from statlake.operators import grouping
 
 
 def changed(text: str, every: int) -> str:
@@ -90,6 +91,13 @@ def test_repeated_bytes_match_brute_force(corpus):
     assert [r.n_removed for r in got if r.doc_id is None] == [0]
 
 
+def test_repeated_bytes_keep_no_tables_of_earlier_steps(corpus):
+    staged = len(grouping._STAGED)
+    cut = remove_repeated_bytes(corpus([(1, prose(1, 60)), (2, prose(1, 40) + prose(2, 20)), (3, prose(1, 60))]))
+    assert len(grouping._STAGED) == staged + 2
+    assert {r.doc_id: r.n_removed > 0 for r in cut.collect()} == {1: False, 2: True, 3: True}
+
+
 def test_passages_are_found_with_small_changes(corpus):
     passage = prose(70, 80)
     rows = [(1, prose(1, 40) + passage + prose(2, 30)), (2, prose(3, 25) + passage + prose(4, 50)),
