@@ -13,6 +13,7 @@ from statlake.operators.grouping import (
     discard_staged,
     distinct_rows,
     fits_broadcast,
+    shuffled_by,
     stage,
 )
 from statlake.session import BROADCAST_ROWS_CONF
@@ -121,3 +122,9 @@ def test_discarding_a_staged_table_leaves_others(spark):
     kept, gone = stage(spark.range(5)), stage(spark.range(6).limit(0))
     assert discard_staged(gone) == 1
     assert kept.count() == 5
+
+
+def test_shuffled_rows_get_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr("statlake.operators.grouping.ROWS_PER_TASK", 10)
+    assert shuffled_by(spark.range(200), ["id"]).rdd.getNumPartitions() == 21
+    assert shuffled_by(spark.range(20), ["id"]).rdd.getNumPartitions() <= 8

@@ -34,3 +34,8 @@ def test_wide_table_skips_states_with_other_years_only(spark):
         [("t", "3", "11", "2101", None, "2001", 5.0), ("t", "3", "12", "2101", None, "1999", 7.0)],
         "table_code string, NC string, D1C string, D3C string, D4C string, D2C string, value double")
     assert [(r["D1C"], r["y2001"]) for r in series.years_wide(current).collect()] == [("11", 5.0)]
+
+
+def test_growth_shuffles_the_records_only_once(spark, small_dir):
+    plan = series.year_over_year_growth_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
