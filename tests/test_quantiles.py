@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 
+from statlake.operators import quantiles
 from statlake.operators.municipal import gini_by_state, top_decile_share
 from statlake.operators.quantiles import exact_medians, value_positions
 
@@ -59,3 +60,16 @@ def test_state_figures_compute_their_input_once(spark):
     assert gini_by_state(pops).collect()[0]["municipalities"] == 40
     assert top_decile_share(pops).collect()[0]["top_sum"] == 12.0
     assert seen.value == 80
+
+
+def test_medians_put_only_the_middle_in_order(spark, monkeypatch):
+    ordered = []
+
+    def positions(rows, *args, put_in_order=quantiles._positions):
+        ordered.append(rows.count())
+        return put_in_order(rows, *args)
+
+    monkeypatch.setattr(quantiles, "_positions", positions)
+    df = spark.range(1600).selectExpr("'g' AS g", "CAST(id AS DOUBLE) AS x")
+    assert exact_medians(df, ["g"], "x").first()["median"] == 799.5
+    assert 0 < ordered[0] <= 200
