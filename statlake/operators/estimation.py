@@ -248,4 +248,4 @@ def growth_profile_clustering_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def revision_sample_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible sample of revised observations per table."""
-    return revision_sample(late_revisions(read_input(spark, data_dir, "raw_records")))
+    return revision_sample(stage(late_revisions(read_input(spark, data_dir, "raw_records"))))

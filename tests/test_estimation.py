@@ -103,3 +103,8 @@ def test_revision_sample_is_reproducible_and_stratified(spark, medium_dir):
         per_table.setdefault(r["table_code"], []).append(r)
     for rows in per_table.values():
         assert len(rows) == min(estimation.SAMPLE_PER_TABLE, rows[0]["revised_in_table"])
+
+
+def test_revision_sample_finds_revisions_once(spark, small_dir):
+    sample = estimation.revision_sample_audit_job(spark, small_dir)
+    assert not any("raw_records" in file for file in sample.inputFiles())
