@@ -128,3 +128,10 @@ def test_shuffled_rows_get_more_tasks_as_they_grow(spark, monkeypatch):
     monkeypatch.setattr("statlake.operators.grouping.ROWS_PER_TASK", 10)
     assert shuffled_by(spark.range(200), ["id"]).rdd.getNumPartitions() == 21
     assert shuffled_by(spark.range(20), ["id"]).rdd.getNumPartitions() <= 8
+
+
+def test_shuffled_rows_are_not_joined_into_larger_tasks(spark, monkeypatch):
+    monkeypatch.setattr("statlake.operators.grouping.ROWS_PER_TASK", 100)
+    groups = shuffled_by(spark.range(700), ["id"]).groupBy("id").count()
+    sizes = groups.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 8 and max(r["count"] for r in sizes) < 150
