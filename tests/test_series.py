@@ -39,3 +39,8 @@ def test_wide_table_skips_states_with_other_years_only(spark):
 def test_growth_shuffles_the_records_only_once(spark, small_dir):
     plan = series.year_over_year_growth_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_interpolation_gets_a_given_number_of_tasks(spark, small_dir):
+    plan = series.linear_interpolation_missing_years_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
