@@ -19,6 +19,7 @@ def test_facts_come_from_records_shuffled_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(star_schema, "publish_star_schema", lambda values, *rest: values)
     plan = star_schema.statistics_star_schema_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(table_code" in plan
+    assert "REPARTITION_BY_NUM" in plan
 
 
 def test_members_keep_their_keys_while_tables_grow(spark, odd_dir):
