@@ -8,9 +8,8 @@ be inspected, and runs before any Gold write: when it fails, Gold keeps its
 previous contents and the run ends in ``QualityGateFailed`` after its report
 has been written.
 
-Silver is scanned four times per refresh, each time with column pruning: once
-for the gate's counts together with the sums and means that Gold needs, and once
-for each of the three Gold writes.
+Silver is shuffled once per refresh, after the gate: the rows with the figures that
+Gold needs are stored, and each of the three Gold tables is written from them.
 """
 
 from __future__ import annotations
@@ -22,13 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from statlake.operators.grouping import stage
-from statlake.operators.indicators import (
-    SERIES_YEAR,
-    regional_figures,
-    share_of_total,
-    stored_deviation,
-    top_n_per_group,
-)
+from statlake.operators.indicators import gold_from_figures, with_group_figures
 from statlake.operators.quality import QualityGateFailed, gate_rules, require_no_violations
 from statlake.operators.refine import silver_rows
 from statlake.session import new_run_dir
@@ -42,14 +35,8 @@ REPORT_SCHEMA = StructType([
     StructField("row_count", LongType()),
 ])
 
-# Gold tables: name, builder from Silver and its regional figures, and schema rule (the share table may widen).
-GOLD_TABLES = [
-    ("ranking", lambda silver, figures: top_n_per_group(silver), "strict"),
-    ("share", lambda silver, figures: share_of_total(
-        silver, totals=figures.groupBy(*SERIES_YEAR).agg(F.sum("total").alias("Total_Brasil"))), "merge"),
-    ("deviation", lambda silver, figures: stored_deviation(
-        silver, means=figures.select(*SERIES_YEAR, "Cod_Regiao", "mean")), "strict"),
-]
+# Gold tables and their schema rules (the share table may widen).
+GOLD_TABLES = {"ranking": "strict", "share": "merge", "deviation": "strict"}
 
 
 @dataclass(frozen=True)
@@ -91,15 +78,13 @@ def refresh_from_bronze(bronze: DataFrame, layout: Layout, rows: list[tuple],
     count = write_and_count(silver_rows(bronze, table_fields), layout.table("silver"), "strict")
     rows.append(("silver", "silver", True, count))
     silver = read_table(spark, layout.table("silver"))
-    figures = stage(regional_figures(silver, *[F.count_if(rule).alias(name) for name, rule in rules.items()]))
     try:
-        require_no_violations(figures.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rules])
-                              .first().asDict())
+        require_no_violations(silver.agg(*[F.count_if(rule).alias(name) for name, rule in rules.items()]).first().asDict())
     except QualityGateFailed:
-        rows.extend(("gold", name, False, None) for name, _, _ in GOLD_TABLES)
+        rows.extend(("gold", name, False, None) for name in GOLD_TABLES)
         raise
-    for name, build, mode in GOLD_TABLES:
-        rows.append(("gold", name, True, write_and_count(build(silver, figures), layout.table(name), mode)))
+    for name, gold in gold_from_figures(stage(with_group_figures(silver))).items():
+        rows.append(("gold", name, True, write_and_count(gold, layout.table(name), GOLD_TABLES[name])))
     return rows
 
 
