@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from statlake.functions.values import is_numeric_value
 from statlake.operators.grouping import join_small, null_safe_condition, stage
 from statlake.operators.observations import OBSERVATION_KEY
-from statlake.plans.incremental import not_landed, response_records, store_current, upsert_responses
+from statlake.operators.refine import not_header
+from statlake.plans.incremental import response_records, store_current, upsert_records
 from statlake.session import new_run_dir
-from statlake.sources.payloads import record_maps
 from statlake.sources.publishing import publish, read_published
 from statlake.sources.tables import read_input
 
@@ -48,15 +48,17 @@ def merge_plausible(responses: DataFrame, landed_fetch_ids: DataFrame, root: str
     fetch with these figures, the decision, and how many current values come from it.
     """
     spark = responses.sparkSession
-    fetches = record_maps(not_landed(responses, landed_fetch_ids)).select("fetch_id", "table_code").distinct()
-    figures = compare_responses(read_published(spark, f"{root}/current"), response_records(responses, landed_fetch_ids), move)
+    # Parsing the bodies takes most of the time, so it is done once.
+    parsed = stage(response_records(responses, landed_fetch_ids, headers=True))
+    fetches, incoming = parsed.select("fetch_id", "table_code").distinct(), parsed.filter(not_header("V"))
+    figures = compare_responses(read_published(spark, f"{root}/current"), incoming, move)
     judged = stage(fetches.join(figures, "fetch_id", "left").na.fill(0, ["scope", "lost", "moved"]).withColumn(
         "accepted", (F.col("lost") <= most_lost * F.col("scope"))
         & (F.col("moved") <= most_moved * (F.col("scope") - F.col("lost")))))
     held_back = judged.filter("NOT accepted").select(F.col("fetch_id").alias("__held"), "scope", "lost", "moved")
     publish(join_small(responses, held_back, [("fetch_id", "__held")], "inner"), f"{root}/quarantine")
-    plausible = join_small(responses, held_back.select("__held"), [("fetch_id", "__held")], "leftanti")
-    sources = upsert_responses(root, plausible, landed_fetch_ids).groupBy("fetch_id").agg(F.count("*").alias("current_keys"))
+    plausible = join_small(incoming, held_back.select("__held"), [("fetch_id", "__held")], "leftanti")
+    sources = upsert_records(root, plausible).groupBy("fetch_id").agg(F.count("*").alias("current_keys"))
     return judged.join(sources, "fetch_id", "left").na.fill(0, ["current_keys"]).select(
         "fetch_id", "table_code", "scope", "lost", "moved", "accepted", "current_keys")
 

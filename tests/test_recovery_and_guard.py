@@ -94,3 +94,9 @@ def test_implausible_responses_are_held_back(spark):
     assert {r.fetch_id for r in read_published(spark, f"{root}/quarantine").collect()} == {11, 12}
     current = {r.D1C: r.V for r in read_published(spark, f"{root}/current").collect()}
     assert (current["002"], current["003"], current["050"]) == ("500", "X", "150")
+
+
+def test_guarded_merge_parses_the_responses_once(spark, small_dir, monkeypatch):
+    calls, parse = [], incremental.record_maps
+    monkeypatch.setattr(incremental, "record_maps", lambda *args, **kw: calls.append(1) or parse(*args, **kw))
+    assert guarded_merge.guarded_response_merge_job(spark, small_dir).count() > 0 and len(calls) == 1
