@@ -42,3 +42,18 @@ def test_current_values_shuffle_records_once_and_before_sorting(spark, small_dir
     above = [line for line in plan[:scan] if "Exchange" in line or "Sort" in line]
     assert "Exchange hashpartitioning(table_code" in above[-1]
     assert not any("Exchange" in line and "fetch_id" in line for line in plan)
+
+
+@pytest.mark.parametrize("job", [
+    obs.conflicting_duplicate_keys_job,
+    obs.release_comparison_job,
+    obs.series_revision_bias_job,
+    obs.revision_vintage_history_job,
+    obs.landing_audit_per_fetch_job,
+])
+def test_records_are_not_sorted_or_grouped_before_their_only_shuffle(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.rindex("REPARTITION_BY_NUM"):]
+    assert "Sort" not in below and "Aggregate" not in below
+    # Results per table or fetch are few, and take a shuffle of their own.
+    assert plan.count("Exchange hashpartitioning") <= 2
