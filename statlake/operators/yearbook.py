@@ -37,7 +37,8 @@ def municipal_yearbook(current: DataFrame, registry: DataFrame, states: DataFram
     wide = values.groupBy(F.col("D1C").alias("muni_code"), F.col("D2C").alias("year")).agg(
         *[F.max(F.when(F.col("D3C") == v, F.col("value"))).alias(f"v{v}") for v in variables])
     population = F.col(f"v{POPULATION}")
-    wide = attach_group_aggregates(wide.withColumn("__state", code_prefix("muni_code", 2)), ["year", "__state"],
+    # Stored, as both the totals of the states and the rows themselves are read from it.
+    wide = attach_group_aggregates(stage(wide).withColumn("__state", code_prefix("muni_code", 2)), ["year", "__state"],
                                    {"__total": F.sum(population)})
     named = join_small(wide, registry.select(F.col("muni_code").alias("__code"), "muni_name", "area_km2"),
                        [("muni_code", "__code")], materialize=False)
@@ -91,7 +92,8 @@ def comparable_municipalities(yearbook: DataFrame, k: int = PEERS) -> DataFrame:
 
 
 def _yearbook(spark: SparkSession, data_dir: str) -> DataFrame:
-    yearbook = municipal_yearbook(latest_values(read_input(spark, data_dir, "raw_records")),
+    # All records of a territory and period meet in one task, so that the yearbook needs no further shuffle.
+    yearbook = municipal_yearbook(latest_values(read_input(spark, data_dir, "raw_records"), together=["D1C", "D2C"]),
                                   read_input(spark, data_dir, "municipalities"), read_input(spark, data_dir, "state_registry"))
     return store(yearbook, "municipal_yearbook", "yearbook")
 

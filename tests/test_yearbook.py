@@ -59,3 +59,10 @@ def test_populations_are_shared_out_over_several_splits(spark):
     assert found[("d", 2010)] == 50 and found[("z", 2004)] == 5 and found[("e", 2008)] == 10
     for (code, year), value in values.items():
         assert sum(r.population for r in got if (r.holder_code, r.year) == (code, year)) == pytest.approx(value)
+
+
+def test_the_yearbook_groups_records_that_were_shuffled_once(spark, odd_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(yearbook, "stage", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or rows)
+    yearbook.municipal_yearbook_job(spark, odd_dir)
+    assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning") == 1
