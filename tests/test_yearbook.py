@@ -66,3 +66,13 @@ def test_the_yearbook_groups_records_that_were_shuffled_once(spark, odd_dir, mon
     monkeypatch.setattr(yearbook, "stage", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or rows)
     yearbook.municipal_yearbook_job(spark, odd_dir)
     assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning") == 1
+
+
+def test_similar_municipalities_come_from_records_shuffled_once(spark, odd_dir, monkeypatch):
+    used = []
+    current = yearbook.latest_values
+    monkeypatch.setattr(yearbook, "latest_values", lambda *args, **kw: used.append(current(*args, **kw)) or used[-1])
+    monkeypatch.setattr(yearbook, "comparable_municipalities", lambda rows: rows)
+    yearbook.comparable_municipalities_job(spark, odd_dir)
+    plan = used[0].groupBy("D1C", "D2C").count()._jdf.queryExecution().executedPlan().toString()
+    assert len(used) == 1 and plan.count("Exchange") == 1
