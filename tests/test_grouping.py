@@ -86,6 +86,9 @@ def test_share_same_without_broadcast(spark, small_dir):
         plan_df = indicators.share_of_total(refine.silver_rows(read_input(spark, small_dir, "raw_records")))
         without = _rows(plan_df)
         assert "BroadcastHashJoin" not in plan_df._jdf.queryExecution().sparkPlan().toString()
+        # Many totals come from the same single shuffle as the rows.
+        plan = plan_df._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("Exchange") == 1 and "Join" not in plan
     finally:
         for k in NO_BROADCAST:
             spark.conf.unset(k)
